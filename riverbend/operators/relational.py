@@ -54,8 +54,9 @@ def deviation_from_group_mean_by_join(df: DataFrame, value: str, group: Sequence
     group never gathers its rows in one task; the join back uses null-safe
     equality so that null keys find their group.
     """
-    means = df.groupBy(*group).agg(F.avg(value).alias("__mean"))
-    cond = [df[g].eqNullSafe(means[g]) for g in group]
+    renamed = {g: f"__g{i}" for i, g in enumerate(group)}
+    means = (df.groupBy(*group).agg(F.avg(value).alias("__mean"))
+             .withColumnsRenamed(renamed))
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     joined = df.join(means, cond, "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         (df[value] - F.col("__mean")).alias(out))
+    return joined.select(*df.columns, (F.col(value) - F.col("__mean")).alias(out))
