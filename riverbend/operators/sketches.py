@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.session import ship_package
+
 _SUMMARY_SCHEMA = "item string, count long, is_total boolean"
 
 
@@ -56,6 +58,7 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float,
     if not error < support - min_support:
         raise ValueError("error must be smaller than support - min_support")
     k = math.ceil(1.0 / error)
+    ship_package(df.sparkSession)
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _misra_gries(col, k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est_count"))

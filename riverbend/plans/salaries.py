@@ -46,12 +46,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 # -- parsing -----------------------------------------------------------------
 
-def lenient_rows(lines: DataFrame, gender: Column | None = None, keep: list[str] | None = None) -> DataFrame:
+def lenient_rows(lines: DataFrame, first_char_gender: bool = False,
+                 keep: list[str] | None = None) -> DataFrame:
     """Delimited-table reading: missing fields null, age and zip null unless an
     optional sign and digits, salary null unless a decimal number (surrounding
-    spaces allowed); gender as it stands unless ``gender`` says otherwise."""
+    spaces allowed); gender as it stands, or only its first character."""
     df = with_fields(lines)
-    g = _f(0) if gender is None else gender
+    g = F.substring(_f(0), 1, 1) if first_char_gender else _f(0)
     return df.select(*(keep or []), g.alias("gender"), int_or_null(_f(1)).alias("age"),
                      decimal_or_null(trim_control(_f(2))).alias("salary"),
                      int_or_null(_f(3)).alias("zip"))

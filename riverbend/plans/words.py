@@ -19,6 +19,7 @@ from riverbend.functions.english import candidate_words, porter_stem, stem_dicti
 from riverbend.functions.text import (pair_line, split_drop_trailing, split_keep_empty,
                                       split_whitespace)
 from riverbend.operators.relational import ranked_top_k
+from riverbend.session import ship_package
 from riverbend.sources.delimited import write_delimited
 from riverbend.sources.tables import read_table
 from riverbend.sources.text import read_lines, read_numbered_lines
@@ -61,6 +62,7 @@ def distinct_tokens_per_file_approx(lines: DataFrame, rsd: float = 0.01) -> Data
 def stemmed_word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(word, count)`` over English terms: counts per word, stem each distinct
     word once, then sum per stem."""
+    ship_package(lines.sparkSession)
     words = candidate_words(lines, line_col)
     per_word = words.groupBy("word").count()
     stemmed = per_word.select(porter_stem("word").alias("term"), "count")
@@ -80,6 +82,7 @@ def english_terms(lines: DataFrame) -> DataFrame:
     when the vocabulary is small), and the final aggregate by term needs only
     the already-reduced rows.
     """
+    ship_package(lines.sparkSession)
     keys = ["file_name", "line_no"]
     words = candidate_words(lines, "line", keep=keys)
     dictionary = stem_dictionary(words)

@@ -70,3 +70,36 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe unique table or view name."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (once per context).
+
+    Python UDFs, ``mapInPandas`` and ``applyInPandasWithState`` functions are
+    pickled by reference to their module, so executors need the package; it is
+    zipped into the working folder and distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = work_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else None
+    target_dir = local_root if local_root and os.path.isdir(local_root) else tempfile.mkdtemp(
+        prefix="riverbend-pkg-")
+    archive = os.path.join(target_dir, f"riverbend-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
