@@ -31,10 +31,20 @@ def audit_field(c: Column | str, name: str) -> Column:
     return F.regexp_extract(_col(c), AUDIT_PATTERN, AUDIT_FIELDS[name])
 
 
+_FIELDS_JOINED = "(?s)^.*?" + AUDIT_PATTERN + ".*$"
+
+
 def parse_audit(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Matching lines as ``keep`` columns plus ``date``, ``time``, ``ip``, ``command``."""
-    return df.filter(matches_audit(value)).select(
-        *(keep or []), *[audit_field(value, n).alias(n) for n in AUDIT_FIELDS])
+    """Matching lines as ``keep`` columns plus ``date``, ``time``, ``ip``, ``command``.
+
+    The pattern runs twice per line instead of once per field: a match test,
+    then one replacement that rewrites the line to its four groups joined by
+    tabs (no group can hold white space), which a split takes apart.
+    """
+    joined = F.split(F.regexp_replace(F.col(value), _FIELDS_JOINED, "$1\t$2\t$3\t$4"), "\t", 4)
+    matched = df.filter(matches_audit(value)).select(*(keep or []), joined.alias("__g"))
+    return matched.select(*(keep or []), *[F.get(F.col("__g"), i - 1).alias(n)
+                                           for n, i in AUDIT_FIELDS.items()])
 
 
 def log_hour(date: Column | str, time: Column | str) -> Column:

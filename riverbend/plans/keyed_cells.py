@@ -42,8 +42,9 @@ def change_cells(changes: DataFrame) -> DataFrame:
                       F.col("seq"))
 
 
-def typed_salaries(cells: DataFrame) -> DataFrame:
-    return c.scan_cells(cells, FAMILY, SALARY_QUALIFIERS, key_name="id", key_type="long")
+def typed_salaries(cells: DataFrame, write_order: str | None = None) -> DataFrame:
+    return c.scan_cells(cells, FAMILY, SALARY_QUALIFIERS, key_name="id", key_type="long",
+                        write_order=write_order)
 
 
 def age_difference_cells(cells: DataFrame, ts: int = WRITE_BACK_TS) -> DataFrame:
@@ -86,9 +87,9 @@ def import_salaries_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_keyed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = import_salaries(_salaries(spark, tables_dir)).unionByName(
-        change_cells(read_table(spark, tables_dir, "salary_changes")))
-    return typed_salaries(cells)
+    imported = import_salaries(_salaries(spark, tables_dir)).withColumn("written", F.lit(0))
+    changed = change_cells(read_table(spark, tables_dir, "salary_changes")).withColumn("written", F.lit(1))
+    return typed_salaries(imported.unionByName(changed), write_order="written")
 
 
 def keyed_table_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,9 +148,9 @@ SELECT gender, zipcode, avg(salary) AS avg_salary FROM salaries GROUP BY gender,
 
 SCAN_KEYED_CELLS_SQL = """
 WITH cells AS (
-  SELECT id AS row_key, 1000::BIGINT AS ts, gender, age, salary, zipcode FROM salaries
+  SELECT id AS row_key, 1000::BIGINT * 2 AS ts, gender, age, salary, zipcode FROM salaries
   UNION ALL
-  SELECT row_id, seq, gender, age, salary, zip FROM salary_changes WHERE op IN ('I', 'U'))
+  SELECT row_id, seq * 2 + 1, gender, age, salary, zip FROM salary_changes WHERE op IN ('I', 'U'))
 SELECT row_key AS id,
        arg_max(gender, ts) FILTER (WHERE gender IS NOT NULL) AS gender,
        arg_max(age, ts) FILTER (WHERE age IS NOT NULL) AS age,

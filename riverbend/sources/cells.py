@@ -36,12 +36,15 @@ def to_cells(df: DataFrame, key: str, family: str, columns: Mapping[str, str] |
 
 
 def scan_cells(cells: DataFrame, family: str, qualifiers: Mapping[str, str],
-               key_name: str = "row_key", key_type: str = "string") -> DataFrame:
+               key_name: str = "row_key", key_type: str = "string",
+               write_order: str | None = None) -> DataFrame:
     """Typed rows: the key plus one column per qualifier (name -> Spark type),
-    each from its newest cell; a missing cell gives null."""
+    each from its newest cell; a missing cell gives null.  With ``write_order``,
+    a cell written later at the same version replaces the earlier one."""
     names = list(qualifiers)
     chosen = cells.filter((F.col("family") == family) & F.col("qualifier").isin(names))
-    wide = chosen.groupBy("row_key").pivot("qualifier", names).agg(F.max_by("value", "ts"))
+    version = F.struct("ts", write_order) if write_order else F.col("ts")
+    wide = chosen.groupBy("row_key").pivot("qualifier", names).agg(F.max_by("value", version))
     return wide.select(F.col("row_key").cast(key_type).alias(key_name),
                        *[_typed(F.col(q), t).alias(q) for q, t in qualifiers.items()])
 
