@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riverbend.functions.porter import stem
+from riverbend.session import ship_package
 
 # The English stop words removed before stemming (33 words).
 STOP_WORDS = (
@@ -48,8 +49,11 @@ def segment_words(c: Column | str) -> Column:
 
 
 def normalise_word(c: Column | str) -> Column:
-    """Remove a final possessive 's, then lower-case."""
-    return F.lower(F.regexp_replace(_col(c), _POSSESSIVE, ""))
+    """Remove a final possessive 's, then lower-case.  The regular expression
+    only runs on words that hold an apostrophe."""
+    w = _col(c)
+    has_apostrophe = w.contains("'") | w.contains("’")
+    return F.lower(F.when(has_apostrophe, F.regexp_replace(w, _POSSESSIVE, "")).otherwise(w))
 
 
 def is_stop_word(c: Column | str) -> Column:
@@ -74,5 +78,6 @@ def candidate_words(df: DataFrame, text_col: str, keep: list[str] | None = None,
 def stem_dictionary(words: DataFrame, word_col: str = "word",
                     stem_col: str = "term") -> DataFrame:
     """Distinct words with their stems: Python sees each distinct word once."""
+    ship_package(words.sparkSession)
     distinct = words.select(word_col).distinct()
     return distinct.select(word_col, porter_stem(word_col).alias(stem_col))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.logs import log_hour, parse_audit
-from riverbend.operators.relational import ranked_top_k
+from riverbend.operators.relational import ranked_top_k, spread_for_cpu
 from riverbend.sources.tables import read_table
 
 MESSAGE_KEY = ["partition", "offset"]
@@ -54,7 +54,7 @@ def command_totals(records: DataFrame) -> DataFrame:
 # -- queries over the input tables -------------------------------------------
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_records(read_table(spark, tables_dir, "audit_messages"))
+    return audit_records(spread_for_cpu(read_table(spark, tables_dir, "audit_messages")))
 
 
 def audit_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:

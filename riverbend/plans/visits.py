@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import report_line, split_drop_trailing
-from riverbend.operators.relational import ranked_top_k
+from riverbend.operators.relational import ranked_top_k, spread_for_cpu
 from riverbend.operators.sketches import frequent_items
 from riverbend.sources.tables import read_table
 from riverbend.sources.text import read_lines
@@ -77,7 +77,7 @@ def run_top_visitors(spark: SparkSession, path: str, k: int = 50) -> DataFrame:
 # -- queries over the input tables -------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "visit_lines")
+    return spread_for_cpu(read_table(spark, tables_dir, "visit_lines"))
 
 
 def top_visitors_query(spark: SparkSession, tables_dir: str) -> DataFrame:

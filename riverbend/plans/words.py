@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riverbend.functions.english import candidate_words, porter_stem, stem_dictionary
 from riverbend.functions.text import (pair_line, split_drop_trailing, split_keep_empty,
                                       split_whitespace)
-from riverbend.operators.relational import ranked_top_k
+from riverbend.operators.relational import ranked_top_k, spread_for_cpu
 from riverbend.session import ship_package
 from riverbend.sources.delimited import write_delimited
 from riverbend.sources.tables import read_table
@@ -113,7 +113,7 @@ def run_stemmed_word_count(spark: SparkSession, input_path: str, output_path: st
 # -- queries over the input tables -------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "prose_lines")
+    return spread_for_cpu(read_table(spark, tables_dir, "prose_lines"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
