@@ -221,7 +221,10 @@ def gender_breakdown_from_table(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def gender_breakdown_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gender_breakdown_sql(spark, gender_of_line(_feed(spark, tables_dir)))
+    """Rows per gender by SQL over a temporary view of the parsed lines; prints the result."""
+    result = gender_breakdown_sql(spark, gender_of_line(_feed(spark, tables_dir)))
+    result.show(truncate=False)
+    return result
 
 
 def salary_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,7 +81,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_visitors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_visitors(_lines(spark, tables_dir))
+    result = top_visitors(_lines(spark, tables_dir))
+    print_report(result)
+    return result
 
 
 def potus_visit_records(spark: SparkSession, tables_dir: str) -> DataFrame:

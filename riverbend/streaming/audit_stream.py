@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riverbend.functions.logs import parse_audit
 from riverbend.sources.topic import TopicSource, table_topic
-from riverbend.session import scratch_path
+from riverbend.session import scratch_path, unique_name
 from riverbend.streaming.runner import (dedup_messages, latest_per_key, read_batches,
                                         run_available, write_batch)
 
@@ -45,8 +45,12 @@ def parsed_messages(spark: SparkSession, source: TopicSource, delay: str) -> Dat
 def command_counts_per_batch(spark: SparkSession, source: TopicSource, output: str,
                              checkpoint: str, delay: str = "1 day", show: bool = False) -> DataFrame:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(batch_start().alias("batch_start"), "command").agg(
-            F.count("*").alias("invocation_count"))
+        # Each micro-batch gets its own view and its own grouped count.
+        view = unique_name("audit_batch")
+        batch.select(batch_start().alias("batch_start"), "command").createOrReplaceTempView(view)
+        counts = batch.sparkSession.sql(
+            f"SELECT batch_start, command, count(*) AS invocation_count FROM {view} "
+            "GROUP BY batch_start, command")
         if show:
             counts.orderBy("batch_start", "command").show(truncate=False)
         write_batch(counts, output, batch_id)
@@ -79,7 +83,7 @@ def copy_topic_once(spark: SparkSession, source: TopicSource, table_path: str,
 def audit_command_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "audit-batches")
     return command_counts_per_batch(spark, table_topic(tables_dir, "audit_messages"),
-                                    f"{run}/out", f"{run}/checkpoint")
+                                    f"{run}/out", f"{run}/checkpoint", show=True)
 
 
 def audit_command_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

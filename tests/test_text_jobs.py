@@ -134,3 +134,23 @@ def test_word_count_file_job(spark, tmp_dir):
     stemmed = {r.word: r["count"] for r in words.run_stemmed_word_count(
         spark, f"{tmp_dir}/in", f"{tmp_dir}/out2", skip_header=True).collect()}
     assert stemmed == {"cat": 1, "dog": 2}
+
+
+def test_numbered_lines_across_splits(spark, tmp_dir):
+    from riverbend.sources.text import read_numbered_lines
+    os.makedirs(f"{tmp_dir}/big")
+    expected = {}
+    for name, n in [("a.txt", 3000), ("b.txt", 17), ("c.txt", 1)]:
+        lines = [f"{name} line {i} " + "x" * (i % 50) for i in range(1, n + 1)]
+        expected.update({(name, i + 1): l for i, l in enumerate(lines)})
+        with open(f"{tmp_dir}/big/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = read_numbered_lines(spark, f"{tmp_dir}/big")
+        assert df.rdd.getNumPartitions() > 3
+        got = {(r.file_name, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
