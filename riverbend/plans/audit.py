@@ -47,6 +47,25 @@ def distinct_clients_per_day(records: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_clients"))
 
 
+def access_records(messages: DataFrame) -> DataFrame:
+    """Matching messages with the requesting user (the ``ugi=`` name) and whether
+    access was allowed; one row per distinct message."""
+    parsed = parse_audit(messages, keep=MESSAGE_KEY + ["value"])
+    user = F.nullif(F.regexp_extract("value", r"ugi=([^\s(]+)", 1), F.lit(""))
+    allowed = F.nullif(F.regexp_extract("value", r"allowed=(\w+)", 1), F.lit(""))
+    return (parsed.select(*MESSAGE_KEY, user.alias("user"), "command", allowed.alias("allowed"))
+            .dropDuplicates(MESSAGE_KEY))
+
+
+def denied_requests(access: DataFrame) -> DataFrame:
+    """Per user and command with at least one refusal: requests, refusals, and their share."""
+    refused = F.col("allowed") == "false"
+    grouped = access.groupBy("user", "command").agg(
+        F.count("*").alias("requests"), F.count(F.when(refused, 1)).alias("denied"))
+    return grouped.filter(F.col("denied") > 0).withColumn(
+        "denied_share", F.col("denied") / F.col("requests"))
+
+
 def command_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("command").agg(F.count("*").alias("invocation_count"))
 
@@ -77,6 +96,11 @@ def audit_distinct_clients_per_day_approx(spark: SparkSession, tables_dir: str)
     return distinct_clients_per_day(_records(spark, tables_dir))
 
 
+def audit_denied_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = spread_for_cpu(read_table(spark, tables_dir, "audit_messages"))
+    return denied_requests(access_records(messages))
+
+
 # -- reference SQL (DuckDB dialect) for the same results, used by the tests --
 
 _PATTERN = (r"([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t\n\x0B\f\r]+([0-9]{2}:[0-9]{2}:[0-9]{2})"
@@ -120,3 +144,14 @@ JOIN (SELECT DISTINCT partition, "offset", timezone('UTC', timestamp) AS timesta
   USING (partition, "offset")
 GROUP BY ALL
 """
+
+AUDIT_DENIED_REQUESTS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT partition, "offset", nullif(regexp_extract(value, 'ugi=([^\\s(]+)', 1), '') AS user,
+         regexp_extract(value, '{_PATTERN}', 4) AS command,
+         nullif(regexp_extract(value, 'allowed=(\\w+)', 1), '') AS allowed
+  FROM audit_messages WHERE regexp_matches(value, '{_PATTERN}'))
+SELECT user, command, count(*) AS requests, count(*) FILTER (WHERE allowed = 'false') AS denied,
+       count(*) FILTER (WHERE allowed = 'false') / count(*) AS denied_share
+FROM a GROUP BY user, command HAVING count(*) FILTER (WHERE allowed = 'false') > 0
+"""

@@ -71,6 +71,26 @@ def price_dates_checked(prices: DataFrame) -> DataFrame:
     return prices.select("stock_symbol", "date", checked_date("date").alias("checked_date"))
 
 
+def dividend_yield(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Per symbol and year: the year's dividends (each distinct dividend row
+    once, empty amounts skipped), the mean closing price of its distinct
+    trading days, and their ratio.  Rows with invalid dates are left out."""
+    paid = (dividends.select("stock_symbol", "date", "dividends").dropDuplicates()
+            .filter(F.length(F.coalesce("dividends", F.lit(""))) > 0)
+            .select("stock_symbol", year_text("date").alias("year"),
+                    F.col("dividends").cast("double").alias("amount"))
+            .filter(F.col("year").isNotNull())
+            .groupBy("stock_symbol", "year").agg(F.sum("amount").alias("dividends")))
+    closes = (prices.select("stock_symbol", "date", "stock_price_close").dropDuplicates(["stock_symbol", "date"])
+              .filter(F.length(F.coalesce("stock_price_close", F.lit(""))) > 0)
+              .select("stock_symbol", year_text("date").alias("year"),
+                      F.col("stock_price_close").cast("double").alias("close"))
+              .filter(F.col("year").isNotNull())
+              .groupBy("stock_symbol", "year").agg(F.avg("close").alias("mean_close")))
+    joined = paid.join(closes, ["stock_symbol", "year"])
+    return joined.withColumn("dividend_yield", F.col("dividends") / F.col("mean_close"))
+
+
 # -- jobs over files ---------------------------------------------------------
 
 def run_yearly_summary(spark: SparkSession, prices_path: str, dividends_path: str,
@@ -126,6 +146,11 @@ def price_dates_checked_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return price_dates_checked(read_table(spark, tables_dir, "stock_prices"))
 
 
+def stock_dividend_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dividend_yield(read_table(spark, tables_dir, "stock_prices"),
+                          read_table(spark, tables_dir, "stock_dividends"))
+
+
 # -- reference SQL (DuckDB dialect) for the same results, used by the tests --
 
 _VALID_YMD = ("CASE WHEN regexp_full_match(p.date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
@@ -172,3 +197,20 @@ PRICE_DATES_CHECKED_SQL = f"""
 SELECT p.stock_symbol, p.date, coalesce(strftime({_VALID_YMD}, '%Y-%m-%d'), 'Invalid Date') AS checked_date
 FROM stock_prices p
 """
+
+_YEAR_OF = ("strftime(CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            "THEN try_strptime({d}, '%Y-%m-%d') END, '%Y')")
+
+STOCK_DIVIDEND_YIELD_SQL = f"""
+WITH paid AS (
+  SELECT stock_symbol, {_YEAR_OF.format(d='date')} AS year, sum(dividends::DOUBLE) AS dividends
+  FROM (SELECT DISTINCT stock_symbol, date, dividends FROM stock_dividends)
+  WHERE coalesce(dividends, '') <> '' AND {_YEAR_OF.format(d='date')} IS NOT NULL GROUP BY ALL),
+closes AS (
+  SELECT stock_symbol, {_YEAR_OF.format(d='date')} AS year, avg(close) AS mean_close
+  FROM (SELECT stock_symbol, date, any_value(stock_price_close::DOUBLE) AS close FROM stock_prices
+        WHERE coalesce(stock_price_close, '') <> '' GROUP BY stock_symbol, date)
+  WHERE {_YEAR_OF.format(d='date')} IS NOT NULL GROUP BY ALL)
+SELECT stock_symbol, year, dividends, mean_close, dividends / mean_close AS dividend_yield
+FROM paid JOIN closes USING (stock_symbol, year)
+"""

@@ -37,3 +37,9 @@ def test_distinct_clients_within_bound(spark, sf001):
     assert set(est) == set(exact)
     for d, n in exact.items():
         assert abs(est[d] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_denied_requests_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(audit.audit_denied_requests(spark, tables), duck(audit.AUDIT_DENIED_REQUESTS_SQL, tables))

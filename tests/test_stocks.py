@@ -81,3 +81,9 @@ def test_file_jobs_round_trip(spark, tmp_dir):
     # running again replaces the output folder
     again = stocks.run_overall_summary(spark, p, d, f"{tmp_dir}/out2")
     assert again.count() == 2
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dividend_yield_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(stocks.stock_dividend_yield(spark, tables), duck(stocks.STOCK_DIVIDEND_YIELD_SQL, tables))
