@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbend.operators.relational import deviation_from_group_mean_by_join
 from riverbend.sources import cells as c
+from riverbend.session import scratch_path, unique_name
 from riverbend.sources.tables import read_table
 
 FAMILY = "cf1"
@@ -83,7 +84,10 @@ def _salaries(spark, tables_dir):
 
 
 def import_salaries_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return import_salaries(_salaries(spark, tables_dir))
+    """Import into a cell table stored under the working folder; returns its cells."""
+    path = scratch_path(spark, "cells")
+    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="overwrite")
+    return c.read_cells(spark, path)
 
 
 def scan_keyed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,12 +106,19 @@ def key_ordered_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def put_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    written = age_difference_cells(import_salaries(_salaries(spark, tables_dir)))
+    """Store the imported cells, append the age-difference cells to the same
+    table, and return the appended cells as numbers."""
+    path = scratch_path(spark, "cells")
+    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="overwrite")
+    c.store_cells(age_difference_cells(c.read_cells(spark, path)), path, mode="append")
+    written = c.read_cells(spark, path).filter(F.col("qualifier") == DIFF_QUALIFIER)
     return written.select("row_key", "ts", F.col("value").cast("double").alias("diff"))
 
 
 def keyed_salary_etl_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed_salary_etl(_salaries(spark, tables_dir))
+    """The chain against a cell table stored under the working folder."""
+    return run_keyed_salary_etl(spark, _salaries(spark, tables_dir), scratch_path(spark, "cells"),
+                                view_name=unique_name("salaries_by_cells"))
 
 
 # -- reference SQL (DuckDB dialect) for the same results, used by the tests --
