@@ -154,3 +154,40 @@ def test_numbered_lines_across_splits(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == expected
+
+
+def _python_terms(line):
+    """Plain-Python English terms of one line, to check the Spark plan against."""
+    import regex
+
+    from riverbend.functions.english import STOP_WORDS
+    ideo = r"\p{Han}\p{Hiragana}\p{Katakana}"
+    word = r"[[\p{L}\p{M}\p{Nd}\p{Pc}]--[" + ideo + r"]]"
+    join = r"(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{Nd})['’.,;](?=\p{Nd}))"
+    pattern = regex.compile(r"[" + ideo + r"]|" + word + r"+(?:" + join + word + r"+)*", regex.V1)
+    out = []
+    for w in pattern.findall(line or ""):
+        if not regex.search(r"[\p{L}\p{N}]", w):
+            continue
+        w = regex.sub(r"['’][sS]\Z", "", w).lower()
+        if w and w not in STOP_WORDS:
+            out.append(porter.stem(w))
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_english_terms_match_plain_python(spark, request, which):
+    from collections import Counter
+    sf001 = request.getfixturevalue(which)
+    lines = words.read_table(spark, sf001, "prose_lines").collect()
+    expected = {}
+    for r in lines:
+        for term, n in Counter(_python_terms(r.line)).items():
+            expected[(r.file_name, r.line_no, term)] = n
+    got = {(r.file_name, r.line_no, r.term): r.occurrences
+           for r in words.english_terms_query(spark, sf001).collect()}
+    assert got == expected
+    totals = Counter()
+    for (_, _, term), n in expected.items():
+        totals[term] += n
+    assert {r.word: r["count"] for r in words.stemmed_word_count(spark, sf001).collect()} == dict(totals)
