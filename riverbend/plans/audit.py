@@ -101,7 +101,7 @@ def audit_denied_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return denied_requests(access_records(messages))
 
 
-# -- reference SQL (DuckDB dialect) for the same results, used by the tests --
+# -- the same results as DuckDB SQL, used by the tests ---------------------
 
 _PATTERN = (r"([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t\n\x0B\f\r]+([0-9]{2}:[0-9]{2}:[0-9]{2})"
             r"(?s:.*)ip=(\S+)(?s:.*)cmd=(\S+)")

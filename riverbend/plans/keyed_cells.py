@@ -121,7 +121,7 @@ def keyed_salary_etl_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 view_name=unique_name("salaries_by_cells"))
 
 
-# -- reference SQL (DuckDB dialect) for the same results, used by the tests --
+# -- the same results as DuckDB SQL, used by the tests ---------------------
 
 _SALARY_TEXT = """CASE WHEN salary = trunc(salary) AND abs(salary) < 1e7
                  THEN CAST(CAST(salary AS BIGINT) AS VARCHAR) || '.0' ELSE CAST(salary AS VARCHAR) END"""

@@ -291,7 +291,7 @@ def load_salary_file_to_database_rows(spark: SparkSession, tables_dir: str) -> D
     return numbered.select("id", "gender", "age", "salary", "zipcode")
 
 
-# -- reference SQL (DuckDB dialect) for the same results, used by the tests --
+# -- the same results as DuckDB SQL, used by the tests ---------------------
 
 _F = """(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
       ELSE string_split(regexp_replace(line, ',+$', ''), ',') END)"""

@@ -151,7 +151,7 @@ def stock_dividend_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "stock_dividends"))
 
 
-# -- reference SQL (DuckDB dialect) for the same results, used by the tests --
+# -- the same results as DuckDB SQL, used by the tests ---------------------
 
 _VALID_YMD = ("CASE WHEN regexp_full_match(p.date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
               "THEN try_strptime(p.date, '%Y-%m-%d') END")

@@ -98,7 +98,7 @@ def approx_top_visitors_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_top_visitors(_lines(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB dialect) for the same results, used by the tests --
+# -- the same results as DuckDB SQL, used by the tests ---------------------
 
 _FIELDS = """CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
      ELSE string_split(regexp_replace(line, ',+$', ''), ',') END"""

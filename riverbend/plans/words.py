@@ -152,7 +152,7 @@ def english_terms_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return english_terms(_lines(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB dialect) for the same results, used by the tests --
+# -- the same results as DuckDB SQL, used by the tests ---------------------
 # DuckDB's string_split keeps every empty token, like split_keep_empty; the
 # trailing-drop rule is written out.
 
