@@ -68,3 +68,40 @@ def test_running_count_example(spark, tmp_dir):
     got = sorted((r.offset, r.pos, r.word, r["count"]) for r in out.collect())
     assert got == [(0, 0, "a", 1), (0, 1, "a", 2), (0, 2, "a", 3), (1, 0, "b", 1), (1, 1, "a", 4)]
     assert os.path.isdir(f"{tmp_dir}/ck")
+
+
+def _staged_topic(spark, tables, folder, parts):
+    """The sentence topic written as ``parts`` files in (timestamp, partition, offset) order."""
+    import os
+    df = spark.read.parquet(os.path.join(tables, "sentence_messages.parquet"))
+    rows = sorted(df.collect(), key=lambda r: (r.timestamp, r.partition, r.offset))
+    size = len(rows) // parts + 1
+    chunks = []
+    for i in range(parts):
+        path = f"{folder}/chunk{i}"
+        spark.createDataFrame(rows[i * size:(i + 1) * size], df.schema).coalesce(1).write.parquet(path)
+        chunks.append(path)
+    return chunks
+
+
+def _publish(chunk, topic_dir, i):
+    import os
+    os.makedirs(topic_dir, exist_ok=True)
+    name = [f for f in os.listdir(chunk) if f.endswith(".parquet")][0]
+    os.rename(f"{chunk}/{name}", f"{topic_dir}/m{i}.parquet")
+
+
+def test_streams_resume_without_recounting(spark, odd, tmp_dir):
+    chunks = _staged_topic(spark, odd, f"{tmp_dir}/staged", 3)
+    topic = f"{tmp_dir}/topic"
+    source = st.TopicSource.files(topic, max_files_per_trigger=1)
+    _publish(chunks[0], topic, 0)
+    st.word_count_totals(spark, source, f"{tmp_dir}/tot", f"{tmp_dir}/ck-tot")
+    st.running_word_counts(spark, source, f"{tmp_dir}/run", f"{tmp_dir}/ck-run")
+    for i in (1, 2):
+        _publish(chunks[i], topic, i)
+    totals = st.word_count_totals(spark, source, f"{tmp_dir}/tot", f"{tmp_dir}/ck-tot")
+    assert_same_rows(totals, duck(st.WORD_TOTALS_SQL, odd))
+    assert_same_rows(st.read_count_state(spark, f"{tmp_dir}/ck-tot"), duck(st.WORD_TOTALS_SQL, odd))
+    running = st.running_word_counts(spark, source, f"{tmp_dir}/run", f"{tmp_dir}/ck-run")
+    assert_same_rows(running, duck(st.RUNNING_WHITESPACE_SQL, odd))
