@@ -51,9 +51,15 @@ def command_counts_per_batch(spark: SparkSession, source: TopicSource, output: s
         counts = batch.sparkSession.sql(
             f"SELECT batch_start, command, count(*) AS invocation_count FROM {view} "
             "GROUP BY batch_start, command")
-        if show:
+        if not show:
+            write_batch(counts, output, batch_id)
+            return
+        counts = counts.persist()
+        try:
             counts.orderBy("batch_start", "command").show(truncate=False)
-        write_batch(counts, output, batch_id)
+            write_batch(counts, output, batch_id)
+        finally:
+            counts.unpersist()
 
     run_available(parsed_messages(spark, source, delay), checkpoint, sink=per_batch)
     partial = read_batches(spark, output, "batch_start timestamp, command string, invocation_count long")
