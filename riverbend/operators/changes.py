@@ -100,6 +100,24 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], last_id: int | Column,
     return numbered.select(new_id.alias(id_col), *df.columns)
 
 
+def read_last_id(spark: SparkSession, sequence_path: str, start: int) -> int:
+    """The last issued id recorded at ``sequence_path``, or ``start`` if none is."""
+    try:
+        row = spark.read.parquet(sequence_path).agg(F.max("last_id")).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return start
+    return start if row is None or row[0] is None else int(row[0])
+
+
+def record_last_id(spark: SparkSession, sequence_path: str, numbered: DataFrame, previous: int,
+                   id_col: str = "id") -> None:
+    """Record the largest issued id (or ``previous`` when nothing was numbered)."""
+    last = numbered.agg(F.coalesce(F.max(id_col), F.lit(previous)).cast("long").alias("last_id"))
+    last.coalesce(1).write.mode("overwrite").parquet(sequence_path)
+
+
 def build_covering_index(df: DataFrame, key: str, pk: str, included: Sequence[str]) -> DataFrame:
     """Rows ``(key, pk, *included)`` range-partitioned and sorted by ``(key, pk)``.
 

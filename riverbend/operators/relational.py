@@ -33,22 +33,10 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int,
     return numbered.select(rank_col, *[c for c in top.columns])
 
 
-def deviation_from_group_mean(df: DataFrame, value: str, group: Sequence[str],
-                              out: str) -> DataFrame:
-    """Each row's ``value`` minus the mean of ``value`` over its group, signed.
-
-    The mean ignores nulls; a null value gives a null deviation.  Null group
-    keys form one group.  Implemented as a partitioned window, so the data is
-    shuffled once by the group keys; a hot group lands in one task, but the
-    window streams through it without holding it in memory.
-    """
-    w = Window.partitionBy(*group)
-    return df.withColumn(out, F.col(value) - F.avg(value).over(w))
-
-
 def deviation_from_group_mean_by_join(df: DataFrame, value: str, group: Sequence[str],
                                       out: str) -> DataFrame:
-    """The same result through a grouped mean joined back on the group keys.
+    """Each row's ``value`` minus the mean of ``value`` over its group, signed;
+    the mean ignores nulls and a null value gives a null deviation.
 
     The grouped mean is one row per group after a partial aggregate, so a hot
     group never gathers its rows in one task; the join back uses null-safe

@@ -25,7 +25,7 @@ from riverbend.functions.numbers import (decimal_or_null, decimal_strict, int_or
 from riverbend.functions.text import split_drop_trailing
 from riverbend.operators import changes as ch
 from riverbend.operators.relational import deviation_from_group_mean_by_join
-from riverbend.session import unique_name
+from riverbend.session import scratch_path, unique_name, work_root
 from riverbend.sources.tables import read_table
 
 SALARY_COLUMNS = ["gender", "age", "salary", "zipcode"]
@@ -91,6 +91,20 @@ def validate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def run_validation(spark: SparkSession, lines: DataFrame, valid_path: str,
+                   quarantine_path: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Write valid rows and the quarantine (with reasons) as Parquet tables and
+    report how many lines went where."""
+    valid, quarantine = validate_lines(lines)
+    valid.write.mode("overwrite").parquet(valid_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    stored_valid = spark.read.parquet(valid_path)
+    stored_quarantine = spark.read.parquet(quarantine_path)
+    counts = {"valid": stored_valid.count(), "quarantined": stored_quarantine.count()}
+    print(f"salary lines: {counts['valid']} valid, {counts['quarantined']} quarantined")
+    return stored_valid, stored_quarantine, counts
+
+
 def bulk_load_rows(lines: DataFrame) -> DataFrame:
     """Bulk-loader conversion: missing fields null, numbers take their leading
     number after spaces (else 0), gender keeps its first character."""
@@ -156,6 +170,24 @@ def _change_rows(changes: DataFrame) -> DataFrame:
         F.col("row_id").alias("id"), "seq", *CHANGE_COLUMNS)
 
 
+CHANGE_SCHEMA = ("row_id long, seq long, op string, gender string, age int, salary double, "
+                 "zip int, changed_at timestamp")
+
+
+def merge_change_deltas(spark: SparkSession, delta_paths: list[str], output: str,
+                        rows_per_file: int = 5_000_000) -> DataFrame:
+    """Merge many small change deltas into one delta at ``output`` holding the
+    newest change per row id (delete markers kept), written as few large files
+    clustered by row id.  The merged inputs are left for the caller to remove."""
+    work_root(spark)
+    deltas = spark.read.schema(CHANGE_SCHEMA).parquet(*delta_paths)
+    merged = newest_changes(deltas).select(F.col("id").alias("row_id"), "seq", *CHANGE_COLUMNS)
+    merged = merged.checkpoint(eager=True)
+    files = max(1, -(-merged.count() // rows_per_file))
+    merged.repartitionByRange(files, "row_id").write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def newest_changes(changes: DataFrame) -> DataFrame:
     """Newest change per row id (delete markers kept)."""
     return ch.latest_change(_change_rows(changes), "id", "seq", CHANGE_COLUMNS)
@@ -192,6 +224,19 @@ def with_sequence_ids(rows: DataFrame, last_id: int = SEQUENCE_START) -> DataFra
     return ch.assign_dense_ids(rows, ["file_name", "line_no"], last_id)
 
 
+def issue_sequence_ids(spark: SparkSession, rows: DataFrame, sequence_path: str,
+                       start: int = SEQUENCE_START, output: str | None = None) -> DataFrame:
+    """Number ``rows`` after the sequence's last issued id (``start`` for a new
+    sequence) and record the new last id at ``sequence_path`` for the next run."""
+    last = ch.read_last_id(spark, sequence_path, start)
+    numbered = with_sequence_ids(rows, last)
+    if output:
+        numbered.write.mode("overwrite").parquet(output)
+        numbered = spark.read.parquet(output)
+    ch.record_last_id(spark, sequence_path, numbered, last)
+    return numbered
+
+
 # -- queries over the input tables -------------------------------------------
 
 def _salaries(spark, tables_dir):
@@ -232,7 +277,9 @@ def salary_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_lines_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_lines(_feed(spark, tables_dir))[0]
+    run = scratch_path(spark, "validated")
+    valid, _, _ = run_validation(spark, _feed(spark, tables_dir), f"{run}/valid", f"{run}/quarantine")
+    return valid
 
 
 def salary_external_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,13 +296,15 @@ def insert_values_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_where_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the updated table as a new version and points the view ``salaries`` at it."""
     base = _salaries(spark, tables_dir).select("id", *SALARY_COLUMNS)
-    return raise_salary_in_zip(base, 95102, 10000)
+    return ch.publish_version(spark, raise_salary_in_zip(base, 95102, 10000), "salaries")
 
 
 def delete_where_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the remaining rows as a new version and points the view ``salaries`` at it."""
     base = _salaries(spark, tables_dir).select("id", *SALARY_COLUMNS)
-    return delete_gender_in_zip(base, 95102, "F")
+    return ch.publish_version(spark, delete_gender_in_zip(base, 95102, "F"), "salaries")
 
 
 def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +312,13 @@ def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_salary_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_changes(_salaries(spark, tables_dir), _changes(spark, tables_dir))
+    """Fold the change log into a new table version, then rebuild the gender
+    index from it and print the count by gender answered from the index."""
+    version = ch.publish_version(spark, fold_changes(_salaries(spark, tables_dir),
+                                                     _changes(spark, tables_dir)), "salaries")
+    index = store_gender_index(spark, version)
+    count_by_gender_from_index(index).show(truncate=False)
+    return version
 
 
 def compact_changes_minor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,13 +330,20 @@ def compact_changes_major(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_changes(_salaries(spark, tables_dir), _changes(spark, tables_dir))
 
 
+def store_gender_index(spark: SparkSession, salaries: DataFrame) -> DataFrame:
+    """(Re)build the gender index as its own stored table and return it."""
+    name = unique_name("salaries_by_gender")
+    return ch.save_index(covering_index_by_gender(salaries), name, scratch_path(spark, name))
+
+
 def covering_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return covering_index_by_gender(_salaries(spark, tables_dir))
+    return store_gender_index(spark, _salaries(spark, tables_dir))
 
 
 def assign_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = lenient_rows(_feed(spark, tables_dir), keep=["file_name", "line_no"])
-    numbered = with_sequence_ids(staged)
+    run = scratch_path(spark, "sequence")
+    numbered = issue_sequence_ids(spark, staged, f"{run}/last_id", output=f"{run}/rows")
     return numbered.select("id", "gender", "age", "salary", "zip")
 
 

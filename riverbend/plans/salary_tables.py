@@ -158,8 +158,11 @@ def import_with_password_alias(spark: SparkSession, read_source, provider_path:
 
 def transactional_salary_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = transactional_stage(read_table(spark, tables_dir, "salary_feed"))
-    return transactional_edits(spark, staged, scratch_path(spark, "salaries-txn")).select(
-        "gender", "age", "salary", "zip")
+    reports: list[DataFrame] = []
+    result = transactional_edits(spark, staged, scratch_path(spark, "salaries-txn"), reports)
+    for report in reports:
+        report.orderBy("file_path").show(truncate=False)
+    return result.select("gender", "age", "salary", "zip")
 
 
 def table_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,3 +96,19 @@ def test_dense_ids_do_not_depend_on_partitions(spark, sf001):
     staged = s.lenient_rows(feed, keep=["file_name", "line_no"])
     ids = [r.id for r in s.with_sequence_ids(staged, 10).collect()]
     assert sorted(ids) == list(range(11, 11 + feed.count()))
+
+
+def test_sequence_continues_across_runs(spark, tmp_dir):
+    rows = spark.createDataFrame([("a", i, "M", 1, 1.0, 1) for i in range(1, 6)],
+                                 "file_name string, line_no int, gender string, age int, salary double, zip int")
+    first = s.issue_sequence_ids(spark, rows, f"{tmp_dir}/seq", start=100, output=f"{tmp_dir}/r1")
+    assert sorted(r.id for r in first.collect()) == [101, 102, 103, 104, 105]
+    second = s.issue_sequence_ids(spark, rows, f"{tmp_dir}/seq", start=100, output=f"{tmp_dir}/r2")
+    assert sorted(r.id for r in second.collect()) == [106, 107, 108, 109, 110]
+
+
+def test_validation_writes_both_tables(spark, sf001, tmp_dir):
+    feed = s.read_table(spark, sf001, "salary_feed")
+    valid, quarantine, counts = s.run_validation(spark, feed, f"{tmp_dir}/v", f"{tmp_dir}/q")
+    assert counts["valid"] + counts["quarantined"] == feed.count()
+    assert set(quarantine.columns) == {"file_name", "line_no", "line", "reason"}
