@@ -26,9 +26,14 @@ def _col(c: Column | str) -> Column:
 
 
 def coerce_to_double(c: Column | str) -> Column:
-    """Null or empty text gives 0.0; other text must be a number (the ANSI cast raises)."""
+    """Null or empty text gives 0.0; other text must be a decimal number
+    (surrounding white space allowed) or the job fails, whatever the session's
+    ANSI setting."""
     s = _col(c)
-    return F.coalesce(F.nullif(s, F.lit("")), F.lit("0")).cast("double")
+    text = F.trim(s)
+    return (F.when(s.isNull() | (s == ""), F.lit(0.0))
+            .when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+            .otherwise(F.raise_error(F.concat(F.lit("not a number: "), s))))
 
 
 def trim_control(c: Column | str) -> Column:

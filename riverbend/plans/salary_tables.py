@@ -68,12 +68,15 @@ def create_bucketed_orc(spark: SparkSession, name: str, location: str,
 
 
 def write_bucketed_orc(df: DataFrame, name: str, location: str, bucket_col: str = "age",
-                       buckets: int = 4) -> DataFrame:
-    """Write ``df`` as a new bucketed ORC table: one file per bucket."""
+                       buckets: int = 4, files_per_bucket: int = 1) -> DataFrame:
+    """Write ``df`` as a new bucketed ORC table with ``files_per_bucket`` files
+    per bucket.  Hash-partitioning into a multiple of the bucket count puts
+    exactly one bucket in each task, so a large table is written by
+    ``buckets * files_per_bucket`` tasks rather than by ``buckets``."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (df.repartition(buckets, bucket_col).write.format("orc").bucketBy(buckets, bucket_col)
-     .option("path", location).saveAsTable(name))
+    (df.repartition(buckets * files_per_bucket, bucket_col).write.format("orc")
+     .bucketBy(buckets, bucket_col).option("path", location).saveAsTable(name))
     return spark.table(name)
 
 

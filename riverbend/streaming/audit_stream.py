@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from riverbend.functions.logs import parse_audit
 from riverbend.sources.topic import TopicSource, table_topic
 from riverbend.session import scratch_path, unique_name
-from riverbend.streaming.runner import (dedup_messages, latest_per_key, read_batches,
+from riverbend.streaming.runner import (dedup_messages, read_aggregate_state, read_batches,
                                         run_available, write_batch)
 
 KEY = ["partition", "offset"]
@@ -73,8 +73,8 @@ def command_running_totals(spark: SparkSession, source: TopicSource, output: str
         F.count("*").alias("invocation_count"))
     run_available(totals, checkpoint, output_mode="update",
                   sink=lambda batch, batch_id: write_batch(batch, output, batch_id))
-    updates = read_batches(spark, output, "command string, invocation_count long")
-    return latest_per_key(updates, ["command"], "invocation_count")
+    return read_aggregate_state(spark, checkpoint, ["invocation_count"]).select(
+        "command", "invocation_count")
 
 
 def copy_topic_once(spark: SparkSession, source: TopicSource, table_path: str,

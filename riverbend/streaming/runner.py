@@ -63,3 +63,21 @@ def dedup_messages(stream: DataFrame, keys: list[str], event_time: str = "timest
 def latest_per_key(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
     """From appended per-batch updates, the value written by the newest batch per key."""
     return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+
+
+def read_aggregate_state(spark: SparkSession, checkpoint: str,
+                         value_names: list[str] | None = None) -> DataFrame:
+    """The committed state of a query's streaming aggregate, read from its
+    checkpoint: grouping columns and aggregate buffers, one row per key.
+    ``value_names`` renames the buffer fields in order (a count's buffer is
+    one long)."""
+    operators = spark.read.format("state-metadata").load(checkpoint).collect()
+    ids = [r.operatorId for r in operators if r.operatorName == "stateStoreSave"]
+    if not ids:
+        raise ValueError(f"no streaming aggregate in {checkpoint}")
+    state = spark.read.format("statestore").option("operatorId", ids[0]).load(checkpoint)
+    keys = state.select("key.*").columns
+    values = state.select("value.*").columns
+    names = value_names or values
+    return state.select(*[F.col(f"key.{k}").alias(k) for k in keys],
+                        *[F.col(f"value.{v}").alias(n) for v, n in zip(values, names)])
