@@ -75,8 +75,11 @@ def first_rows(cells: DataFrame, n: int) -> DataFrame:
 
 
 def store_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
-    """Write cells clustered by row key; appending adds files and rewrites none."""
-    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier", "ts")
+    """Write cells clustered by row key; appending adds files and rewrites none.
+    The range key includes the version, so a row with very many versions is
+    split across tasks instead of landing in one."""
+    (cells.repartitionByRange("row_key", "ts")
+     .sortWithinPartitions("row_key", "family", "qualifier", "ts")
      .write.mode(mode).parquet(path))
 
 
