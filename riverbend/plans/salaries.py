@@ -267,7 +267,8 @@ def gender_breakdown_from_table(spark: SparkSession, tables_dir: str) -> DataFra
 
 def gender_breakdown_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per gender by SQL over a temporary view of the parsed lines; prints the result."""
-    result = gender_breakdown_sql(spark, gender_of_line(_feed(spark, tables_dir)))
+    work_root(spark)
+    result = gender_breakdown_sql(spark, gender_of_line(_feed(spark, tables_dir))).checkpoint(eager=True)
     result.show(truncate=False)
     return result
 

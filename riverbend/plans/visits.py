@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riverbend.functions.text import report_line, split_drop_trailing
 from riverbend.operators.relational import ranked_top_k, spread_for_cpu
 from riverbend.operators.sketches import frequent_items
+from riverbend.session import work_root
 from riverbend.sources.tables import read_table
 from riverbend.sources.text import read_lines
 
@@ -81,7 +82,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_visitors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = top_visitors(_lines(spark, tables_dir))
+    """Prints the report, then returns the ranked rows (saved once, not recomputed)."""
+    work_root(spark)
+    result = top_visitors(_lines(spark, tables_dir)).checkpoint(eager=True)
     print_report(result)
     return result
 

@@ -23,6 +23,7 @@ class TopicSource:
     fmt: str
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    spread: int | None = None
 
     @classmethod
     def kafka(cls, bootstrap_servers: str, topic: str, earliest: bool = True) -> TopicSource:
@@ -47,10 +48,14 @@ class TopicSource:
         return df.select(*TOPIC_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream; with ``spread``, messages are dealt round-robin
+        over that many tasks before any per-message work."""
         if self.fmt == "kafka":
-            return self._normalise(spark.readStream.format("kafka").options(**self.options).load())
-        reader = spark.readStream.schema(TOPIC_SCHEMA).options(**self.options)
-        return self._normalise(reader.parquet(self.path))
+            df = self._normalise(spark.readStream.format("kafka").options(**self.options).load())
+        else:
+            reader = spark.readStream.schema(TOPIC_SCHEMA).options(**self.options)
+            df = self._normalise(reader.parquet(self.path))
+        return df.repartition(self.spread) if self.spread else df
 
     def batch(self, spark: SparkSession) -> DataFrame:
         if self.fmt == "kafka":
@@ -92,7 +97,18 @@ class TopicSink:
         return spark.read.schema("key string, value string").parquet(self.path)
 
 
-def table_topic(tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> TopicSource:
-    """A topic captured as the Parquet table ``{tables_dir}/{name}.parquet``."""
-    return TopicSource.files(tables_dir, glob=f"{name}.parquet",
-                             max_files_per_trigger=max_files_per_trigger)
+def table_topic(tables_dir: str, name: str, max_files_per_trigger: int | None = None,
+                spark: SparkSession | None = None) -> TopicSource:
+    """A topic captured as the Parquet table ``{tables_dir}/{name}.parquet``.
+
+    Given the session, a capture held in fewer files than the session has
+    cores is spread over the cores (a captured topic is often one file); a
+    capture of many files is read as it lies."""
+    source = TopicSource.files(tables_dir, glob=f"{name}.parquet",
+                               max_files_per_trigger=max_files_per_trigger)
+    if spark is not None:
+        cores = spark.sparkContext.defaultParallelism
+        files = len(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").inputFiles())
+        if files < cores:
+            source.spread = cores
+    return source

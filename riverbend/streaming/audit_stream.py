@@ -88,19 +88,19 @@ def copy_topic_once(spark: SparkSession, source: TopicSource, table_path: str,
 
 def audit_command_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "audit-batches")
-    return command_counts_per_batch(spark, table_topic(tables_dir, "audit_messages"),
+    return command_counts_per_batch(spark, table_topic(tables_dir, "audit_messages", spark=spark),
                                     f"{run}/out", f"{run}/checkpoint", show=True)
 
 
 def audit_command_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "audit-totals")
-    return command_running_totals(spark, table_topic(tables_dir, "audit_messages"),
+    return command_running_totals(spark, table_topic(tables_dir, "audit_messages", spark=spark),
                                   f"{run}/out", f"{run}/checkpoint")
 
 
 def audit_messages_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "audit-copy")
-    return copy_topic_once(spark, table_topic(tables_dir, "audit_messages"),
+    return copy_topic_once(spark, table_topic(tables_dir, "audit_messages", spark=spark),
                            f"{run}/table", f"{run}/checkpoint")
 
 
