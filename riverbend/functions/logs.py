@@ -27,9 +27,6 @@ def matches_audit(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(AUDIT_PATTERN), F.lit(False))
 
 
-def audit_field(c: Column | str, name: str) -> Column:
-    return F.regexp_extract(_col(c), AUDIT_PATTERN, AUDIT_FIELDS[name])
-
 
 _FIELDS_JOINED = "(?s)^.*?" + AUDIT_PATTERN + ".*$"
 

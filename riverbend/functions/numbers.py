@@ -47,10 +47,6 @@ def int_or_null(c: Column | str) -> Column:
     return F.when(s.rlike(INT_TEXT), s.try_cast("int"))
 
 
-def long_or_null(c: Column | str) -> Column:
-    s = _col(c)
-    return F.when(s.rlike(INT_TEXT), s.try_cast("long"))
-
 
 def decimal_or_null(c: Column | str, allow_spaces: bool = False) -> Column:
     """A decimal number as double, else null; optionally with surrounding spaces."""

@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbend.session import scratch_path, unique_name, work_root
+from riverbend.session import scratch_path, work_root
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -151,7 +151,3 @@ def file_report(df: DataFrame) -> DataFrame:
                       F.col("_metadata.file_size").alias("file_size"))
             .groupBy("file_path").agg(F.count("*").alias("rows"),
                                       F.first("file_size").alias("bytes")))
-
-
-def temp_view_name(label: str) -> str:
-    return unique_name(label)

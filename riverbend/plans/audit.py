@@ -66,9 +66,6 @@ def denied_requests(access: DataFrame) -> DataFrame:
         "denied_share", F.col("denied") / F.col("requests"))
 
 
-def command_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy("command").agg(F.count("*").alias("invocation_count"))
-
 
 # -- queries over the input tables -------------------------------------------
 

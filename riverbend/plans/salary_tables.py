@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riverbend.functions.numbers import int_or_null
 from riverbend.operators import changes as ch
 from riverbend.plans.salaries import (NEW_SALARY_ROWS, delete_gender_in_zip, fold_changes,
-                                      lenient_rows, raise_salary_in_zip)
+                                      raise_salary_in_zip)
 from riverbend.session import scratch_path, unique_name
 from riverbend.sources.jdbc import resolve_password
 from riverbend.sources.tables import read_table
@@ -179,9 +179,6 @@ def import_salaries_to_orc(spark: SparkSession, tables_dir: str) -> DataFrame:
                          scratch_path(spark, "salaries-orc"))
 
 
-def staged_salary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lenient_rows(read_table(spark, tables_dir, "salary_feed"))
-
 
 TRANSACTIONAL_SALARY_EDITS_SQL = """
 WITH f AS (SELECT string_split(line, ',') AS f FROM salary_feed),

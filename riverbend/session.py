@@ -37,11 +37,6 @@ def build_session(master: str | None = None, app_name: str = "riverbend",
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all timestamps in these jobs are UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.

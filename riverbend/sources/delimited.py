@@ -37,8 +37,3 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
      .option("sep", sep).option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-
-
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
-    """Write one text line per row from a single string column."""
-    df.select(column).write.mode(mode).text(path)

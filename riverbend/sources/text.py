@@ -42,10 +42,3 @@ def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True)
         "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).cast("int").alias("line_no"),
         "line")
-
-
-def write_files_by_name(lines: DataFrame, path: str) -> None:
-    """Write ``(file_name, line_no, line)`` rows as one folder per file name,
-    lines in line-number order."""
-    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(path))

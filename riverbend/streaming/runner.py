@@ -60,10 +60,6 @@ def dedup_messages(stream: DataFrame, keys: list[str], event_time: str = "timest
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """From appended per-batch updates, the value written by the newest batch per key."""
-    return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
-
 
 def read_aggregate_state(spark: SparkSession, checkpoint: str,
                          value_names: list[str] | None = None) -> DataFrame:

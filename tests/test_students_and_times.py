@@ -100,3 +100,14 @@ def test_shift_examples_and_stored_function(spark):
 def test_permanent_function_query(spark, sf001):
     assert_same_rows(timestamps.permanent_time_shift_function(spark, sf001),
                      duck(timestamps.SHIFT_TIMESTAMP_TEXT_SQL, sf001))
+
+
+def test_kmeans_job_reads_tab_file_with_schema(spark, tmp_dir):
+    import os
+    os.makedirs(f"{tmp_dir}/students")
+    with open(f"{tmp_dir}/students/s.tsv", "w") as fh:
+        # made-up students for this test
+        fh.write("Ann\t20\t0\nBob\t21\t0.5\nCy\t22\t1\nDee\t20\t1.5\nEd\t23\t2\nFay\t20\t2.5\nGus\t21\t3\nHal\t22\t4\n")
+    rows = sorted(students.run_kmeans(spark, f"{tmp_dir}/students").collect())
+    assert np.allclose([r.centroid for r in rows], [0.25, 1.25, 2.25, 3.5])
+    assert all(r.iterations == 2 and r.converged for r in rows)

@@ -191,3 +191,16 @@ def test_english_terms_match_plain_python(spark, request, which):
     for (_, _, term), n in expected.items():
         totals[term] += n
     assert {r.word: r["count"] for r in words.stemmed_word_count(spark, sf001).collect()} == dict(totals)
+
+
+def test_top_visitors_job_prints_report(spark, tmp_dir, capsys):
+    os.makedirs(f"{tmp_dir}/visits")
+    filler = ",".join(["x"] * 17)
+    lines = ["NAME_LAST,NAME_FIRST," + filler + ",HOST,HOST_FIRST",
+             "DOE,JANE," + filler + ",POTUS,WH", "DOE,JANE," + filler + ",VPOTUS,WH",
+             "ROE,RICH," + filler + ",POTUS,", "POE,ED," + filler + ",potus,WH", "SHORT,LINE"]
+    with open(f"{tmp_dir}/visits/v.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = visits.run_top_visitors(spark, f"{tmp_dir}/visits").collect()
+    assert [(r.rank, r.name, r["count"]) for r in rows] == [(1, "DOE, JANE", 2)]
+    assert capsys.readouterr().out.splitlines()[-1] == "DOE, JANE".ljust(35) + "2"
