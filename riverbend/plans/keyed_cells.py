@@ -97,8 +97,11 @@ def scan_keyed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_table_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declares the typed view over the cells by name and reads it back by that name."""
     cells = import_salaries(_salaries(spark, tables_dir))
-    return salary_view(cells.unionByName(age_difference_cells(cells)))
+    name = unique_name("salaries_by_cells")
+    salary_view(cells.unionByName(age_difference_cells(cells))).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def key_ordered_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,9 +50,11 @@ def shift_timestamp_text_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def permanent_time_shift_function(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the function in this session, then call it from a new session."""
+    """Register the function in this session, show its stored description, then
+    call it by name from a new session."""
     register_shift_function(spark)
     later = spark.newSession()
+    print(describe_function(later))
     return shift_with_stored_function(later, read_table(later, tables_dir, "timestamp_texts"))
 
 
