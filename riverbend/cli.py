@@ -78,6 +78,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "audit_top_clients": audit.audit_top_clients,
     "audit_distinct_clients_per_day_approx": audit.audit_distinct_clients_per_day_approx,
     "audit_denied_requests": audit.audit_denied_requests,
+    "audit_delivery_lateness": audit.audit_delivery_lateness,
     "audit_command_counts": audit_stream.audit_command_counts,
     "audit_command_running_totals": audit_stream.audit_command_running_totals,
     "audit_messages_deduplicated": audit_stream.audit_messages_deduplicated,

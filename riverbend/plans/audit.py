@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.functions.logs import log_hour, parse_audit
+from riverbend.functions.logs import log_hour, log_second, parse_audit
 from riverbend.operators.relational import ranked_top_k, spread_for_cpu
 from riverbend.sources.tables import read_table
 
@@ -57,6 +57,21 @@ def access_records(messages: DataFrame) -> DataFrame:
             .dropDuplicates(MESSAGE_KEY))
 
 
+def delivery_lateness(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per log hour: messages, and the median (approximate, rank error about
+    1/``accuracy``) and largest delay in seconds of broker time behind the
+    logged time; one count per distinct message.  The largest delay bounds the
+    watermark that de-duplication and event-time windows need."""
+    parsed = parse_audit(messages, keep=MESSAGE_KEY + ["timestamp"]).dropDuplicates(MESSAGE_KEY)
+    logged = log_second("date", "time")
+    delay = (F.unix_micros("timestamp") - F.unix_micros(logged)) / F.lit(1e6)
+    timed = parsed.select(log_hour("date", "time").alias("log_hour"), delay.alias("delay"))
+    return (timed.filter(F.col("log_hour").isNotNull())
+            .groupBy("log_hour").agg(F.count("*").alias("messages"),
+                                     F.percentile_approx("delay", 0.5, accuracy).alias("median_delay_s"),
+                                     F.max("delay").alias("max_delay_s")))
+
+
 def denied_requests(access: DataFrame) -> DataFrame:
     """Per user and command with at least one refusal: requests, refusals, and their share."""
     refused = F.col("allowed") == "false"
@@ -93,6 +108,10 @@ def audit_distinct_clients_per_day_approx(spark: SparkSession, tables_dir: str)
     return distinct_clients_per_day(_records(spark, tables_dir))
 
 
+def audit_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery_lateness(spread_for_cpu(read_table(spark, tables_dir, "audit_messages")))
+
+
 def audit_denied_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = spread_for_cpu(read_table(spark, tables_dir, "audit_messages"))
     return denied_requests(access_records(messages))
@@ -152,3 +171,14 @@ SELECT user, command, count(*) AS requests, count(*) FILTER (WHERE allowed = 'fa
        count(*) FILTER (WHERE allowed = 'false') / count(*) AS denied_share
 FROM a GROUP BY user, command HAVING count(*) FILTER (WHERE allowed = 'false') > 0
 """
+
+AUDIT_DELIVERY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S'))::TIMESTAMP AS log_hour,
+       count(*) AS messages,
+       max(epoch_us(timezone('UTC', m.timestamp)) - epoch_us(try_strptime(date || ' ' || time,
+           '%Y-%m-%d %H:%M:%S'))) / 1e6 AS max_delay_s
+FROM ({AUDIT_RECORDS_SQL}) r
+JOIN (SELECT DISTINCT partition, "offset", timestamp FROM audit_messages) m USING (partition, "offset")
+WHERE try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1
+"""

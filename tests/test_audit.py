@@ -43,3 +43,23 @@ def test_distinct_clients_within_bound(spark, sf001):
 def test_denied_requests_match_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same_rows(audit.audit_denied_requests(spark, tables), duck(audit.AUDIT_DENIED_REQUESTS_SQL, tables))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_delivery_lateness(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = audit.audit_delivery_lateness(spark, tables)
+    assert_same_rows(got.select("log_hour", "messages", "max_delay_s"), duck(audit.AUDIT_DELIVERY_COUNTS_SQL, tables))
+    names, rows = duck(f"""
+        SELECT date_trunc('hour', try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S'))::TIMESTAMP AS h,
+               list((epoch_us(timezone('UTC', m.timestamp)) - epoch_us(try_strptime(date || ' ' || time,
+                    '%Y-%m-%d %H:%M:%S'))) / 1e6) AS delays
+        FROM ({audit.AUDIT_RECORDS_SQL}) r
+        JOIN (SELECT DISTINCT partition, "offset", timestamp FROM audit_messages) m USING (partition, "offset")
+        WHERE try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1""", tables)
+    delays = {h: sorted(d) for h, d in rows}
+    for r in got.collect():
+        d = delays[r.log_hour]
+        below = sum(1 for x in d if x < r.median_delay_s)
+        at_or_below = sum(1 for x in d if x <= r.median_delay_s)
+        assert below <= len(d) / 2 <= at_or_below + 1
