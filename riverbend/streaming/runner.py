@@ -12,7 +12,8 @@ after a failure replaces its earlier output instead of duplicating it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,21 @@ from pyspark.sql.streaming import StreamingQuery
 DEFAULT_DEDUP_DELAY = "1 day"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` state partitions (default: the
+    cluster's cores).  A query copies the session's settings when it starts and
+    a new checkpoint records the count, so the setting is restored right after
+    starting; an existing checkpoint keeps the count it was created with."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
@@ -36,10 +52,11 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | None = None,
               .outputMode(output_mode).trigger(availableNow=True))
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    if sink is not None:
-        query = writer.foreachBatch(sink).start()
-    else:
-        query = writer.format(fmt).start(path)
+    with state_partitions(df.sparkSession):
+        if sink is not None:
+            query = writer.foreachBatch(sink).start()
+        else:
+            query = writer.format(fmt).start(path)
     drain(query)
 
 
