@@ -131,6 +131,17 @@ def deviation_from_zip_mean_age(salaries: DataFrame) -> DataFrame:
     return deviation_from_group_mean_by_join(df, "age", ["zipcode"], "mean_age_diff")
 
 
+def salary_quartiles_by_zip(salaries: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per zip code (null its own group): salaries counted and their approximate
+    quartiles (rank error about 1/``accuracy`` of the group), from a bounded
+    sketch per group, so the hot zip code needs no sort of its salaries."""
+    quartiles = F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy)
+    grouped = salaries.filter(F.col("salary").isNotNull()).groupBy("zipcode").agg(
+        F.count("*").alias("salaries"), quartiles.alias("q"))
+    return grouped.select("zipcode", "salaries", F.col("q")[0].alias("q1"),
+                          F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+
 def gender_breakdown_sql(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Rows per gender through SQL over a temporary view of ``rows``."""
     view = unique_name("salary_rows")
@@ -259,6 +270,10 @@ def deviation_from_zip_mean_age_query(spark: SparkSession, tables_dir: str) -> D
     return deviation_from_zip_mean_age(_salaries(spark, tables_dir))
 
 
+def salary_quartiles_by_zip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return salary_quartiles_by_zip(_salaries(spark, tables_dir))
+
+
 def gender_breakdown_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = unique_name("salaries")
     _salaries(spark, tables_dir).createOrReplaceTempView(view)

@@ -112,3 +112,20 @@ def test_validation_writes_both_tables(spark, sf001, tmp_dir):
     valid, quarantine, counts = s.run_validation(spark, feed, f"{tmp_dir}/v", f"{tmp_dir}/q")
     assert counts["valid"] + counts["quarantined"] == feed.count()
     assert set(quarantine.columns) == {"file_name", "line_no", "line", "reason"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_salary_quartiles_within_rank_error(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = {r.zipcode: r for r in s.salary_quartiles_by_zip_query(spark, tables).collect()}
+    names, rows = duck("SELECT zipcode, list(salary ORDER BY salary) FROM salaries "
+                       "WHERE salary IS NOT NULL GROUP BY zipcode", tables)
+    assert set(got) == {z for z, _ in rows}
+    for zipcode, values in rows:
+        r = got[zipcode]
+        assert r.salaries == len(values)
+        for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            below = sum(1 for v in values if v < q)
+            at_or_below = sum(1 for v in values if v <= q)
+            target = p * len(values)
+            assert below - 1 <= target <= at_or_below + 1
