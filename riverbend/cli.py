@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_visitors": visits.top_visitors_query,
     "potus_visit_records": visits.potus_visit_records,
     "visits_by_host": visits.visits_by_host_query,
+    "visits_by_month": visits.visits_by_month_query,
     "approx_top_visitors": visits.approx_top_visitors_query,
     "word_count": words.word_count,
     "top_words": words.top_words_query,

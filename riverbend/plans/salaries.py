@@ -312,15 +312,15 @@ def insert_values_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_where_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the updated table as a new version and points the view ``salaries`` at it."""
+    """Writes the updated table as a new version and points the view ``salaries_current`` at it."""
     base = _salaries(spark, tables_dir).select("id", *SALARY_COLUMNS)
-    return ch.publish_version(spark, raise_salary_in_zip(base, 95102, 10000), "salaries")
+    return ch.publish_version(spark, raise_salary_in_zip(base, 95102, 10000), "salaries_current")
 
 
 def delete_where_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the remaining rows as a new version and points the view ``salaries`` at it."""
+    """Writes the remaining rows as a new version and points the view ``salaries_current`` at it."""
     base = _salaries(spark, tables_dir).select("id", *SALARY_COLUMNS)
-    return ch.publish_version(spark, delete_gender_in_zip(base, 95102, "F"), "salaries")
+    return ch.publish_version(spark, delete_gender_in_zip(base, 95102, "F"), "salaries_current")
 
 
 def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +331,7 @@ def keyed_salary_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the change log into a new table version, then rebuild the gender
     index from it and print the count by gender answered from the index."""
     version = ch.publish_version(spark, fold_changes(_salaries(spark, tables_dir),
-                                                     _changes(spark, tables_dir)), "salaries")
+                                                     _changes(spark, tables_dir)), "salaries_current")
     index = store_gender_index(spark, version)
     count_by_gender_from_index(index).show(truncate=False)
     return version

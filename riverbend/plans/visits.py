@@ -53,6 +53,22 @@ def visits_by_host(lines: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.count("*").alias("visits")))
 
 
+APPOINTMENT_FIELD = 6
+_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+
+
+def visits_by_month(lines: DataFrame, marker: str = "POTUS") -> DataFrame:
+    """Matching visit records per month of their appointment time (field 6,
+    ``M/d/yyyy H:mm``); records whose field 6 is not such a time (shifted by
+    quoted commas, or empty) form the null month."""
+    recs = records(lines).filter(F.get(F.col("fields"), HOST_FIELD).contains(marker))
+    text = F.get(F.col("fields"), APPOINTMENT_FIELD)
+    part = [F.regexp_extract(text, _MDY_HM, i).try_cast("int") for i in range(1, 6)]
+    ts = F.try_make_timestamp_ntz(part[2], part[0], part[1], part[3], part[4], F.lit(0))
+    month = F.when(text.rlike(_MDY_HM), F.date_format(ts, "yyyy-MM"))
+    return recs.groupBy(month.alias("month")).agg(F.count("*").alias("visits"))
+
+
 def approx_top_visitors(lines: DataFrame, support: float = 0.01,
                         error: float = 0.001) -> DataFrame:
     """Names making up at least ``support`` of the matching records, with counts
@@ -97,6 +113,10 @@ def visits_by_host_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits_by_host(_lines(spark, tables_dir))
 
 
+def visits_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits_by_month(_lines(spark, tables_dir))
+
+
 def approx_top_visitors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_visitors(_lines(spark, tables_dir))
 
@@ -124,3 +144,12 @@ SELECT f[20] AS host, count(*) AS visits
 FROM (SELECT {_FIELDS} AS f FROM visit_lines)
 WHERE len(f) > 20 GROUP BY f[20]
 """
+
+VISITS_BY_MONTH_SQL = f"""
+SELECT strftime(CASE WHEN regexp_full_match(f[7], '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+                     THEN try_strptime(f[7], '%m/%d/%Y %H:%M') END, '%Y-%m') AS month,
+       count(*) AS visits
+FROM (SELECT {_FIELDS} AS f FROM visit_lines)
+WHERE len(f) > 20 AND contains(f[20], 'POTUS')
+GROUP BY 1
+"""

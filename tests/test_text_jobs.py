@@ -204,3 +204,9 @@ def test_top_visitors_job_prints_report(spark, tmp_dir, capsys):
     rows = visits.run_top_visitors(spark, f"{tmp_dir}/visits").collect()
     assert [(r.rank, r.name, r["count"]) for r in rows] == [(1, "DOE, JANE", 2)]
     assert capsys.readouterr().out.splitlines()[-1] == "DOE, JANE".ljust(35) + "2"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_visits_by_month_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(visits.visits_by_month_query(spark, tables), duck(visits.VISITS_BY_MONTH_SQL, tables))
