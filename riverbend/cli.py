@@ -107,6 +107,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--replace", action="store_true", help="replace an existing output folder")
     run.add_argument("--master", help="Spark master (default: taken from spark-submit)")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -115,7 +116,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -113,9 +113,10 @@ def read_last_id(spark: SparkSession, sequence_path: str, start: int) -> int:
 
 def record_last_id(spark: SparkSession, sequence_path: str, numbered: DataFrame, previous: int,
                    id_col: str = "id") -> None:
-    """Record the largest issued id (or ``previous`` when nothing was numbered)."""
+    """Record the largest issued id (or ``previous`` when nothing was numbered).
+    Each run appends one row; the sequence's last id is the largest recorded."""
     last = numbered.agg(F.coalesce(F.max(id_col), F.lit(previous)).cast("long").alias("last_id"))
-    last.coalesce(1).write.mode("overwrite").parquet(sequence_path)
+    last.coalesce(1).write.mode("append").parquet(sequence_path)
 
 
 def build_covering_index(df: DataFrame, key: str, pk: str, included: Sequence[str]) -> DataFrame:
@@ -129,8 +130,8 @@ def build_covering_index(df: DataFrame, key: str, pk: str, included: Sequence[st
 
 
 def save_index(index: DataFrame, name: str, path: str) -> DataFrame:
-    """Store an index as a Parquet table at ``path`` under catalog name ``name``."""
-    index.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    """Store an index as a Parquet table at a new ``path`` under catalog name ``name``."""
+    index.write.format("parquet").option("path", path).saveAsTable(name)
     return index.sparkSession.table(name)
 
 

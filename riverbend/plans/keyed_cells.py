@@ -69,7 +69,7 @@ def keyed_salary_etl(salaries: DataFrame) -> DataFrame:
 def run_keyed_salary_etl(spark: SparkSession, salaries: DataFrame, cell_path: str,
                          view_name: str = "salaries_by_cells") -> DataFrame:
     """The chain against a stored cell table: import, write back, view, average."""
-    c.store_cells(import_salaries(salaries), cell_path, mode="overwrite")
+    c.store_cells(import_salaries(salaries), cell_path, mode="errorifexists")
     imported = c.read_cells(spark, cell_path)
     c.store_cells(age_difference_cells(imported), cell_path, mode="append")
     salary_view(c.read_cells(spark, cell_path)).createOrReplaceTempView(view_name)
@@ -86,7 +86,7 @@ def _salaries(spark, tables_dir):
 def import_salaries_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import into a cell table stored under the working folder; returns its cells."""
     path = scratch_path(spark, "cells")
-    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="overwrite")
+    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="errorifexists")
     return c.read_cells(spark, path)
 
 
@@ -112,7 +112,7 @@ def put_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the imported cells, append the age-difference cells to the same
     table, and return the appended cells as numbers."""
     path = scratch_path(spark, "cells")
-    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="overwrite")
+    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="errorifexists")
     c.store_cells(age_difference_cells(c.read_cells(spark, path)), path, mode="append")
     written = c.read_cells(spark, path).filter(F.col("qualifier") == DIFF_QUALIFIER)
     return written.select("row_key", "ts", F.col("value").cast("double").alias("diff"))

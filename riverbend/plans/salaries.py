@@ -96,8 +96,8 @@ def run_validation(spark: SparkSession, lines: DataFrame, valid_path: str,
     """Write valid rows and the quarantine (with reasons) as Parquet tables and
     report how many lines went where."""
     valid, quarantine = validate_lines(lines)
-    valid.write.mode("overwrite").parquet(valid_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.parquet(valid_path)
+    quarantine.write.parquet(quarantine_path)
     stored_valid = spark.read.parquet(valid_path)
     stored_quarantine = spark.read.parquet(quarantine_path)
     counts = {"valid": stored_valid.count(), "quarantined": stored_quarantine.count()}
@@ -195,7 +195,7 @@ def merge_change_deltas(spark: SparkSession, delta_paths: list[str], output: str
     merged = newest_changes(deltas).select(F.col("id").alias("row_id"), "seq", *CHANGE_COLUMNS)
     merged = merged.checkpoint(eager=True)
     files = max(1, -(-merged.count() // rows_per_file))
-    merged.repartitionByRange(files, "row_id").write.mode("overwrite").parquet(output)
+    merged.repartitionByRange(files, "row_id").write.parquet(output)
     return spark.read.parquet(output)
 
 
@@ -242,7 +242,7 @@ def issue_sequence_ids(spark: SparkSession, rows: DataFrame, sequence_path: str,
     last = ch.read_last_id(spark, sequence_path, start)
     numbered = with_sequence_ids(rows, last)
     if output:
-        numbered.write.mode("overwrite").parquet(output)
+        numbered.write.parquet(output)
         numbered = spark.read.parquet(output)
     ch.record_last_id(spark, sequence_path, numbered, last)
     return numbered

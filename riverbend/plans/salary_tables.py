@@ -118,7 +118,7 @@ def transactional_edits(spark: SparkSession, staged: DataFrame, work: str,
 
 def write_change_deltas(changes: DataFrame, location: str, deltas: int = 8) -> DataFrame:
     """Store a change log as ``deltas`` small delta files, by ranges of ``seq``."""
-    changes.repartitionByRange(deltas, "seq").write.mode("overwrite").parquet(location)
+    changes.repartitionByRange(deltas, "seq").write.parquet(location)
     return changes.sparkSession.read.parquet(location)
 
 

@@ -94,24 +94,28 @@ def dividend_yield(prices: DataFrame, dividends: DataFrame) -> DataFrame:
 # -- jobs over files ---------------------------------------------------------
 
 def run_yearly_summary(spark: SparkSession, prices_path: str, dividends_path: str,
-                       output_path: str, header: bool = False) -> DataFrame:
+                       output_path: str, header: bool = False, replace: bool = False) -> DataFrame:
     """Read both comma files by header, write the yearly summary as comma text
-    (replacing ``output_path``), and return the written result."""
+    to ``output_path`` (replacing an earlier output when ``replace``), and
+    return the written result."""
     prices = read_csv_with_header(spark, prices_path)
     dividends = read_csv_with_header(spark, dividends_path)
-    write_delimited(yearly_summary(prices, dividends), output_path, ",", header)
+    write_delimited(yearly_summary(prices, dividends), output_path, ",", header,
+                    mode="overwrite" if replace else "errorifexists")
     return spark.read.schema(
         "stock_symbol string, year string, max_high double, min_low double, max_dividend double"
     ).option("header", header).csv(output_path)
 
 
 def run_overall_summary(spark: SparkSession, prices_path: str, dividends_path: str,
-                        output_path: str) -> DataFrame:
+                        output_path: str, replace: bool = False) -> DataFrame:
     """Read both comma files by header with quoting off, write the per-symbol
-    summary as tab-separated text with a header, and return the written result."""
+    summary as tab-separated text with a header (replacing an earlier output
+    when ``replace``), and return the written result."""
     prices = read_csv_with_header(spark, prices_path, quoting=False)
     dividends = read_csv_with_header(spark, dividends_path, quoting=False)
-    write_delimited(overall_summary(prices, dividends), output_path, "\t", True)
+    write_delimited(overall_summary(prices, dividends), output_path, "\t", True,
+                    mode="overwrite" if replace else "errorifexists")
     return spark.read.schema(
         "stock_symbol string, max_high double, min_low double, max_dividend double"
     ).option("header", True).option("sep", "\t").csv(output_path)

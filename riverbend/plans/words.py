@@ -92,21 +92,24 @@ def english_terms(lines: DataFrame) -> DataFrame:
 
 # -- jobs over files ---------------------------------------------------------
 
-def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_word_count(spark: SparkSession, input_path: str, output_path: str,
+                   replace: bool = False) -> DataFrame:
     """Count words of every text file under ``input_path`` and write ``(word,count)`` lines."""
     counts = word_counts(read_lines(spark, input_path))
-    counts.select(pair_line("word", "count").alias("value")).write.mode("overwrite").text(output_path)
+    (counts.select(pair_line("word", "count").alias("value")).write
+     .mode("overwrite" if replace else "errorifexists").text(output_path))
     return spark.read.text(output_path)
 
 
 def run_stemmed_word_count(spark: SparkSession, input_path: str, output_path: str,
-                           skip_header: bool = False) -> DataFrame:
+                           skip_header: bool = False, replace: bool = False) -> DataFrame:
     """Count English terms of the text files under ``input_path``; write ``word<TAB>count`` lines.
     With ``skip_header`` the first line of every file is skipped."""
     lines = read_numbered_lines(spark, input_path)
     if skip_header:
         lines = skip_first_lines(lines)
-    write_delimited(stemmed_word_counts(lines), output_path, "\t", False)
+    write_delimited(stemmed_word_counts(lines), output_path, "\t", False,
+                    mode="overwrite" if replace else "errorifexists")
     return spark.read.schema("word string, count long").option("sep", "\t").csv(output_path)
 
 

@@ -31,8 +31,8 @@ def read_tsv(spark: SparkSession, path: str, schema: str, header: bool = False)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-                    mode: str = "overwrite") -> None:
-    """Write ``df`` as delimited text, replacing the target folder by default."""
+                    mode: str = "errorifexists") -> None:
+    """Write ``df`` as delimited text; ``mode="overwrite"`` replaces an existing folder."""
     (df.write.mode(mode)
      .option("sep", sep).option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -61,7 +61,9 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | None = None,
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=N``, replacing a replay."""
+    """Write one micro-batch's rows to ``path/batch_id=N``.  Only a replay of the
+    same batch finds that folder, and then it replaces this job's own earlier
+    attempt, so the sink holds each batch exactly once."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 

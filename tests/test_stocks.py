@@ -78,8 +78,10 @@ def test_file_jobs_round_trip(spark, tmp_dir):
         ("AA", "2009", 15.0, 10.0, 0.17), ("AA", "2010", 17.0, 16.0, 0.0), ("AB", "2009", 5.0, 0.0, 0.0)]
     overall = stocks.run_overall_summary(spark, p, d, f"{tmp_dir}/out2")
     assert sorted(tuple(r) for r in overall.collect()) == [("AA", 17.0, 10.0, 0.17), ("AB", 5.0, 0.0, 0.0)]
-    # running again replaces the output folder
-    again = stocks.run_overall_summary(spark, p, d, f"{tmp_dir}/out2")
+    # an existing output is kept unless replacing is asked for
+    with pytest.raises(Exception):
+        stocks.run_overall_summary(spark, p, d, f"{tmp_dir}/out2")
+    again = stocks.run_overall_summary(spark, p, d, f"{tmp_dir}/out2", replace=True)
     assert again.count() == 2
 
 
