@@ -20,6 +20,7 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def test_parse_examples(spark):
+    # made-up audit log lines for this test
     lines = ["2015-11-20 10:15:02,001 INFO ip=/10.0.0.1 cmd=open src=/a",
              "2015-11-20 10:15:02,001 INFO ip=/10.0.0.1 cmd=open src=/a/cmd=x",
              "2015-11-20 10:15:02,001 WARN heartbeat", None,

@@ -22,6 +22,7 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def _documented(spark):
+    # small made-up salary rows
     rows = [(1, "M", 57, 39000.0, 95050), (2, "F", 63, 41000.0, 95102), (3, "M", 55, 99000.0, 94040),
             (4, "M", 51, 58000.0, 95102), (5, "M", 75, 43000.0, 95101), (6, "M", 94, 11000.0, 95051),
             (7, "M", 28, 6000.0, 94041), (8, "M", 14, 0.0, 95102), (9, "M", 3, 0.0, 95101),

@@ -69,6 +69,7 @@ def test_edit_script(spark):
 
 
 def test_sequence_upsert_index(spark):
+    # made-up salary rows and changes for this test
     base = spark.createDataFrame(
         [(1, "M", 23, 50000.0, 60616), (2, "M", 43, 100000.0, 98390), (3, "F", 50, 125000.0, 98390),
          (4, "F", 29, 70000.0, 60616), (5, "M", 18, 10000.0, 60616), (6, "F", 55, 150000.0, 30130)],

@@ -49,6 +49,7 @@ def test_replay_stream_emits_one_micro_batch_per_batch(spark, tmp_dir):
 
 
 def test_state_query_examples(spark):
+    # made-up counts and requests for this test
     counts = spark.createDataFrame([("the", 5), ("cow", 1)], "word string, count long")
     requests = spark.createDataFrame([(1, "the the"), (2, "cat dog"), (3, None), (4, "cat the dog jumped ")],
                                      "request_id long, args string")

@@ -21,6 +21,7 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def _small(spark):
+    # made-up prices and dividends for this test
     prices = spark.createDataFrame(
         [("AA", "2009-01-02", "12.0", "10.0"), ("AA", "2009-06-01", "15.0", "11.0"),
          ("AA", "2010-01-04", "17.0", "16.0"), ("AB", "2009-01-02", "5.0", "")],

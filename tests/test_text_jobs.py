@@ -195,6 +195,7 @@ def test_english_terms_match_plain_python(spark, request, which):
 
 def test_top_visitors_job_prints_report(spark, tmp_dir, capsys):
     os.makedirs(f"{tmp_dir}/visits")
+    # made-up visitor records for this test
     filler = ",".join(["x"] * 17)
     lines = ["NAME_LAST,NAME_FIRST," + filler + ",HOST,HOST_FIRST",
              "DOE,JANE," + filler + ",POTUS,WH", "DOE,JANE," + filler + ",VPOTUS,WH",
