@@ -13,8 +13,6 @@ ALPHABET = "ab \t\n\u00a0\u2003\u2007\u001f\u0085."  # spaces, no-break spaces,
 JAVA_WHITESPACE = re.compile("[ \t\n\x0b\x0c\r\x1c-\x1f\u1680\u2000-\u2006\u2008-\u200a"
                              "\u2028\u2029\u205f\u3000]+")
 
- 　]+")
-
 
 def drop_trailing(s):
     if s == "":
