@@ -39,11 +39,11 @@ def _tokens(df):
 
 
 def test_three_splitters(spark):
-    lines = _lines(spark, ["a  b ", " a", "", " ", "x\ty z w"])
+    lines = _lines(spark, ["a  b ", " a", "", " ", "x\ty\u00a0z\u2003w"])
     assert _tokens(words.tokens_drop_trailing(lines)) == {
-        1: ["a", "", "b"], 2: ["", "a"], 3: [""], 5: ["x\ty z w"]}
+        1: ["a", "", "b"], 2: ["", "a"], 3: [""], 5: ["x\ty\u00a0z\u2003w"]}
     assert _tokens(words.tokens_keep_empty(lines)) == {
-        1: ["a", "", "b", ""], 2: ["", "a"], 3: [""], 4: ["", ""], 5: ["x\ty z w"]}
+        1: ["a", "", "b", ""], 2: ["", "a"], 3: [""], 4: ["", ""], 5: ["x\ty\u00a0z\u2003w"]}
     assert _tokens(words.tokens_whitespace(lines)) == {
         1: ["a", "b"], 2: ["a"], 5: ["x", "y\u00a0z", "w"]}
 
