@@ -35,6 +35,16 @@ def import_salaries(salaries: DataFrame, ts: int = IMPORT_TS) -> DataFrame:
     return c.to_cells(salaries, "id", FAMILY, list(SALARY_QUALIFIERS), ts)
 
 
+def import_database_to_cells(spark: SparkSession, url: str, table: str, partitions: int,
+                             properties: dict[str, str], cell_path: str) -> DataFrame:
+    """Read the salary table from a database in parallel id ranges and store it
+    as cells keyed by id."""
+    from riverbend.sources.jdbc import read_database_table
+    salaries = read_database_table(spark, url, table, "id", partitions, properties)
+    c.store_cells(import_salaries(salaries), cell_path, mode="errorifexists")
+    return c.read_cells(spark, cell_path)
+
+
 def change_cells(changes: DataFrame) -> DataFrame:
     """Cells written by inserts and updates of a change log, versioned by ``seq``."""
     upserts = changes.filter(F.col("op").isin("I", "U"))

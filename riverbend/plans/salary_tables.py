@@ -18,7 +18,7 @@ from riverbend.operators import changes as ch
 from riverbend.plans.salaries import (NEW_SALARY_ROWS, delete_gender_in_zip, fold_changes,
                                       raise_salary_in_zip)
 from riverbend.session import scratch_path, unique_name
-from riverbend.sources.jdbc import resolve_password
+from riverbend.sources.jdbc import read_database_table, resolve_password, write_database_table
 from riverbend.sources.tables import read_table
 
 LINE_SCHEMA = "gender string, age int, salary double, zip int"
@@ -157,6 +157,26 @@ def import_with_password_alias(spark: SparkSession, read_source, provider_path:
     return import_to_orc(spark, read_source(password), name, location)
 
 
+def load_lines_to_database(spark: SparkSession, lines: DataFrame, url: str, table: str,
+                           properties: dict[str, str], last_id: int = 0) -> DataFrame:
+    """Bulk-load salary lines into a database table, numbering rows
+    ``last_id + 1 ...`` in (file_name, line_no) order like an auto-increment
+    key; returns the rows written."""
+    from riverbend.plans.salaries import bulk_load_rows
+    rows = ch.assign_dense_ids(bulk_load_rows(lines), ["file_name", "line_no"], last_id).select(
+        "id", "gender", "age", "salary", "zipcode")
+    write_database_table(rows, url, table, properties)
+    return rows
+
+
+def import_database_to_orc(spark: SparkSession, url: str, source_table: str, key: str,
+                           partitions: int, properties: dict[str, str], name: str,
+                           location: str) -> DataFrame:
+    """Read a database table in parallel key ranges and copy it into a new ORC table."""
+    source = read_database_table(spark, url, source_table, key, partitions, properties)
+    return import_to_orc(spark, source, name, location)
+
+
 # -- queries over the input tables -------------------------------------------
 
 def transactional_salary_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
