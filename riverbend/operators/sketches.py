@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbend.session import ship_package
+from riverbend.session import ship_package, work_root
 
 _SUMMARY_SCHEMA = "item string, count long, is_total boolean"
 
@@ -59,9 +59,12 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float,
         raise ValueError("error must be smaller than support - min_support")
     k = math.ceil(1.0 / error)
     ship_package(df.sparkSession)
+    work_root(df.sparkSession)
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _misra_gries(col, k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est_count"))
+    # At most k rows per task; saved once so the total and the filter share it.
+    merged = (summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est_count"))
+              .checkpoint(eager=True))
     total = merged.filter("is_total").agg(F.sum("est_count")).scalar()
     threshold = (min_support + support - error) / 2.0
     return (merged.filter(~F.col("is_total") & (F.col("est_count") >= F.lit(threshold) * total))
