@@ -5,8 +5,8 @@
   command) and appends them idempotently; the report sums the partial counts,
   so the result does not depend on where micro-batches happen to split.
 * ``command_running_totals`` - a checkpointed streaming aggregate in update
-  mode; every micro-batch appends the keys it changed, and the report keeps
-  the newest value per command.
+  mode; every micro-batch appends the counts it changed to the output, and
+  the report reads the totals from the aggregate's committed state.
 * ``copy_topic_once`` - the topic copied into a table with one row per
   message: de-duplicated in checkpointed state, written by the exactly-once
   file sink.
