@@ -90,6 +90,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_lookup": sentences.word_lookup,
     "streaming_word_count_running": sentences.streaming_word_count_running,
     "streaming_word_count_multilang": sentences.streaming_word_count_multilang,
+    "running_word_counts_backfill": sentences.running_word_counts_backfill,
     "word_counts_by_category": sentences.word_counts_by_category_query,
     "frequent_words_approx": sentences.frequent_words_approx,
     "replay_sentence_batches": sentences.replay_sentence_batches,

@@ -100,6 +100,36 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], last_id: int | Column,
     return numbered.select(new_id.alias(id_col), *df.columns)
 
 
+def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                         out: str = "n") -> DataFrame:
+    """Number rows 1, 2, ... within each group in ``order`` (a total order),
+    without gathering any group in one task.
+
+    Rows are range-partitioned on (group, order), so a group holding a third of
+    all rows spans many tasks.  Each task counts its rows per group; a running
+    sum over those per-(task, group) counts (at most one row per task for any
+    group) gives each task's starting number for the group.
+    """
+    keys = [*group, *order]
+    work_root(df.sparkSession)
+    sorted_rows = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                   .withColumn("__mid", F.monotonically_increasing_id())
+                   .withColumn("__part", F.shiftright(F.col("__mid"), 33))
+                   .checkpoint(eager=True))
+    per_task = sorted_rows.groupBy("__part", *group).agg(
+        F.min("__mid").alias("__first"), F.count("*").alias("__rows"))
+    earlier = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {g: f"__g{i}" for i, g in enumerate(group)}
+    offsets = per_task.select(
+        "__part", *[F.col(g).alias(r) for g, r in renamed.items()], "__first",
+        F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
+    cond = [sorted_rows["__part"] == offsets["__part"]] + [
+        sorted_rows[g].eqNullSafe(offsets[r]) for g, r in renamed.items()]
+    numbered = sorted_rows.join(offsets, cond)
+    value = (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("long")
+    return numbered.select(*[sorted_rows[c] for c in df.columns], value.alias(out))
+
+
 def read_last_id(spark: SparkSession, sequence_path: str, start: int) -> int:
     """The last issued id recorded at ``sequence_path``, or ``start`` if none is."""
     try:

@@ -106,3 +106,28 @@ def test_streams_resume_without_recounting(spark, odd, tmp_dir):
     assert_same_rows(st.read_count_state(spark, f"{tmp_dir}/ck-tot"), duck(st.WORD_TOTALS_SQL, odd))
     running = st.running_word_counts(spark, source, f"{tmp_dir}/run", f"{tmp_dir}/ck-run")
     assert_same_rows(running, duck(st.RUNNING_WHITESPACE_SQL, odd))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_running_counts_in_batch(spark, request, which):
+    tables = request.getfixturevalue(which)
+    messages = st._topic(tables).batch(spark).repartition(7)
+    assert_same_rows(st.running_counts_batch(messages), duck(st.RUNNING_WHITESPACE_SQL, tables))
+
+
+def test_numbering_splits_a_hot_group(spark):
+    from riverbend.operators.changes import number_within_groups
+    # one group holds most rows; small partitions force it across tasks
+    df = spark.range(0, 3000).selectExpr("CASE WHEN id % 10 < 8 THEN 'hot' ELSE CAST(id % 10 AS STRING) END AS g",
+                                         "id")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        rows = number_within_groups(df, ["g"], ["id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    by_group = {}
+    for r in sorted(rows, key=lambda r: r.id):
+        by_group.setdefault(r.g, []).append(r.n)
+    assert all(ns == list(range(1, len(ns) + 1)) for ns in by_group.values())
+    assert len(by_group["hot"]) == 2400
