@@ -85,3 +85,24 @@ def test_password_alias(spark, sf001, tmp_dir):
     with pytest.raises(MissingCredential):
         t.import_with_password_alias(spark, lambda pw: None, store, "missing", unique_name("x"), f"{tmp_dir}/x")
     assert not os.path.exists(f"{tmp_dir}/x")
+
+
+def test_spool_ingest_resumes_without_duplicates(spark, tmp_dir):
+    from riverbend.streaming.spool import spool_to_bucketed_orc
+    # made-up salary lines for this test
+    files = {f"s{i}.csv": [f"M,{20 + i},{1000 * i}.0,9{i:04d}", f" F,3{i},x,1", "m,,5,"] for i in range(5)}
+    spool = f"{tmp_dir}/spool"
+    os.makedirs(spool)
+    name = unique_name("spooled")
+    for f in ["s0.csv", "s1.csv", "s2.csv"]:
+        _write_lines(spool, f, files[f])
+    first = spool_to_bucketed_orc(spark, spool, name, f"{tmp_dir}/table", f"{tmp_dir}/ck").count()
+    assert first == 9
+    for f in ["s3.csv", "s4.csv"]:
+        _write_lines(spool, f, files[f])
+    table = spool_to_bucketed_orc(spark, spool, name, f"{tmp_dir}/table", f"{tmp_dir}/ck")
+    assert table.count() == 15
+    again = spool_to_bucketed_orc(spark, spool, name, f"{tmp_dir}/table", f"{tmp_dir}/ck")
+    assert again.count() == 15
+    genders = sorted({r.gender for r in again.collect()})
+    assert genders == [" ", "M", "m"]
