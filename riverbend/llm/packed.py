@@ -58,10 +58,10 @@ class Piece:
 
 
 def pieces(texts: pa.Array | pa.ChunkedArray, piece_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Cut a string column into pieces of about ``piece_bytes``; null reads as empty."""
+    """Cut a column of strings or bytes into pieces of about ``piece_bytes``; null reads as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     n = len(texts)
     if not n:
         return
