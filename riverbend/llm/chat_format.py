@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.llm.packed import id_and
 from riverbend.session import ship_package
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
@@ -192,9 +193,8 @@ def format_chats(records: DataFrame, id_col: str = "id", record_col: str = "reco
                     names=["id", "fingerprint", "layout", "formatted", "loss_spans"])
 
     rows = records.select(F.col(id_col).alias("id"), F.col(record_col).alias("record"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(run, f"id {id_type}, fingerprint string, layout string, formatted string, "
-                               "loss_spans array<struct<start: bigint, end: bigint>>")
+    out = rows.mapInArrow(run, id_and(rows.schema["id"], "fingerprint string, layout string, formatted string, "
+                                      "loss_spans array<struct<start: bigint, end: bigint>>"))
     return out.withColumnRenamed("id", id_col)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
-from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, pieces, words
+from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, id_and, pieces, words
 from riverbend.session import ship_package
 
 WINDOW_WORDS = 10
@@ -160,7 +160,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
                        F.array().cast(_FOUND).alias("spans"), F.array().cast("array<string>").alias("items"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, text string, n_words bigint, spans {_FOUND}, items array<string>"
+    schema = id_and(rows.schema["id"], f"text string, n_words bigint, spans {_FOUND}, items array<string>")
     blocks = item_blocks(items, item_id_col, item_text_col)
     for block in [next(blocks, [])]:
         rows = rows.mapInArrow(_finder(block, window), schema)
@@ -201,12 +201,13 @@ def remove_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     Every stretch as long as a window or a whole short item goes.  When more
     than ``max_coverage`` of a text's words are contaminated, the rest is of no
     use either and the text becomes null.  Other null texts stay null.
+    ``id_col`` can hold whole rows as structs.
     """
     found = find_contamination(docs, items, id_col, text_col, window=window, keep_text=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
+            texts: list[str | None] = []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 text, spans = text.as_py(), spans.as_py()
                 if text is not None and spans:
@@ -223,8 +224,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     coverage = hit / F.greatest("n_words", F.lit(1))
     kept = F.when(coverage <= max_coverage, F.col("text"))
     rows = found.select(F.col(id_col).alias("id"), kept.alias("text"), "spans", coverage.alias("coverage"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(cut, f"id {id_type}, text string, coverage double")
+    return (rows.mapInArrow(cut, id_and(rows.schema["id"], "text string, coverage double"))
             .withColumnRenamed("id", id_col).withColumnRenamed("text", text_col))
 
 

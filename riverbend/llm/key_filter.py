@@ -30,3 +30,16 @@ def maybe_in(df: DataFrame, key: Column, table: DataFrame, flag: str, bits: int
     joined = joined.join(table, F.shiftright(joined["__slot"], 6) == table["__word"], "left")
     hit = F.expr("coalesce(shiftright(__mask, cast(__slot % 64 as int)) & 1L, 0L) = 1L")
     return joined.withColumn(flag, hit).drop("__slot", "__word", "__mask")
+
+
+def drop_rows(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``df`` without the rows whose ``column`` is among ``keys`` (one column, any number of rows).
+
+    Only rows that may be among them take part in the join; the others, with
+    whatever long texts they hold, stay where they are.  Null matches nothing.
+    """
+    keys = keys.select(F.col(keys.columns[0]).alias("__gone")).filter("__gone is not null").checkpoint()
+    marked = maybe_in(df, F.xxhash64(column), key_filter(keys, F.xxhash64("__gone")), "__maybe")
+    checked = marked.filter("__maybe")
+    checked = checked.join(keys, checked[column] == keys["__gone"], "left_anti")
+    return marked.filter("not __maybe").unionByName(checked).drop("__maybe")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
-from riverbend.llm.packed import Piece, pieces
+from riverbend.llm.packed import Piece, id_and, pieces
 from riverbend.session import ship_package
 
 SAMPLE_TEXTS = 150
@@ -154,8 +154,7 @@ def identify_languages(docs: DataFrame, samples: list[tuple[str, str]], id_col:
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.col(text_col).rlike(r"\p{L}").alias("spelled"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(predict, f"id {id_type}, lang_pred string, score double, phrases double")
+    out = rows.mapInArrow(predict, id_and(rows.schema["id"], "lang_pred string, score double, phrases double"))
     return out.withColumnRenamed("id", id_col)
 
 

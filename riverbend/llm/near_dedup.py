@@ -25,10 +25,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from riverbend.llm.components import connected_components
 from riverbend.llm.key_filter import key_filter, maybe_in
-from riverbend.llm.packed import MIX_A, NOT_BLANK, mix, pieces, shingle_hashes, words
+from riverbend.llm.packed import MIX_A, NOT_BLANK, id_and, mix, pieces, shingle_hashes, words
 from riverbend.session import ship_package, work_root
 
 
@@ -102,9 +103,8 @@ def signatures(docs: DataFrame, how: NearDuplicates) -> DataFrame:
                      pa.array(keys, pa.list_(pa.int64())), pa.array(packed, pa.list_(pa.int64()))],
                     names=["id", "size", "whole", "keys", "packed"])
 
-    id_type = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text").mapInArrow(
-        run, f"id {id_type}, size bigint, whole binary, keys array<bigint>, packed array<bigint>")
+        run, id_and(docs.schema["id"], "size bigint, whole binary, keys array<bigint>, packed array<bigint>"))
 
 
 def estimated_similarity(a: Column, b: Column, how: NearDuplicates) -> Column:
@@ -131,8 +131,7 @@ def _shingles(docs: DataFrame, how: NearDuplicates) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["id", "shingles"])
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(run, f"id {id_type}, shingles array<bigint>")
+    return docs.select("id", "text").mapInArrow(run, id_and(docs.schema["id"], "shingles array<bigint>"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, how: NearDuplicates) -> DataFrame:
@@ -159,10 +158,10 @@ def compare_blocks(members: DataFrame, how: NearDuplicates) -> DataFrame:
     one group of bounded size.  Of all links in a group only a spanning forest
     is returned, never all pairs.
     """
-    id_type = members.schema["id"].dataType.simpleString()
     blocks = F.ceil(F.col("n") / how.block).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    ends = StructType([StructField(name, members.schema["id"].dataType) for name in "ab"])
     dealt = dealt.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
                          "id", "component", "shingles")
 
@@ -208,7 +207,7 @@ def compare_blocks(members: DataFrame, how: NearDuplicates) -> DataFrame:
         if links:
             yield pa.RecordBatch.from_pandas(pd.DataFrame(links, columns=["a", "b"]), preserve_index=False)
 
-    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, f"a {id_type}, b {id_type}")
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, ends)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import StructField, StructType
 
 PIECE_BYTES = 2 << 20
 MIX_A = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +80,11 @@ def pieces(texts: pa.Array | pa.ChunkedArray, piece_bytes: int = PIECE_BYTES) ->
         first = last
 
 
+def id_and(field: StructField, columns: str) -> StructType:
+    """The schema of a task's output: the ids it was given and further ``columns``."""
+    return StructType([field, *StructType.fromDDL(columns)])
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (in place)."""
     h ^= h >> np.uint64(32)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.labelled import labelled_sample
-from riverbend.llm.packed import NOT_BLANK, Piece, pieces, words
+from riverbend.llm.packed import NOT_BLANK, Piece, id_and, pieces, words
 from riverbend.session import ship_package
 
 SAMPLE_TEXTS = 1600
@@ -203,8 +203,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
                      pa.array(predicted.astype(np.int32))], names=["id", "score", "predicted"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(score, f"id {id_type}, score double, predicted int")
+    out = rows.mapInArrow(score, id_and(rows.schema["id"], "score double, predicted int"))
     return out.withColumnRenamed("id", id_col)
 
 
