@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbend.llm.packed import id_and
+from riverbend.llm.packed import id_and, slices
 from riverbend.session import ship_package
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
@@ -182,15 +182,12 @@ def format_chats(records: DataFrame, id_col: str = "id", record_col: str = "reco
         return mark, name, formatted, [{"start": a, "end": b} for a, b in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                rows = [one(text.as_py()) for text in part.column(1)]
-                marks, names, texts, spans = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(marks, pa.string()), pa.array(names, pa.string()),
-                     pa.array(texts, pa.string()), pa.array(spans, _SPANS)],
-                    names=["id", "fingerprint", "layout", "formatted", "loss_spans"])
+        for batch in slices(batches, 256):
+            marks, names, texts, spans = zip(*[one(text.as_py()) for text in batch.column(1)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(marks, pa.string()), pa.array(names, pa.string()),
+                 pa.array(texts, pa.string()), pa.array(spans, _SPANS)],
+                names=["id", "fingerprint", "layout", "formatted", "loss_spans"])
 
     rows = records.select(F.col(id_col).alias("id"), F.col(record_col).alias("record"))
     out = rows.mapInArrow(run, id_and(rows.schema["id"], "fingerprint string, layout string, formatted string, "
@@ -218,7 +215,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     their SHA-256, and the length of the training string.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 text = text.as_py() or ""

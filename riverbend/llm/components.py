@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbend.session import work_root
+from riverbend.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     many rounds as the logarithm of the longest path.  A node's neighbours are
     never gathered, only their minimum, so a node may have any number of them.
     """
-    work_root(links.sparkSession)
     a, b = (F.col(name) for name in links.columns)
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
-    edges = edges.filter("node != component").distinct().checkpoint()
+    edges = stored(edges.filter("node != component").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
@@ -31,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = edges.groupBy(F.col("node").alias("centre")).agg(F.min("component").alias("least"))
         smaller = edges.join(smallest, F.col("node") == F.col("centre")).select(
             F.explode(F.array("node", "component")).alias("node"), F.col("least").alias("component"))
-        edges = smaller.filter("node != component").distinct().checkpoint()
+        edges = stored(smaller.filter("node != component").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(20,0)"))).first()
         if now == before:
             return edges

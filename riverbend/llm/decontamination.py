@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
-from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, id_and, pieces, words
+from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, id_and, pieces, slices, words
 from riverbend.session import ship_package
 
 WINDOW_WORDS = 10
@@ -173,7 +173,7 @@ def _finder(block: list[tuple[str, str]], window: int):
     """The step that adds what one block of items finds to what earlier ones found."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ItemMatcher(block, window)
-        for batch in batches:
+        for batch in slices(batches):
             for piece in pieces(batch.column(1)):
                 part = batch.slice(piece.first, piece.n)
                 found = words(piece, LETTER_OR_DIGIT)
@@ -206,7 +206,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     found = find_contamination(docs, items, id_col, text_col, window=window, keep_text=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts: list[str | None] = []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 text, spans = text.as_py(), spans.as_py()

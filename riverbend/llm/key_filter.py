@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.llm.stored import stored
+
 FILTER_BITS = 24
 
 
@@ -38,7 +40,7 @@ def drop_rows(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     Only rows that may be among them take part in the join; the others, with
     whatever long texts they hold, stay where they are.  Null matches nothing.
     """
-    keys = keys.select(F.col(keys.columns[0]).alias("__gone")).filter("__gone is not null").checkpoint()
+    keys = stored(keys.select(F.col(keys.columns[0]).alias("__gone")).filter("__gone is not null"))
     marked = maybe_in(df, F.xxhash64(column), key_filter(keys, F.xxhash64("__gone")), "__maybe")
     checked = marked.filter("__maybe")
     checked = checked.join(keys, checked[column] == keys["__gone"], "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
-from riverbend.llm.packed import Piece, id_and, pieces
+from riverbend.llm.packed import Piece, id_and, pieces, slices
 from riverbend.session import ship_package
 
 SAMPLE_TEXTS = 150
@@ -132,7 +132,7 @@ def identify_languages(docs: DataFrame, samples: list[tuple[str, str]], id_col:
     names = np.array([name for name, _ in samples] + [UNKNOWN], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, texts, spelled = batch.column(0), batch.column(1), batch.column(2)
             has_letter = spelled.fill_null(False).to_numpy(zero_copy_only=False)
             for piece, symbols, bounds in letters_only(texts):

@@ -29,8 +29,9 @@ from pyspark.sql.types import StructField, StructType
 
 from riverbend.llm.components import connected_components
 from riverbend.llm.key_filter import key_filter, maybe_in
-from riverbend.llm.packed import MIX_A, NOT_BLANK, id_and, mix, pieces, shingle_hashes, words
-from riverbend.session import ship_package, work_root
+from riverbend.llm.packed import MIX_A, NOT_BLANK, id_and, mix, pieces, shingle_hashes, slices, words
+from riverbend.llm.stored import stored
+from riverbend.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def signatures(docs: DataFrame, how: NearDuplicates) -> DataFrame:
     factors = np.random.default_rng(7).integers(1 << 62, size=n_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, wholes, keys, packed = [], [], [], []
             for shingles in shingle_sets(batch.column(1), how.shingle_words):
                 least = minima(shingles, factors)
@@ -126,7 +127,7 @@ def estimated_similarity(a: Column, b: Column, how: NearDuplicates) -> Column:
 def _shingles(docs: DataFrame, how: NearDuplicates) -> DataFrame:
     """The full shingle set of each document: ``id``, ``shingles``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), how.shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["id", "shingles"])
@@ -222,25 +223,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     ship_package(spark)
-    work_root(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = rows.filter(F.col("id").isNotNull())
-    prints = signatures(named, how).checkpoint()
+    prints = stored(signatures(named, how))
 
     nodes = (prints.filter("size > 0").groupBy("whole")
              .agg(F.min("id").alias("id"), F.min_by(F.struct("keys", "packed"), "id").alias("first"))
              .select("whole", "id", "first.*"))
     buckets = nodes.select("id", F.explode("keys").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    members = buckets.join(shared, "bucket").checkpoint()
+    members = stored(buckets.join(shared, "bucket"))
 
     packed_a = nodes.select(F.col("id").alias("a"), F.col("packed").alias("packed_a"))
     packed_b = nodes.select(F.col("id").alias("b"), F.col("packed").alias("packed_b"))
     pairs = members.filter("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     likely = estimated_similarity(F.col("packed_a"), F.col("packed_b"), how) >= how.percent / 100 - how.margin
-    pairs = pairs.join(packed_b, "b").join(packed_a, "a").filter(likely).select("a", "b").checkpoint()
+    pairs = stored(pairs.join(packed_b, "b").join(packed_a, "a").filter(likely).select("a", "b"))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    links = confirmed(pairs, _chosen(named, involved), how).checkpoint()
+    links = stored(confirmed(pairs, _chosen(named, involved), how))
     components = connected_components(links)
 
     labelled = (members.filter("n > 2").join(components, F.col("id") == F.col("node"), "left")
@@ -250,7 +250,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .agg(F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("same"),
                          (F.min("component") != F.max("component")).alias("apart"))
                     .filter("apart").groupBy("n", "same").agg(F.min("bucket").alias("bucket")))
-    left = labelled.join(open_buckets.select("bucket"), "bucket").checkpoint()
+    left = stored(labelled.join(open_buckets.select("bucket"), "bucket"))
     if not left.isEmpty():
         sets = _shingles(_chosen(named, left.select("id")), how)
         more = compare_blocks(left.join(sets, "id"), how)

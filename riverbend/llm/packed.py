@@ -3,8 +3,8 @@
 Arrow hands a Python task its strings as one byte buffer plus offsets.  The
 functions here find and hash the words of thousands of texts with a few array
 operations on that buffer instead of a Python loop over words.  Batches are cut
-into pieces of a few megabytes, so a task's memory follows its longest single
-text and not the batch.
+into small pieces that fit a processor's cache, so a task's memory follows its
+longest single text and not the batch.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import StructField, StructType
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
 MIX_A = np.uint64(0x9E3779B97F4A7C15)
 MIX_B = np.uint64(0xD6E8FEB86659FD93)
 _TAIL_MASKS = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
@@ -37,6 +37,13 @@ NOT_BLANK = byte_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
 LETTER_OR_DIGIT = byte_class(lambda b: 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, so that what is made of one stays small."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 @dataclass
 class Piece:
     """Consecutive texts of a batch: rows ``first`` .. ``first + n - 1``.

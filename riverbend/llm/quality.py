@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.labelled import labelled_sample
-from riverbend.llm.packed import NOT_BLANK, Piece, id_and, pieces, words
+from riverbend.llm.packed import NOT_BLANK, Piece, id_and, pieces, slices, words
 from riverbend.session import ship_package
 
 SAMPLE_TEXTS = 1600
@@ -191,7 +191,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for piece in pieces(batch.column(1)):
                 lines = line_features(piece)
                 mean = mean_probability(lines, marginals(lines, model.weights, model.pairs)[0])

@@ -33,12 +33,15 @@ from pyspark.sql import functions as F
 
 from riverbend.llm.key_filter import key_filter, maybe_in
 from riverbend.llm.packed import MIX_A, MIX_B, Piece, eights, mix, pieces, span_hashes
-from riverbend.session import ship_package, work_root
+from riverbend.llm.stored import stored
+from riverbend.session import ship_package
 
 _SPAN_LIST = "array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _ASKED = "array<struct<start: int, end: int, head: bigint, members: bigint>>"
 
+_BYTE_RANKS = np.random.default_rng(11).integers(1 << 32, size=256, dtype=np.uint32)
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -60,7 +63,7 @@ def string_hashes(data: np.ndarray, n: int, length: int) -> np.ndarray:
 
     ``data`` must reach ``length`` bytes beyond them.
     """
-    view = eights(data)
+    view = eights(data).copy()
     h = np.full(n, MIX_A)
     for k in [*range(0, length - 8, 8), length - 8]:
         h ^= view[k:k + n]
@@ -69,6 +72,29 @@ def string_hashes(data: np.ndarray, n: int, length: int) -> np.ndarray:
     return mix(h)
 
 
+def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """A random order of strings: a 32-bit value for the ``length`` bytes from each position.
+
+    Values of strings of 1, 2, 4, ... bytes are put together to the length
+    wanted.  Those that reach beyond the end of ``data`` have no meaning.
+    """
+    def join(first: np.ndarray, second: np.ndarray, after: int) -> np.ndarray:
+        out = first * np.uint32(0x9E3779B1 + 2 * after)
+        out[:len(out) - after] += second[after:]
+        return out
+
+    part, size = _BYTE_RANKS[data], 1
+    whole, done = (part, 1) if length & 1 else (None, 0)
+    while 2 * size <= length:
+        part, size = join(part, part, size), 2 * size
+        if length & size:
+            whole, done = (part, size) if whole is None else (join(whole, part, done), done + size)
+    out = whole ^ (whole >> np.uint32(15))
+    out *= np.uint32(0x85EBCA6B)
+    out ^= out >> np.uint32(13)
+    return out
+
+
 def _reduce_ahead(values: np.ndarray, width: int, reduce: Callable) -> np.ndarray:
     """``reduce`` over each value and the ``width - 1`` after it, as far as there are."""
     out, done = values.copy(), 1
@@ -84,20 +110,21 @@ def anchors(piece: Piece, how: Repeats) -> tuple[np.ndarray, ...]:
     start and end of the surroundings within the text."""
     n, reach = piece.size, how.length - how.head
     if not n:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    data = np.concatenate([piece.data, np.zeros(how.length, np.uint8)])
-    text_end = np.repeat(piece.bounds[1:], np.diff(piece.bounds))
-    left = text_end - np.arange(n)
-    heads = string_hashes(data, n, how.head)
-    heads[left < how.head] = np.iinfo(np.uint64).max
-    least = np.where(left >= how.length, _reduce_ahead(heads, reach + 1, np.minimum), np.uint64(0))
+        return tuple(np.zeros(0, np.uint64) for _ in range(5))
+    text_end = np.repeat(piece.bounds[1:].astype(np.int32), np.diff(piece.bounds))
+    left = text_end - np.arange(n, dtype=np.int32)
+    rank = string_ranks(piece.data[:n], how.head)
+    rank[left < how.head] = np.iinfo(np.uint32).max
+    least = _reduce_ahead(rank, reach + 1, np.minimum)
+    least[left < how.length] = 0
     largest = _reduce_ahead(least[::-1], reach + 1, np.maximum)[::-1]
-    at = np.flatnonzero((largest == heads) & (heads != 0))
+    at = np.flatnonzero((largest == rank) & (rank != 0))
     text = np.searchsorted(piece.bounds, at, side="right") - 1
     start = np.maximum(at - reach, piece.bounds[text])
     end = np.minimum(at + how.length, text_end[at])
-    around = span_hashes(data, start, end - start) ^ mix((at - start).astype(np.uint64))
-    return heads[at], around, text, start - piece.bounds[text], end - piece.bounds[text]
+    head = span_hashes(piece.data, at, np.full(len(at), how.head))
+    around = span_hashes(piece.data, start, end - start) ^ mix((at - start).astype(np.uint64))
+    return head, around, text, start - piece.bounds[text], end - piece.bounds[text]
 
 
 def _firsts(*columns: np.ndarray) -> np.ndarray:
@@ -253,14 +280,13 @@ def repeated_spans(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     Documents with nothing to remove are left out.
     """
     ship_package(docs.sparkSession)
-    work_root(docs.sparkSession)
     found = None
     for turn in range(how.passes):
         rows = docs.mapInArrow(_find_anchors(how, turn), "head bigint, around bigint, id bigint, start int, end int")
         settled = (rows.repartition("head").sortWithinPartitions("head", "around", "id")
                    .mapInArrow(_settle, "id bigint, start int, end int, head bigint, members bigint"))
         per_doc = settled.groupBy("id").agg(F.collect_list(F.struct("start", "end", "head", "members")).alias("found"))
-        per_doc = per_doc.mapInArrow(_gather, f"id bigint, spans {_SPAN_LIST}, asked {_ASKED}").checkpoint()
+        per_doc = stored(per_doc.mapInArrow(_gather, f"id bigint, spans {_SPAN_LIST}, asked {_ASKED}"))
         found = per_doc if found is None else found.unionByName(per_doc)
 
     asked = found.filter(F.size("asked") > 0).select("id", "asked")
@@ -292,7 +318,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same cuts, which only makes sense if their texts are equal too.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = repeated_spans(rows.filter(F.col("id").isNotNull()), how).checkpoint()
+    spans = stored(repeated_spans(rows.filter(F.col("id").isNotNull()), how))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

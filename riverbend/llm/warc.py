@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.llm.packed import slices
 from riverbend.session import ship_package
 
-RESPONSE_SCHEMA = "headers map<string, string>, block binary"
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)",
                      re.DOTALL | re.IGNORECASE)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|"
@@ -115,19 +115,17 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     ship_package(records.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 128):
-                part = batch.slice(first, 128)
-                built = [record for headers, block in zip(part.column(0), part.column(1))
-                         for record in derivatives(dict(headers.as_py()), block.as_py() or b"")]
-                headers = [own for _, own, _ in built]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([kind for kind, _, _ in built], pa.string()),
-                    *[pa.array([own.get(name) for own in headers], pa.string())
-                      for name in ("WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI")],
-                    pa.array([list(own.items()) for own in headers], pa.map_(pa.string(), pa.string())),
-                    pa.array([content for _, _, content in built], pa.binary()),
-                ], names=["record_type", "record_id", "refers_to", "target_uri", "headers", "block"])
+        for batch in slices(batches, 128):
+            built = [record for headers, block in zip(batch.column(0), batch.column(1))
+                     for record in derivatives(dict(headers.as_py()), block.as_py() or b"")]
+            headers = [own for _, own, _ in built]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([kind for kind, _, _ in built], pa.string()),
+                *[pa.array([own.get(name) for own in headers], pa.string())
+                  for name in ("WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI")],
+                pa.array([list(own.items()) for own in headers], pa.map_(pa.string(), pa.string())),
+                pa.array([content for _, _, content in built], pa.binary()),
+            ], names=["record_type", "record_id", "refers_to", "target_uri", "headers", "block"])
 
     responses = records.filter(F.col("headers")["WARC-Type"] == "response").select("headers", "block")
     return responses.mapInArrow(run, "record_type string, record_id string, refers_to string, target_uri string, "
