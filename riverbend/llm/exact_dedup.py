@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.key_filter import key_filter, maybe_in
+from riverbend.llm.spread_join import spread_lookup
 
 PREFIX_CHARS = 128
 
@@ -54,7 +55,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .agg(F.max("__id").alias("__keep"), F.count("*").alias("__n")).filter("__n > 1")
               .withColumnRenamed("__full", "__group"))
     key = F.coalesce(F.col("__full"), F.unhex(F.hex(F.xxhash64("__id", F.lit("alone")))))
-    joined = hashed.withColumn("__key", key).join(groups, F.col("__key") == F.col("__group"), "left")
+    joined = spread_lookup(hashed.withColumn("__key", key), "__key", groups, "__group", spread_by="__id")
     return joined.select(
         F.col("__id").alias(id_col), F.coalesce("__keep", "__id").alias("keep_id"),
         F.coalesce("__n", F.lit(1)).cast("long").alias("group_size"),

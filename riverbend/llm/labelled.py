@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,10 +16,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     marks = marks.filter(F.col("id").isNotNull() & F.col("label").isin(0, 1))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    picked = marks.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_class)
+    marks = marks.withColumn("place", F.xxhash64("id"))
+    first, second = (marks.filter(F.col("label") == label).orderBy("place", "id").limit(per_class)
+                     for label in (0, 1))
+    picked = first.unionByName(second)
     texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"))
     rows = (texts.filter(F.col("text").isNotNull()).join(F.broadcast(picked), "id")
-            .select("label", "rank", "text").collect())
-    rows.sort(key=lambda row: (row["rank"], row["text"]))
+            .select("label", "place", "text").collect())
+    rows.sort(key=lambda row: (row["place"], row["text"]))
     return [r["text"] for r in rows if r["label"] == 0], [r["text"] for r in rows if r["label"] == 1]

@@ -30,6 +30,7 @@ from pyspark.sql.types import StructField, StructType
 from riverbend.llm.components import connected_components
 from riverbend.llm.key_filter import key_filter, maybe_in
 from riverbend.llm.packed import MIX_A, NOT_BLANK, id_and, mix, pieces, shingle_hashes, slices, words
+from riverbend.llm.spread_join import spread_lookup
 from riverbend.llm.stored import stored
 from riverbend.session import ship_package
 
@@ -228,8 +229,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stored(signatures(named, how))
 
     nodes = (prints.filter("size > 0").groupBy("whole")
-             .agg(F.min("id").alias("id"), F.min_by(F.struct("keys", "packed"), "id").alias("first"))
-             .select("whole", "id", "first.*"))
+             .agg(F.min("id").alias("id"), F.count("*").alias("copies"),
+                  F.min_by(F.struct("keys", "packed"), "id").alias("first"))
+             .select("whole", "id", "copies", "first.*"))
     buckets = nodes.select("id", F.explode("keys").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(buckets.join(shared, "bucket"))
@@ -256,11 +258,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         more = compare_blocks(left.join(sets, "id"), how)
         components = connected_components(links.unionByName(more))
 
-    classes = nodes.select(F.col("whole"), F.col("id").alias("same_set"))
-    grouped = (prints.select("id", "size", "whole").join(classes, "whole", "left")
-               .join(components, F.when(F.col("size") > 0, F.col("same_set")) == F.col("node"), "left"))
-    component = F.when(F.col("size") > 0, F.coalesce("component", "same_set")).otherwise(F.col("id"))
-    result = grouped.select("id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    # Sets with a single document and no links need no lookup: they are their own component.
+    classes = (nodes.join(components, F.col("id") == F.col("node"), "left")
+               .filter("copies > 1 or component is not null")
+               .select(F.col("whole").alias("set"), F.coalesce("component", "id").alias("component")))
+    grouped = spread_lookup(prints.select("id", "size", "whole"), "whole", classes, "set", spread_by="id")
+    result = grouped.select("id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     nameless = _shingles(rows.filter(F.col("id").isNull()), how).select(
         "id", F.size("shingles").cast("long").alias("n_shingles"), F.col("id").alias("component_id"))
     return result.unionByName(nameless).withColumn(
