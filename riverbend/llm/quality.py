@@ -139,20 +139,17 @@ def mean_probability(lines: Lines, good: np.ndarray) -> np.ndarray:
     return np.add.reduceat(weight * good, lines.bounds[:-1]) / np.add.reduceat(weight, lines.bounds[:-1])
 
 
-def fit_quality(bad: Sequence[str], good: Sequence[str], rounds: int = 300, decay: float = 3e-4,
-                pair_decay: float = 0.02) -> QualityModel:
-    """Fit the field on one half of the texts and set the threshold on the other.
+def fit_field(bad: Sequence[str], good: Sequence[str], rounds: int = 300, decay: float = 3e-4,
+              pair_decay: float = 0.02) -> tuple[np.ndarray, np.ndarray]:
+    """Line and pair weights that make the texts' labels most likely.
 
     Both labels weigh the same however many texts have them.  The scores of
     label pairs are held back more strongly than the line weights: as all lines
     of a learned text share its label, they would otherwise drown what the
-    lines themselves show.  With no examples of a label every text gets the
-    other one.
+    lines themselves show.
     """
-    if not bad or not good:
-        return QualityModel(np.zeros(39), np.zeros((2, 2)), 0.0 if good or not bad else 1.0)
-    texts, labels = [*bad[::2], *good[::2]], np.repeat([0, 1], [len(bad[::2]), len(good[::2])])
-    (lines,) = map(line_features, pieces(pa.array(texts), piece_bytes=1 << 40))
+    labels = np.repeat([0, 1], [len(bad), len(good)])
+    (lines,) = map(line_features, pieces(pa.array([*bad, *good]), piece_bytes=1 << 40))
     n_lines = np.diff(lines.bounds)
     label = np.repeat(labels, n_lines)
     weights, pairs = np.zeros(lines.features.shape[1]), np.zeros((2, 2))
@@ -168,15 +165,28 @@ def fit_quality(bad: Sequence[str], good: Sequence[str], rounds: int = 300, deca
             speed[k] = 0.9 * speed[k] + 0.1 * slopes[k]
             scale[k] = 0.99 * scale[k] + 0.01 * slopes[k] ** 2
             value += 0.1 * (speed[k] / (1 - 0.9 ** step)) / (np.sqrt(scale[k] / (1 - 0.99 ** step)) + 1e-8)
-    means = []
-    for part in (bad[1::2] or bad, good[1::2] or good):
-        (lines,) = map(line_features, pieces(pa.array(part), piece_bytes=1 << 40))
-        means.append(mean_probability(lines, marginals(lines, weights, pairs)[0]))
-    cuts = np.unique(np.concatenate(means))
-    cuts = np.concatenate([(cuts[1:] + cuts[:-1]) / 2, cuts[:1]])
-    right = np.searchsorted(np.sort(means[0]), cuts) / len(means[0]) \
-        - np.searchsorted(np.sort(means[1]), cuts) / len(means[1])
-    return QualityModel(weights, pairs, float(cuts[right.argmax()]))
+    return weights, pairs
+
+
+def fit_quality(bad: Sequence[str], good: Sequence[str]) -> QualityModel:
+    """Fit the field on all texts; the threshold comes from texts it hasn't seen.
+
+    For the threshold, each half of the texts is scored by a field fitted on
+    the other half.  With no examples of a label every text gets the other one.
+    """
+    if min(len(bad), len(good)) < 2:
+        return QualityModel(np.zeros(39), np.zeros((2, 2)), 0.0 if len(good) >= len(bad) else 1.0)
+    means: list[list[np.ndarray]] = [[], []]
+    for half in (0, 1):
+        field = fit_field(bad[half::2], good[half::2])
+        for label, part in enumerate((bad[1 - half::2], good[1 - half::2])):
+            (lines,) = map(line_features, pieces(pa.array(part), piece_bytes=1 << 40))
+            means[label].append(mean_probability(lines, marginals(lines, *field)[0]))
+    low, high = (np.sort(np.concatenate(m)) for m in means)
+    cuts = np.unique(np.concatenate([low, high]))
+    cuts = np.append((cuts[1:] + cuts[:-1]) / 2, cuts[:1])
+    right = np.searchsorted(low, cuts) / len(low) - np.searchsorted(high, cuts) / len(high)
+    return QualityModel(*fit_field(bad, good), float(cuts[right.argmax()]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",

@@ -109,7 +109,7 @@ def anchors(piece: Piece, how: Repeats) -> tuple[np.ndarray, ...]:
     """The anchors of a piece: head hash, hash of the surroundings, text, and
     start and end of the surroundings within the text."""
     n, reach = piece.size, how.length - how.head
-    if not n:
+    if n < how.length:
         return tuple(np.zeros(0, np.uint64) for _ in range(5))
     text_end = np.repeat(piece.bounds[1:].astype(np.int32), np.diff(piece.bounds))
     left = text_end - np.arange(n, dtype=np.int32)
