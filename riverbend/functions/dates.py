@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 INVALID_DATE = "Invalid Date"
 SHIFT_DEFAULT = "2014-01-01 00:00:00"
 
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_MDY_HMS = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_MDY_HMS = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:

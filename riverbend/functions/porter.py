@@ -1,199 +1,90 @@
-"""Porter's 1980 suffix-stripping stemmer for lower-case English words.
+"""Porter's suffix-stripping stemmer for lower-case English words.
 
-Follows the published algorithm with its two well-known later revisions:
-step 2 maps ``bli`` to ``ble`` (instead of ``abli`` to ``able``) and adds
-``logi`` to ``log``.  Words of one or two characters are returned unchanged.
-Any character other than a, e, i, o, u (and y after a vowel) counts as a
-consonant, so digits and apostrophes pass through untouched.
+Written from the rules of the 1980 paper ("An algorithm for suffix stripping"),
+with the author's two later revisions: ``bli`` becomes ``ble`` (not only
+``abli``), and ``logi`` becomes ``log``.  Every step is a table of suffixes; the
+longest suffix that a word ends with is the only one considered, and it is
+replaced if what stands before it meets the step's condition.
 
-This is the per-word helper behind ``english.stem_words``; jobs call it once
-per distinct word, never once per occurrence.
+Words of one or two characters stay as they are.  Every character but a, e, i,
+o, u, and y after a consonant, counts as a consonant, digits included.
+
+Jobs call this once per distinct word, never once per occurrence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import lru_cache
 
-_VOWELS = frozenset("aeiou")
-
-
-class _Word:
-    __slots__ = ("b", "k", "j")
-
-    def __init__(self, word: str) -> None:
-        self.b = list(word)
-        self.k = len(word) - 1
-        self.j = 0
-
-    def cons(self, i: int) -> bool:
-        ch = self.b[i]
-        if ch in _VOWELS:
-            return False
-        if ch == "y":
-            return True if i == 0 else not self.cons(i - 1)
-        return True
-
-    def m(self) -> int:
-        """Number of vowel-consonant sequences in b[0..j]."""
-        n, i, j = 0, 0, self.j
-        while True:
-            if i > j:
-                return n
-            if not self.cons(i):
-                break
-            i += 1
-        i += 1
-        while True:
-            while True:
-                if i > j:
-                    return n
-                if self.cons(i):
-                    break
-                i += 1
-            i += 1
-            n += 1
-            while True:
-                if i > j:
-                    return n
-                if not self.cons(i):
-                    break
-                i += 1
-            i += 1
-
-    def vowel_in_stem(self) -> bool:
-        return any(not self.cons(i) for i in range(self.j + 1))
-
-    def double_c(self, j: int) -> bool:
-        return j >= 1 and self.b[j] == self.b[j - 1] and self.cons(j)
-
-    def cvc(self, i: int) -> bool:
-        if i < 2 or not self.cons(i) or self.cons(i - 1) or not self.cons(i - 2):
-            return False
-        return self.b[i] not in "wxy"
-
-    def ends(self, s: str) -> bool:
-        n = len(s)
-        if n > self.k + 1:
-            return False
-        if "".join(self.b[self.k - n + 1:self.k + 1]) != s:
-            return False
-        self.j = self.k - n
-        return True
-
-    def set_to(self, s: str) -> None:
-        j = self.j
-        self.b[j + 1:] = list(s)
-        self.k = j + len(s)
-
-    def r(self, s: str) -> None:
-        if self.m() > 0:
-            self.set_to(s)
-
-    def trim(self) -> None:
-        del self.b[self.k + 1:]
-
-    # step 1a and 1b: plurals and -ed or -ing
-    def step1ab(self) -> None:
-        if self.b[self.k] == "s":
-            if self.ends("sses"):
-                self.k -= 2
-            elif self.ends("ies"):
-                self.set_to("i")
-            elif self.b[self.k - 1] != "s":
-                self.k -= 1
-            self.trim()
-        if self.ends("eed"):
-            if self.m() > 0:
-                self.k -= 1
-                self.trim()
-        elif (self.ends("ed") or self.ends("ing")) and self.vowel_in_stem():
-            self.k = self.j
-            self.trim()
-            if self.ends("at"):
-                self.set_to("ate")
-            elif self.ends("bl"):
-                self.set_to("ble")
-            elif self.ends("iz"):
-                self.set_to("ize")
-            elif self.double_c(self.k):
-                self.k -= 1
-                if self.b[self.k] in "lsz":
-                    self.k += 1
-                self.trim()
-            else:
-                self.j = self.k
-                if self.m() == 1 and self.cvc(self.k):
-                    self.set_to("e")
-
-    # step 1c: terminal y to i when the stem has a vowel
-    def step1c(self) -> None:
-        if self.ends("y") and self.vowel_in_stem():
-            self.b[self.k] = "i"
-
-    _STEP2 = {
-        "a": (("ational", "ate"), ("tional", "tion")),
-        "c": (("enci", "ence"), ("anci", "ance")),
-        "e": (("izer", "ize"),),
-        "l": (("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous")),
-        "o": (("ization", "ize"), ("ation", "ate"), ("ator", "ate")),
-        "s": (("alism", "al"), ("iveness", "ive"), ("fulness", "ful"), ("ousness", "ous")),
-        "t": (("aliti", "al"), ("iviti", "ive"), ("biliti", "ble")),
-        "g": (("logi", "log"),),
-    }
-
-    _STEP3 = {
-        "e": (("icate", "ic"), ("ative", ""), ("alize", "al")),
-        "i": (("iciti", "ic"),),
-        "l": (("ical", "ic"), ("ful", "")),
-        "s": (("ness", ""),),
-    }
-
-    _STEP4 = {
-        "a": ("al",), "c": ("ance", "ence"), "e": ("er",), "i": ("ic",),
-        "l": ("able", "ible"), "n": ("ant", "ement", "ment", "ent"),
-        "o": ("ion", "ou"), "s": ("ism",), "t": ("ate", "iti"), "u": ("ous",),
-        "v": ("ive",), "z": ("ize",),
-    }
-
-    def step2(self) -> None:
-        if self.k < 1:
-            return
-        for suffix, repl in self._STEP2.get(self.b[self.k - 1], ()):
-            if self.ends(suffix):
-                self.r(repl)
-                self.trim()
-                return
-
-    def step3(self) -> None:
-        for suffix, repl in self._STEP3.get(self.b[self.k], ()):
-            if self.ends(suffix):
-                self.r(repl)
-                self.trim()
-                return
-
-    def step4(self) -> None:
-        if self.k < 1:
-            return
-        matched = False
-        for suffix in self._STEP4.get(self.b[self.k - 1], ()):
-            if self.ends(suffix):
-                if suffix == "ion" and not (self.j >= 0 and self.b[self.j] in "st"):
-                    continue
-                matched = True
-                break
-        if matched and self.m() > 1:
-            self.k = self.j
-            self.trim()
-
-    def step5(self) -> None:
-        self.j = self.k
-        if self.b[self.k] == "e":
-            a = self.m()
-            if a > 1 or (a == 1 and not self.cvc(self.k - 1)):
-                self.k -= 1
-        if self.b[self.k] == "l" and self.double_c(self.k) and self.m() > 1:
-            self.k -= 1
-        self.trim()
+PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
+DOUBLE_SUFFIXES = {
+    "ational": "ate", "tional": "tion", "enci": "ence", "anci": "ance", "izer": "ize", "bli": "ble", "alli": "al",
+    "entli": "ent", "eli": "e", "ousli": "ous", "ization": "ize", "ation": "ate", "ator": "ate", "alism": "al",
+    "iveness": "ive", "fulness": "ful", "ousness": "ous", "aliti": "al", "iviti": "ive", "biliti": "ble",
+    "logi": "log",
+}
+ENDINGS = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
+REMOVED = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
+
+
+def shape(word: str) -> str:
+    """The word as a string of ``c`` for consonants and ``v`` for vowels."""
+    kinds = ""
+    for letter in word:
+        vowel = letter in "aeiou" or letter == "y" and kinds.endswith("c")
+        kinds += "v" if vowel else "c"
+    return kinds
+
+
+def measure(stem: str) -> int:
+    """How often a run of vowels is followed by a run of consonants."""
+    return shape(stem).count("vc")
+
+
+def ends_short(stem: str) -> bool:
+    """Consonant, vowel, consonant at the end, the last one not w, x or y."""
+    return shape(stem).endswith("cvc") and stem[-1] not in "wxy"
+
+
+def ends_double(stem: str) -> bool:
+    return stem[-2:-1] == stem[-1:] and shape(stem).endswith("c")
+
+
+def replace_suffix(word: str, rules: Mapping[str, str], long_enough: int = 0) -> str:
+    """Apply the rule of the longest suffix of ``word`` in ``rules``, if any and if
+    the stem before it measures at least ``long_enough``; -ion also needs an s or t."""
+    for size in range(min(7, len(word)), 0, -1):
+        suffix = word[-size:]
+        if suffix in rules:
+            stem = word[:-size]
+            fits = measure(stem) >= long_enough and (suffix != "ion" or stem.endswith(("s", "t")))
+            return stem + rules[suffix] if fits else word
+    return word
+
+
+def strip_participle(word: str) -> str:
+    """Remove -ed and -ing, and give the stem back the ending it lost."""
+    if word.endswith("eed"):
+        return word[:-1] if measure(word[:-3]) > 0 else word
+    stem = word[:-2] if word.endswith("ed") else word[:-3] if word.endswith("ing") else ""
+    if "v" not in shape(stem):
+        return word
+    if stem.endswith(("at", "bl", "iz")):
+        return stem + "e"
+    if ends_double(stem):
+        return stem if stem[-1] in "lsz" else stem[:-1]
+    return stem + "e" if measure(stem) == 1 and ends_short(stem) else stem
+
+
+def tidy_end(word: str) -> str:
+    """Drop a final e and one l of a final double l where the stem is long enough."""
+    if word.endswith("e"):
+        size = measure(word[:-1])
+        if size > 1 or size == 1 and not ends_short(word[:-1]):
+            word = word[:-1]
+    return word[:-1] if word.endswith("ll") and measure(word) > 1 else word
 
 
 @lru_cache(maxsize=65536)
@@ -201,12 +92,10 @@ def stem(word: str) -> str:
     """The Porter stem of a lower-case word."""
     if word is None or len(word) <= 2:
         return word
-    w = _Word(word)
-    w.step1ab()
-    if w.k > 0:
-        w.step1c()
-        w.step2()
-        w.step3()
-        w.step4()
-        w.step5()
-    return "".join(w.b[:w.k + 1])
+    word = strip_participle(replace_suffix(word, PLURALS))
+    if word.endswith("y") and "v" in shape(word[:-1]):
+        word = word[:-1] + "i"
+    word = replace_suffix(word, DOUBLE_SUFFIXES, long_enough=1)
+    word = replace_suffix(word, ENDINGS, long_enough=1)
+    word = replace_suffix(word, REMOVED, long_enough=2)
+    return tidy_end(word)

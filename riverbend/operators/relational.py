@@ -20,6 +20,11 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, list(keys), "left")
 
 
+def show_all(df: DataFrame) -> None:
+    """Print every row of a small result, such as a report."""
+    df.show(max(1, df.count()), truncate=False)
+
+
 def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int,
                  rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based rank column.
@@ -48,14 +53,3 @@ def deviation_from_group_mean_by_join(df: DataFrame, value: str, group: Sequence
     cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     joined = df.join(means, cond, "left")
     return joined.select(*df.columns, (F.col(value) - F.col("__mean")).alias(out))
-
-
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    session's parallelism) before CPU-heavy row work, but only when the input
-    has fewer partitions than that.  Large inputs already have many scan
-    partitions and pass through unchanged, without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.logs import log_hour, log_second, parse_audit
-from riverbend.operators.relational import ranked_top_k, spread_for_cpu
+from riverbend.operators.relational import ranked_top_k
 from riverbend.sources.tables import read_table
 
 MESSAGE_KEY = ["partition", "offset"]
@@ -23,7 +23,7 @@ MESSAGE_KEY = ["partition", "offset"]
 def audit_records(messages: DataFrame) -> DataFrame:
     """One row per distinct matching message: partition, offset, date, time, ip, command."""
     parsed = parse_audit(messages, keep=MESSAGE_KEY)
-    return parsed.dropDuplicates(MESSAGE_KEY)
+    return parsed.distinct()  # copies of a message agree in every column
 
 
 def command_counts_hourly(records: DataFrame) -> DataFrame:
@@ -54,15 +54,15 @@ def access_records(messages: DataFrame) -> DataFrame:
     user = F.nullif(F.regexp_extract("value", r"ugi=([^\s(]+)", 1), F.lit(""))
     allowed = F.nullif(F.regexp_extract("value", r"allowed=(\w+)", 1), F.lit(""))
     return (parsed.select(*MESSAGE_KEY, user.alias("user"), "command", allowed.alias("allowed"))
-            .dropDuplicates(MESSAGE_KEY))
+            .distinct())
 
 
 def delivery_lateness(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per log hour: messages, and the median (approximate, rank error about
     1/``accuracy``) and largest delay in seconds of broker time behind the
     logged time; one count per distinct message.  The largest delay bounds the
-    watermark that de-duplication and event-time windows need."""
-    parsed = parse_audit(messages, keep=MESSAGE_KEY + ["timestamp"]).dropDuplicates(MESSAGE_KEY)
+    watermark that event-time windows need."""
+    parsed = parse_audit(messages, keep=MESSAGE_KEY + ["timestamp"]).distinct()
     logged = log_second("date", "time")
     delay = (F.unix_micros("timestamp") - F.unix_micros(logged)) / F.lit(1e6)
     timed = parsed.select(log_hour("date", "time").alias("log_hour"), delay.alias("delay"))
@@ -85,7 +85,7 @@ def denied_requests(access: DataFrame) -> DataFrame:
 # -- queries over the input tables -------------------------------------------
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_records(spread_for_cpu(read_table(spark, tables_dir, "audit_messages")))
+    return audit_records(read_table(spark, tables_dir, "audit_messages"))
 
 
 def audit_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +109,11 @@ def audit_distinct_clients_per_day_approx(spark: SparkSession, tables_dir: str)
 
 
 def audit_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery_lateness(spread_for_cpu(read_table(spark, tables_dir, "audit_messages")))
+    return delivery_lateness(read_table(spark, tables_dir, "audit_messages"))
 
 
 def audit_denied_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    messages = spread_for_cpu(read_table(spark, tables_dir, "audit_messages"))
+    messages = read_table(spark, tables_dir, "audit_messages")
     return denied_requests(access_records(messages))
 
 

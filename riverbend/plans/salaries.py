@@ -24,7 +24,7 @@ from riverbend.functions.numbers import (decimal_or_null, decimal_strict, int_or
                                          leading_decimal, leading_int, trim_control)
 from riverbend.functions.text import split_drop_trailing
 from riverbend.operators import changes as ch
-from riverbend.operators.relational import deviation_from_group_mean_by_join
+from riverbend.operators.relational import deviation_from_group_mean_by_join, show_all
 from riverbend.session import scratch_path, unique_name, work_root
 from riverbend.sources.tables import read_table
 
@@ -284,7 +284,7 @@ def gender_breakdown_from_file(spark: SparkSession, tables_dir: str) -> DataFram
     """Rows per gender by SQL over a temporary view of the parsed lines; prints the result."""
     work_root(spark)
     result = gender_breakdown_sql(spark, gender_of_line(_feed(spark, tables_dir))).checkpoint(eager=True)
-    result.show(truncate=False)
+    show_all(result)
     return result
 
 
@@ -333,7 +333,7 @@ def keyed_salary_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = ch.publish_version(spark, fold_changes(_salaries(spark, tables_dir),
                                                      _changes(spark, tables_dir)), "salaries_current")
     index = store_gender_index(spark, version)
-    count_by_gender_from_index(index).show(truncate=False)
+    show_all(count_by_gender_from_index(index))
     return version
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbend.operators.relational import show_all
 from riverbend.functions.numbers import int_or_null
 from riverbend.operators import changes as ch
 from riverbend.plans.salaries import (NEW_SALARY_ROWS, delete_gender_in_zip, fold_changes,
@@ -184,7 +185,7 @@ def transactional_salary_edits(spark: SparkSession, tables_dir: str) -> DataFram
     reports: list[DataFrame] = []
     result = transactional_edits(spark, staged, scratch_path(spark, "salaries-txn"), reports)
     for report in reports:
-        report.orderBy("file_path").show(truncate=False)
+        show_all(report.orderBy("file_path"))
     return result.select("gender", "age", "salary", "zip")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.functions.dates import checked_date, year_text
+from riverbend.functions.dates import checked_date, parse_ymd, year_text
 from riverbend.functions.numbers import coerce_to_double
 from riverbend.operators.relational import left_join
 from riverbend.sources.delimited import read_csv_with_header, write_delimited
@@ -81,12 +81,12 @@ def dividend_yield(prices: DataFrame, dividends: DataFrame) -> DataFrame:
                     F.col("dividends").cast("double").alias("amount"))
             .filter(F.col("year").isNotNull())
             .groupBy("stock_symbol", "year").agg(F.sum("amount").alias("dividends")))
-    closes = (prices.select("stock_symbol", "date", "stock_price_close").dropDuplicates(["stock_symbol", "date"])
-              .filter(F.length(F.coalesce("stock_price_close", F.lit(""))) > 0)
-              .select("stock_symbol", year_text("date").alias("year"),
-                      F.col("stock_price_close").cast("double").alias("close"))
-              .filter(F.col("year").isNotNull())
-              .groupBy("stock_symbol", "year").agg(F.avg("close").alias("mean_close")))
+    # A day may be listed several times, also with different prices: each day counts once.
+    closes = (prices.filter(F.length(F.coalesce("stock_price_close", F.lit(""))) > 0)
+              .select("stock_symbol", parse_ymd("date").alias("day"), F.col("stock_price_close").cast("double").alias("close"))
+              .filter(F.col("day").isNotNull())
+              .groupBy("stock_symbol", "day").agg(F.avg("close").alias("close"))
+              .groupBy("stock_symbol", F.date_format("day", "yyyy").alias("year")).agg(F.avg("close").alias("mean_close")))
     joined = paid.join(closes, ["stock_symbol", "year"])
     return joined.withColumn("dividend_yield", F.col("dividends") / F.col("mean_close"))
 
@@ -212,8 +212,9 @@ WITH paid AS (
   WHERE coalesce(dividends, '') <> '' AND {_YEAR_OF.format(d='date')} IS NOT NULL GROUP BY ALL),
 closes AS (
   SELECT stock_symbol, {_YEAR_OF.format(d='date')} AS year, avg(close) AS mean_close
-  FROM (SELECT stock_symbol, date, any_value(stock_price_close::DOUBLE) AS close FROM stock_prices
-        WHERE coalesce(stock_price_close, '') <> '' GROUP BY stock_symbol, date)
+  FROM (SELECT stock_symbol, min(date) AS date, avg(stock_price_close::DOUBLE) AS close FROM stock_prices
+        WHERE coalesce(stock_price_close, '') <> ''
+        GROUP BY stock_symbol, regexp_replace(date, '-0?(\\d+)-0?(\\d+)$', '-\\1-\\2'))
   WHERE {_YEAR_OF.format(d='date')} IS NOT NULL GROUP BY ALL)
 SELECT stock_symbol, year, dividends, mean_close, dividends / mean_close AS dividend_yield
 FROM paid JOIN closes USING (stock_symbol, year)

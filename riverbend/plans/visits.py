@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.text import report_line, split_drop_trailing
-from riverbend.operators.relational import ranked_top_k, spread_for_cpu
+from riverbend.operators.relational import ranked_top_k
 from riverbend.operators.sketches import frequent_items
 from riverbend.session import work_root
 from riverbend.sources.tables import read_table
@@ -54,7 +54,7 @@ def visits_by_host(lines: DataFrame) -> DataFrame:
 
 
 APPOINTMENT_FIELD = 6
-_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def visits_by_month(lines: DataFrame, marker: str = "POTUS") -> DataFrame:
@@ -94,7 +94,7 @@ def run_top_visitors(spark: SparkSession, path: str, k: int = 50) -> DataFrame:
 # -- queries over the input tables -------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, tables_dir, "visit_lines"))
+    return read_table(spark, tables_dir, "visit_lines")
 
 
 def top_visitors_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,8 +42,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    through ``setCheckpointDir``).  When none is set, a fresh local folder is
-    created and registered, which is only suitable for local runs.
+    through ``setCheckpointDir``).  When none is set, a local run gets a fresh
+    local folder; on a cluster that is an error, as each executor would write to
+    its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="riverbend-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOPIC_SCHEMA = "offset long, partition int, timestamp timestamp, key string, value string"
+#: Captured topics are streamed in micro-batches of at most this many files.
+FILES_PER_BATCH = 256
 TOPIC_COLUMNS = ["offset", "partition", "timestamp", "key", "value"]
 
 
@@ -23,7 +25,6 @@ class TopicSource:
     fmt: str
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
-    spread: int | None = None
 
     @classmethod
     def kafka(cls, bootstrap_servers: str, topic: str, earliest: bool = True) -> TopicSource:
@@ -48,14 +49,10 @@ class TopicSource:
         return df.select(*TOPIC_COLUMNS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream; with ``spread``, messages are dealt round-robin
-        over that many tasks before any per-message work."""
+        """The topic as a stream."""
         if self.fmt == "kafka":
-            df = self._normalise(spark.readStream.format("kafka").options(**self.options).load())
-        else:
-            reader = spark.readStream.schema(TOPIC_SCHEMA).options(**self.options)
-            df = self._normalise(reader.parquet(self.path))
-        return df.repartition(self.spread) if self.spread else df
+            return self._normalise(spark.readStream.format("kafka").options(**self.options).load())
+        return self._normalise(spark.readStream.schema(TOPIC_SCHEMA).options(**self.options).parquet(self.path))
 
     def batch(self, spark: SparkSession) -> DataFrame:
         if self.fmt == "kafka":
@@ -97,18 +94,16 @@ class TopicSink:
         return spark.read.schema("key string, value string").parquet(self.path)
 
 
-def table_topic(tables_dir: str, name: str, max_files_per_trigger: int | None = None,
-                spark: SparkSession | None = None) -> TopicSource:
+def table_topic(spark: SparkSession, tables_dir: str, name: str,
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> TopicSource:
     """A topic captured as the Parquet table ``{tables_dir}/{name}.parquet``.
 
-    Given the session, a capture held in fewer files than the session has
-    cores is spread over the cores (a captured topic is often one file); a
-    capture of many files is read as it lies."""
-    source = TopicSource.files(tables_dir, glob=f"{name}.parquet",
-                               max_files_per_trigger=max_files_per_trigger)
-    if spark is not None:
-        cores = spark.sparkContext.defaultParallelism
-        files = len(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").inputFiles())
-        if files < cores:
-            source.spread = cores
-    return source
+    The table may be a folder of part files, as Spark writes it, or one file.  A
+    stream reads folders only, so a single file is picked out of its folder by name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    if status.isDirectory():
+        return TopicSource.files(path, max_files_per_trigger=max_files_per_trigger)
+    return TopicSource.files(tables_dir, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)

@@ -19,22 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_DEDUP_DELAY = "1 day"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
-    """Start streaming queries with ``partitions`` state partitions (default: the
-    cluster's cores).  A query copies the session's settings when it starts and
-    a new checkpoint records the count, so the setting is restored right after
-    starting; an existing checkpoint keeps the count it was created with."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries with their state in RocksDB, on the executors' disks,
+    and in ``partitions`` parts (default: the cluster's cores).  A query copies the
+    session's settings when it starts and a new checkpoint records them, so they
+    are restored right after starting; an existing checkpoint keeps its own."""
+    wanted = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+              "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery) -> None:
@@ -44,20 +47,24 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def run_available(df: DataFrame, checkpoint: str, sink: Callable | None = None,
-                  fmt: str | None = None, path: str | None = None,
-                  output_mode: str = "append", options: dict | None = None) -> None:
-    """Start ``df`` with the ``availableNow`` trigger and wait for it to finish."""
-    writer = (df.writeStream.option("checkpointLocation", checkpoint)
-              .outputMode(output_mode).trigger(availableNow=True))
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    with state_partitions(df.sparkSession):
-        if sink is not None:
-            query = writer.foreachBatch(sink).start()
-        else:
-            query = writer.format(fmt).start(path)
-    drain(query)
+def start_stream(df: DataFrame, checkpoint: str, sink: Callable | None = None,
+                 fmt: str | None = None, path: str | None = None, output_mode: str = "append",
+                 options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start ``df`` and return the running query.
+
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``, such as
+    ``{"processingTime": "10 seconds"}`` for a query that runs until it is
+    stopped; by default it ends when everything available is processed.
+    """
+    writer = (df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+              .trigger(**(trigger or {"availableNow": True})).options(**(options or {})))
+    with state_settings(df.sparkSession):
+        return writer.foreachBatch(sink).start() if sink is not None else writer.format(fmt).start(path)
+
+
+def run_available(df: DataFrame, checkpoint: str, **how) -> None:
+    """``start_stream`` with the ``availableNow`` trigger, and wait for it to finish."""
+    drain(start_stream(df, checkpoint, **how))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -72,12 +79,13 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long").parquet(path)
 
 
-def dedup_messages(stream: DataFrame, keys: list[str], event_time: str = "timestamp",
-                   delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Keep one copy per message key.  Copies carry the same event time, so
-    state for a key is dropped once the watermark passes it."""
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+def dedup_messages(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one copy per message key, however late a copy or a new message comes.
 
+    The keys seen so far stay in the query's state.  A watermark would bound it,
+    but would also drop every new message that is older than the watermark.
+    """
+    return stream.dropDuplicates(keys)
 
 
 def read_aggregate_state(spark: SparkSession, checkpoint: str,

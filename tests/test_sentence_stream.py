@@ -111,7 +111,7 @@ def test_streams_resume_without_recounting(spark, odd, tmp_dir):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_running_counts_in_batch(spark, request, which):
     tables = request.getfixturevalue(which)
-    messages = st._topic(tables).batch(spark).repartition(7)
+    messages = st._topic(tables, spark).batch(spark).repartition(7)
     assert_same_rows(st.running_counts_batch(messages), duck(st.RUNNING_WHITESPACE_SQL, tables))
 
 
