@@ -2,9 +2,9 @@
 words, stem.
 
 Segmentation approximates the Unicode word-boundary rules (UAX #29) with one
-JVM regular expression: a word is a run of letters, digits, marks and
-connector punctuation, where an apostrophe, full stop or colon may join two
-letters and a full stop, comma, semicolon or apostrophe may join two digits
+JVM regular expression: a word is a run of letters, digits, marks, format
+characters and connector punctuation, where an apostrophe, full stop, middle dot or
+colon may join two letters and a full stop, comma, semicolon or apostrophe two digits
 (so ``don't``, ``e.g`` and ``12.50`` stay whole).  Each Han, Hiragana or
 Katakana character is a word of its own.
 
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riverbend.functions.porter import stem
-from riverbend.session import ship_package
 
 # The English stop words removed before stemming (33 words).
 STOP_WORDS = (
@@ -30,8 +29,11 @@ STOP_WORDS = (
 ).split()
 
 _IDEOGRAPHIC = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
-_WORD_CHAR = r"[[\p{L}\p{M}\p{Nd}\p{Pc}]&&[^" + _IDEOGRAPHIC + r"]]"
-_JOIN = r"(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{Nd})['’.,;](?=\p{Nd}))"
+_WORD_CHAR = r"[[\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}\p{Cf}]&&[^" + _IDEOGRAPHIC + r"]]"
+# Marks and format characters, such as accents and soft hyphens, belong to the character before them.
+_AFTER = r"[\p{M}\p{Cf}]{0,8}"
+_JOIN = (r"(?:(?<=[\p{L}\p{Nl}]" + _AFTER + r")['‘’.․:·‧՟״：﹒．＇](?=[\p{L}\p{Nl}])"
+         r"|(?<=\p{Nd}" + _AFTER + r")['‘’.․,;،٬，；﹒．＇](?=\p{Nd}))")
 WORD_PATTERN = (r"[" + _IDEOGRAPHIC + r"]|" + _WORD_CHAR + r"+(?:" + _JOIN + _WORD_CHAR + r"+)*")
 _HAS_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _POSSESSIVE = r"['’][sS]\z"
@@ -73,11 +75,3 @@ def candidate_words(df: DataFrame, text_col: str, keep: list[str] | None = None,
     exploded = df.select(*keep, F.explode(segment_words(text_col)).alias("__w"))
     words = exploded.select(*keep, normalise_word("__w").alias(word_col))
     return words.filter((F.length(word_col) > 0) & ~is_stop_word(word_col))
-
-
-def stem_dictionary(words: DataFrame, word_col: str = "word",
-                    stem_col: str = "term") -> DataFrame:
-    """Distinct words with their stems: Python sees each distinct word once."""
-    ship_package(words.sparkSession)
-    distinct = words.select(word_col).distinct()
-    return distinct.select(word_col, porter_stem(word_col).alias(stem_col))

@@ -44,6 +44,14 @@ def insert_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     return df.unionByName(aligned)
 
 
+def append_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Add rows to the Parquet table at ``path``, matching columns by position.
+    Only files are added; those that are there stay as they are."""
+    table = spark.read.parquet(path)
+    insert_rows(table.limit(0), rows).write.mode("append").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def reject_null_keys(changes: DataFrame, key: str) -> DataFrame:
     """Fail the job if any change row has a null key."""
     check = F.when(F.col(key).isNotNull(), F.lit(True)).otherwise(

@@ -1,50 +1,19 @@
-"""Bounded-memory frequency sketches.
+"""Frequent items in bounded memory.
 
-``frequent_items`` finds heavy hitters with a Misra-Gries summary per task
-(at most ``ceil(1/error)`` counters, merged batch by batch as mergeable
-summaries), then sums the per-task summaries by item.  Each summary
-under-counts an item by at most ``n_task / (k + 1)``, so the merged estimate
-lies within ``error * N`` below the true count.  Nothing but the small
-summaries is shuffled, and no task holds more than ``k`` counters plus one
-Arrow batch.
+``frequent_items`` finds heavy hitters with Spark's mergeable frequent-items
+sketch (``approx_top_k``): one sketch per task, merged like any partial
+aggregate, all inside the JVM.
 
-Distinct counts use Spark's built-in HyperLogLog++ (``approx_count_distinct``).
+Distinct counts use the built-in HyperLogLog++ (``approx_count_distinct``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbend.session import ship_package, work_root
-
-_SUMMARY_SCHEMA = "item string, count long, is_total boolean"
-
-
-def _misra_gries(col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            total += int(len(values))
-            for item, c in values.value_counts().items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        items = list(counters.keys())
-        yield pd.DataFrame({
-            "item": items + [None],
-            "count": [counters[i] for i in items] + [total],
-            "is_total": [False] * len(items) + [True],
-        })
-    return summarize
-
 
 def frequent_items(df: DataFrame, col: str, support: float, error: float,
                    min_support: float | None = None) -> DataFrame:
@@ -52,20 +21,17 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float,
     estimated counts ``est_count`` within ``error * N`` of the truth.
 
     No item below ``min_support`` (default ``support / 2``) is reported;
-    ``error`` must be below ``support - min_support``.
+    ``error`` must be at most half of ``support - min_support``.
     """
     min_support = support / 2 if min_support is None else min_support
-    if not error < support - min_support:
-        raise ValueError("error must be smaller than support - min_support")
-    k = math.ceil(1.0 / error)
-    ship_package(df.sparkSession)
-    work_root(df.sparkSession)
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries(col, k), _SUMMARY_SCHEMA)
-    # At most k rows per task; saved once so the total and the filter share it.
-    merged = (summaries.groupBy("item", "is_total").agg(F.sum("count").alias("est_count"))
-              .checkpoint(eager=True))
-    total = merged.filter("is_total").agg(F.sum("est_count")).scalar()
-    threshold = (min_support + support - error) / 2.0
-    return (merged.filter(~F.col("is_total") & (F.col("est_count") >= F.lit(threshold) * total))
-            .select("item", F.col("est_count").cast("long").alias("est_count")))
+    if 2 * error > support - min_support:
+        raise ValueError("error must be at most half of support - min_support")
+    # A sketch of m counters is off by at most 3.5 / m of all values.
+    counters = math.ceil(3.5 / error)
+    most = math.ceil(1 / (min_support - error)) if min_support > error else counters
+    values = df.select(F.col(col).cast("string").alias("item")).filter("item is not null")
+    found = values.agg(F.count("*").alias("total"),
+                       F.expr(f"approx_top_k(item, {min(most, counters)}, {counters})").alias("top"))
+    rows = found.select("total", F.explode("top").alias("top")).select("total", "top.item", "top.count")
+    cut = (support + min_support) / 2
+    return rows.filter(F.col("count") >= cut * F.col("total")).select("item", F.col("count").alias("est_count"))

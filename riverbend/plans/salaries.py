@@ -303,8 +303,10 @@ def salary_external_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insert_select_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = lenient_rows(_feed(spark, tables_dir))
-    return insert_select(salary_rows(_salaries(spark, tables_dir)), staged)
+    """Stores the salary rows as a table and appends the staged rows to its files."""
+    table = scratch_path(spark, "salaries")
+    salary_rows(_salaries(spark, tables_dir)).write.parquet(table)
+    return ch.append_rows(spark, table, lenient_rows(_feed(spark, tables_dir)))
 
 
 def insert_values_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +345,13 @@ def compact_changes_minor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_changes_major(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold_changes(_salaries(spark, tables_dir), _changes(spark, tables_dir))
+    """Writes the compacted table as a new version without deltas, points the view
+    ``salaries_compacted`` at it, and prints the file layout before and after."""
+    base = _salaries(spark, tables_dir)
+    version = ch.publish_version(spark, fold_changes(base, _changes(spark, tables_dir)), "salaries_compacted")
+    for table in (base, version):
+        show_all(ch.file_report(table).orderBy("file_path"))
+    return version
 
 
 def store_gender_index(spark: SparkSession, salaries: DataFrame) -> DataFrame:

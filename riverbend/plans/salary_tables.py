@@ -5,7 +5,7 @@ cannot update or delete rows of such tables in place, so every change is a
 job that writes a *new* table version and repoints readers; appends only add
 files.  Edits are applied lazily and written once, so an update followed by
 a delete costs one rewrite, and that rewrite is also the major compaction: it
-folds the base and all appended delta files into one file per bucket.
+folds the base and all appended delta files into few large files.
 """
 
 from __future__ import annotations
@@ -13,49 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.operators.relational import show_all
 from riverbend.functions.numbers import int_or_null
 from riverbend.operators import changes as ch
-from riverbend.plans.salaries import (NEW_SALARY_ROWS, delete_gender_in_zip, fold_changes,
+from riverbend.operators.relational import show_all
+from riverbend.plans.salaries import (NEW_SALARY_ROWS, delete_gender_in_zip, fold_changes, lenient_rows,
                                       raise_salary_in_zip)
 from riverbend.session import scratch_path, unique_name
 from riverbend.sources.jdbc import read_database_table, resolve_password, write_database_table
 from riverbend.sources.tables import read_table
 
-LINE_SCHEMA = "gender string, age int, salary double, zip int"
 TRANSACTIONAL_SCHEMA = "gender string, age int, salary int, zip int"
 
 
-_KEEP_SPACES = "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'"
-
-
 def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
 # -- delimited tables over files ---------------------------------------------
 
-def declare_external_table(spark: SparkSession, name: str, folder: str,
-                           schema: str = LINE_SCHEMA) -> DataFrame:
-    """A comma table over the files of ``folder``, left in place; bad fields read as null."""
+def _line_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a table of comma lines, one per line, bad fields read as null."""
+    return lenient_rows(spark.table(name).withColumnRenamed("value", "line"))
+
+
+def declare_external_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Declare the catalog table ``name`` over the comma lines in ``folder``, left
+    in place, and return its rows.  Every line is a row, a blank one too."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv "
-              f"OPTIONS (sep ',', quote '', mode 'PERMISSIVE', {_KEEP_SPACES}) "
-              f"LOCATION '{_quote(folder)}'")
-    return spark.table(name)
+    spark.sql(f"CREATE TABLE {name} (value string) USING text LOCATION '{_quote(folder)}'")
+    return _line_rows(spark, name)
 
 
-def load_files_into_table(spark: SparkSession, name: str, folder: str,
-                          location: str | None = None, schema: str = LINE_SCHEMA) -> DataFrame:
-    """Create the comma table ``name`` if absent (managed unless ``location``),
-    append the rows of the files in ``folder``, and return the table."""
-    where = f" LOCATION '{_quote(location)}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv "
-              f"OPTIONS (sep ',', quote '', {_KEEP_SPACES}){where}")
-    staged = (spark.read.schema(schema).option("sep", ",").option("quote", "")
-              .option("mode", "PERMISSIVE").option("recursiveFileLookup", True).csv(folder))
-    staged.write.insertInto(name)
-    return spark.table(name)
+def load_files_into_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Create the managed table ``name`` of comma lines if absent, add the lines
+    of the files in ``folder``, and return the table's rows."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (value string) USING text")
+    spark.read.option("recursiveFileLookup", True).text(folder).write.insertInto(name)
+    return _line_rows(spark, name)
 
 
 # -- bucketed ORC table with edits and compaction -----------------------------
@@ -69,14 +63,13 @@ def create_bucketed_orc(spark: SparkSession, name: str, location: str,
 
 
 def write_bucketed_orc(df: DataFrame, name: str, location: str, bucket_col: str = "age",
-                       buckets: int = 4, files_per_bucket: int = 1) -> DataFrame:
-    """Write ``df`` as a new bucketed ORC table with ``files_per_bucket`` files
-    per bucket.  Hash-partitioning into a multiple of the bucket count puts
-    exactly one bucket in each task, so a large table is written by
-    ``buckets * files_per_bucket`` tasks rather than by ``buckets``."""
+                       buckets: int = 4) -> DataFrame:
+    """Write ``df`` as a new bucketed ORC table.  Rows are gathered by the
+    bucketing column, and adaptive execution splits what is large and joins what
+    is small, so the number of writing tasks and files follows the data's size."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (df.repartition(buckets * files_per_bucket, bucket_col).write.format("orc")
+    (df.hint("rebalance", F.col(bucket_col)).write.format("orc")
      .bucketBy(buckets, bucket_col).option("path", location).saveAsTable(name))
     return spark.table(name)
 
@@ -95,7 +88,7 @@ def transactional_edits(spark: SparkSession, staged: DataFrame, work: str,
                         reports: list[DataFrame] | None = None) -> DataFrame:
     """Insert staged rows and two literal rows into a bucketed ORC table (each
     insert appends files), update and delete in zip 98390, then compact into a
-    new table version with one file per bucket.  File layouts before and after
+    new table version.  File layouts before and after
     the compaction are appended to ``reports``."""
     base_name, compacted_name = unique_name("salaries_txn"), unique_name("salaries_txn")
     create_bucketed_orc(spark, base_name, f"{work}/v0")
@@ -143,9 +136,12 @@ def compaction_file_report(spark: SparkSession, salaries: DataFrame, changes: Da
 # -- database imports ---------------------------------------------------------
 
 def import_to_orc(spark: SparkSession, source: DataFrame, name: str, location: str) -> DataFrame:
-    """Drop ``name``, recreate it with the source's columns and types as ORC, copy every row."""
+    """Drop ``name``, recreate it with the source's columns and types as ORC, copy every row.
+
+    Each import writes a folder of its own under ``location``: dropping an
+    external table leaves its files, and readers of the earlier copy may still need them."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    source.write.format("orc").option("path", location).saveAsTable(name)
+    source.write.format("orc").option("path", f"{location}/{unique_name('import')}").saveAsTable(name)
     return spark.table(name)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riverbend.functions.dates import checked_date, parse_ymd, year_text
 from riverbend.functions.numbers import coerce_to_double
 from riverbend.operators.relational import left_join
+from riverbend.session import scratch_path
 from riverbend.sources.delimited import read_csv_with_header, write_delimited
 from riverbend.sources.tables import read_table
 
@@ -123,14 +124,24 @@ def run_overall_summary(spark: SparkSession, prices_path: str, dividends_path: s
 
 # -- queries over the input tables -------------------------------------------
 
+def _write_summary(summary: DataFrame, label: str, sep: str, header: bool) -> DataFrame:
+    """Compute a summary once, write it as text under the working folder and return it."""
+    run = scratch_path(summary.sparkSession, label)
+    summary = summary.checkpoint()
+    write_delimited(summary, f"{run}/summary", sep, header)
+    return summary
+
+
 def stock_yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yearly_summary(read_table(spark, tables_dir, "stock_prices"),
-                          read_table(spark, tables_dir, "stock_dividends"))
+    summary = yearly_summary(read_table(spark, tables_dir, "stock_prices"),
+                             read_table(spark, tables_dir, "stock_dividends"))
+    return _write_summary(summary, "stock-yearly", ",", False)
 
 
 def stock_overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overall_summary(read_table(spark, tables_dir, "stock_prices"),
-                           read_table(spark, tables_dir, "stock_dividends"))
+    summary = overall_summary(read_table(spark, tables_dir, "stock_prices"),
+                              read_table(spark, tables_dir, "stock_dividends"))
+    return _write_summary(summary, "stock-overall", "\t", True)
 
 
 def price_dividend_join_query(spark: SparkSession, tables_dir: str) -> DataFrame:

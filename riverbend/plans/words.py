@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.functions.english import candidate_words, porter_stem, stem_dictionary
+from riverbend.functions.english import candidate_words, porter_stem
 from riverbend.functions.text import (pair_line, split_drop_trailing, split_keep_empty,
                                       split_whitespace)
 from riverbend.operators.relational import ranked_top_k
-from riverbend.session import ship_package
+from riverbend.session import scratch_path, ship_package
 from riverbend.sources.delimited import write_delimited
 from riverbend.sources.tables import read_table
 from riverbend.sources.text import read_lines, read_numbered_lines
@@ -77,27 +77,28 @@ def skip_first_lines(lines: DataFrame) -> DataFrame:
 def english_terms(lines: DataFrame) -> DataFrame:
     """Per line and distinct term, the number of occurrences in that line.
 
-    Words are counted per line inside each task (a line never spans tasks),
-    stems come from a dictionary of distinct words joined back (broadcast
-    when the vocabulary is small), and the final aggregate by term needs only
-    the already-reduced rows.
+    Words are counted per line first, which segments the text once; the stemmer
+    and the final sum by term see the reduced rows only.
     """
     ship_package(lines.sparkSession)
     keys = ["file_name", "line_no"]
-    words = candidate_words(lines, "line", keep=keys)
-    dictionary = stem_dictionary(words)
-    stemmed = words.join(dictionary, "word")
-    return stemmed.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
+    words = candidate_words(lines, "line", keep=keys).groupBy(*keys, "word").agg(F.count("*").alias("n"))
+    stemmed = words.select(*keys, porter_stem("word").alias("term"), "n")
+    return stemmed.groupBy(*keys, "term").agg(F.sum("n").alias("occurrences"))
 
 
 # -- jobs over files ---------------------------------------------------------
 
+def write_pairs(counts: DataFrame, output_path: str, replace: bool = False) -> None:
+    """Write ``(word,count)`` text lines."""
+    (counts.select(pair_line("word", "count").alias("value")).write
+     .mode("overwrite" if replace else "errorifexists").text(output_path))
+
+
 def run_word_count(spark: SparkSession, input_path: str, output_path: str,
                    replace: bool = False) -> DataFrame:
     """Count words of every text file under ``input_path`` and write ``(word,count)`` lines."""
-    counts = word_counts(read_lines(spark, input_path))
-    (counts.select(pair_line("word", "count").alias("value")).write
-     .mode("overwrite" if replace else "errorifexists").text(output_path))
+    write_pairs(word_counts(read_lines(spark, input_path)), output_path, replace)
     return spark.read.text(output_path)
 
 
@@ -120,7 +121,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_counts(_lines(spark, tables_dir))
+    """Also writes the counts as text pairs under the working folder."""
+    run = scratch_path(spark, "word-count")
+    counts = word_counts(_lines(spark, tables_dir)).checkpoint()
+    write_pairs(counts, f"{run}/pairs")
+    return counts
 
 
 def top_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,12 +148,20 @@ def distinct_tokens_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_tokens_per_file_approx(_lines(spark, tables_dir))
 
 
+def _write_terms(lines: DataFrame) -> DataFrame:
+    """Count terms once, write them tab-separated under the working folder and return them."""
+    run = scratch_path(lines.sparkSession, "stemmed-word-count")
+    counts = stemmed_word_counts(lines).checkpoint()
+    write_delimited(counts, f"{run}/terms", "\t", False)
+    return counts
+
+
 def stemmed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stemmed_word_counts(_lines(spark, tables_dir))
+    return _write_terms(_lines(spark, tables_dir))
 
 
 def stemmed_word_count_headerless(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stemmed_word_counts(skip_first_lines(_lines(spark, tables_dir)))
+    return _write_terms(skip_first_lines(_lines(spark, tables_dir)))
 
 
 def english_terms_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from riverbend.sources.tables import read_table
 from riverbend.plans import audit, keyed_cells, salaries, stocks, students, timestamps, visits, words
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -31,7 +32,7 @@ def test_no_python_stage(spark, sf001, query):
 
 
 def test_python_only_on_distinct_words(spark, sf001):
-    plan = _plan(words.stemmed_word_count(spark, sf001))
+    plan = _plan(words.stemmed_word_counts(read_table(spark, sf001, "prose_lines")))
     # the stemmer sits above the first aggregate by word, so it sees distinct words
     python_at = plan.index("ArrowEvalPython")
     assert "HashAggregate" in plan[python_at:]

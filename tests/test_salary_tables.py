@@ -16,7 +16,8 @@ def _write_lines(folder, name, lines):
         fh.write("\n".join(lines) + "\n")
 
 
-LINES = ["M,57,1,2,9", "M,57", "M,,1,2", "M,x,1,2", " F,63 , 41000.0 ,95102", "MALE,30,39000,10261"]
+LINES = ["M,57,1,2,9", "M,57", "M,,1,2", "M,x,1,2", " F,63 , 41000.0 ,95102", "MALE,30,39000,10261",
+         "", ",41,NaN,95102", "F,41,39000d,95102"]
 
 
 def test_external_table_matches_lenient_parse(spark, tmp_dir):
@@ -31,7 +32,7 @@ def test_external_table_matches_lenient_parse(spark, tmp_dir):
 def test_load_into_table_visible_to_later_session(spark, tmp_dir):
     _write_lines(f"{tmp_dir}/feed", "a.csv", LINES)
     name = unique_name("loaded")
-    t.load_files_into_table(spark, name, f"{tmp_dir}/feed", location=f"{tmp_dir}/tbl")
+    t.load_files_into_table(spark, name, f"{tmp_dir}/feed")
     assert spark.newSession().table(name).count() == len(LINES)
 
 
@@ -56,6 +57,20 @@ def test_file_report(spark, sf001):
     assert sum(r.rows for r in rows if r.stage == "after") == s.compact_changes_major(spark, sf001).count()
 
 
+def test_blank_lines_and_odd_numbers(spark, tmp_dir):
+    _write_lines(f"{tmp_dir}/feed", "a.csv", ["M,40,39000,1", "", ",41,NaN,95102", "F,41,39000d,95102"])
+    rows = t.declare_external_table(spark, unique_name("ext"), f"{tmp_dir}/feed").collect()
+    assert len(rows) == 4
+    assert [(r.gender, r.salary) for r in rows if r.zip == 95102] == [("", None), ("F", None)]
+
+
+def test_a_second_import_replaces_the_first(spark, tmp_dir):
+    name = unique_name("orc")
+    for n in (5, 3):
+        imported = t.import_to_orc(spark, spark.range(n), name, f"{tmp_dir}/orc")
+        assert imported.count() == spark.table(name).count() == n
+
+
 def test_import_to_orc_matches_source(spark, sf001):
     assert_same_rows(t.import_salaries_to_orc(spark, sf001), duck(t.IMPORT_SALARIES_TO_ORC_SQL, sf001))
 

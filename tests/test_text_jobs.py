@@ -211,3 +211,11 @@ def test_top_visitors_job_prints_report(spark, tmp_dir, capsys):
 def test_visits_by_month_matches_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same_rows(visits.visits_by_month_query(spark, tables), duck(visits.VISITS_BY_MONTH_SQL, tables))
+
+
+def test_word_boundaries_inside_words(spark):
+    """Joiners, accents, soft hyphens and letter numerals don't split a word."""
+    from riverbend.functions.english import segment_words
+    texts = ["col\u00b7lecci\u00f3", "l\u2018eau", "cafe\u0301's", "co\u00adoperate", "\u2177"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", segment_words("t").alias("w")).collect()
+    assert {r.t: r.w for r in rows} == {t: [t] for t in texts}
