@@ -10,7 +10,7 @@ the traffic costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbend.functions.logs import log_hour, log_second, parse_audit
@@ -82,6 +82,40 @@ def denied_requests(access: DataFrame) -> DataFrame:
 
 
 
+def commands_per_user_daily(messages: DataFrame) -> DataFrame:
+    """Per log date, requesting user and command, the number of matching messages."""
+    user = F.nullif(F.regexp_extract("value", r"ugi=(\S*)", 1), F.lit(""))
+    parsed = parse_audit(messages, keep=MESSAGE_KEY + ["value"]).withColumn("user", user)
+    return (parsed.select(*MESSAGE_KEY, "date", "user", "command").distinct()
+            .groupBy("date", "user", "command").agg(F.count("*").alias("requests")))
+
+
+def path_usage(messages: DataFrame) -> DataFrame:
+    """For every path and every directory above it: requests, opens and the last open.
+
+    A request for ``/a/b`` counts for ``/a/b``, ``/a`` and ``/``.  Counts are
+    taken per requested path first, so the root directory, which every request
+    reaches, is a sum over paths and not over messages.
+    """
+    def field(name: str) -> Column:
+        found = F.filter(F.split("value", "\t"), lambda part: part.startswith(f"{name}="))
+        return F.substring(F.get(found, 0), len(name) + 2, 1 << 30)
+
+    parsed = parse_audit(messages, keep=MESSAGE_KEY + ["value"])
+    requests = parsed.select(*MESSAGE_KEY, log_second("date", "time").alias("at"), field("cmd").alias("command"),
+                             field("src").alias("path")).distinct()
+    requests = requests.filter(F.col("at").isNotNull() & F.col("command").isNotNull() & F.col("path").startswith("/"))
+    opened = F.col("command") == "open"
+    per_path = requests.groupBy("path").agg(
+        F.count("*").alias("requests"), F.count_if(opened).alias("opens"), F.max(F.when(opened, F.col("at"))).alias("last"))
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    above = F.transform(above, lambda path: F.when(path == "", F.lit("/")).otherwise(path))
+    reached = per_path.withColumn("path", F.explode(F.array_distinct(F.concat(F.array("path"), above))))
+    return reached.groupBy("path").agg(F.sum("requests").alias("requests"), F.sum("opens").alias("opens"),
+                                       F.max("last").alias("last_opened"))
+
+
 # -- queries over the input tables -------------------------------------------
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +146,14 @@ def audit_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_lateness(read_table(spark, tables_dir, "audit_messages"))
 
 
+def audit_commands_per_user_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commands_per_user_daily(read_table(spark, tables_dir, "audit_messages"))
+
+
+def audit_path_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return path_usage(read_table(spark, tables_dir, "audit_messages"))
+
+
 def audit_denied_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_table(spark, tables_dir, "audit_messages")
     return denied_requests(access_records(messages))
@@ -172,6 +214,14 @@ SELECT user, command, count(*) AS requests, count(*) FILTER (WHERE allowed = 'fa
 FROM a GROUP BY user, command HAVING count(*) FILTER (WHERE allowed = 'false') > 0
 """
 
+AUDIT_COMMANDS_PER_USER_DAILY_SQL = f"""
+SELECT date, user, command, count(*) AS requests
+FROM (SELECT DISTINCT partition, "offset", regexp_extract(value, '{_PATTERN}', 1) AS date,
+             nullif(regexp_extract(value, 'ugi=(\\S*)', 1), '') AS user, regexp_extract(value, '{_PATTERN}', 4) AS command
+      FROM audit_messages WHERE regexp_matches(value, '{_PATTERN}'))
+GROUP BY ALL
+"""
+
 AUDIT_DELIVERY_COUNTS_SQL = f"""
 SELECT date_trunc('hour', try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S'))::TIMESTAMP AS log_hour,
        count(*) AS messages,

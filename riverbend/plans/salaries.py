@@ -17,7 +17,7 @@ nothing collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbend.functions.numbers import (decimal_or_null, decimal_strict, int_or_null, int_strict,
@@ -354,6 +354,24 @@ def compact_changes_major(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version
 
 
+def row_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version a row has had, with the changes that started and ended it.
+
+    Base rows are first versions (``valid_from`` null).  Any change ends the
+    current version of its row; all but deletes start a new one.
+    """
+    first = base.select("id", F.lit(None).cast("long").alias("valid_from"), F.lit("I").alias("op"), *SALARY_COLUMNS)
+    later = changes.select(F.col("row_id").alias("id"), F.col("seq").alias("valid_from"), "op", "gender", "age",
+                           "salary", F.col("zip").alias("zipcode")).distinct()
+    order = Window.partitionBy("id").orderBy(F.asc_nulls_first("valid_from"))
+    versions = first.unionByName(later).withColumn("valid_to", F.lead("valid_from").over(order))
+    return versions.filter("op <> 'D'").select("id", "valid_from", "valid_to", *SALARY_COLUMNS)
+
+
+def salary_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return row_history(_salaries(spark, tables_dir), _changes(spark, tables_dir))
+
+
 def store_gender_index(spark: SparkSession, salaries: DataFrame) -> DataFrame:
     """(Re)build the gender index as its own stored table and return it."""
     name = unique_name("salaries_by_gender")
@@ -479,6 +497,14 @@ COMPACT_CHANGES_MINOR_SQL = f"""
 SELECT row_id, c.seq, c.op, c.gender, c.age, c.salary, c.zip FROM ({_LATEST_ANY})
 """
 
+SALARY_ROW_HISTORY_SQL = """
+SELECT id, valid_from, valid_to, gender, age, salary, zipcode
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to
+      FROM (SELECT id, NULL AS valid_from, 'I' AS op, gender, age, salary, zipcode FROM salaries
+            UNION ALL SELECT DISTINCT row_id, seq, op, gender, age, salary, zip FROM salary_changes))
+WHERE op <> 'D'
+"""
+
 COVERING_INDEX_SQL = "SELECT gender, id, salary FROM salaries"
 
 ASSIGN_SEQUENCE_IDS_SQL = f"""

@@ -12,11 +12,11 @@ as a partial aggregate before the only shuffle, keyed by (symbol, year).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbend.functions.dates import checked_date, parse_ymd, year_text
-from riverbend.functions.numbers import coerce_to_double
+from riverbend.functions.numbers import coerce_to_double, decimal_strict
 from riverbend.operators.relational import left_join
 from riverbend.session import scratch_path
 from riverbend.sources.delimited import read_csv_with_header, write_delimited
@@ -92,6 +92,23 @@ def dividend_yield(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     return joined.withColumn("dividend_yield", F.col("dividends") / F.col("mean_close"))
 
 
+def moving_averages(prices: DataFrame, spans: tuple[int, ...] = (50, 200)) -> DataFrame:
+    """Per symbol and trading day the close and its mean over the latest ``spans``
+    days with a close, null while there are fewer.
+
+    A day's close is the mean of its distinct listed closes.  Days are reduced
+    to one row before the window, so a symbol's window is as long as its history.
+    """
+    listed = prices.filter(F.length("stock_price_close") > 0).select(
+        "stock_symbol", parse_ymd("date").alias("day"), "stock_price_close").filter(F.col("day").isNotNull())
+    closes = listed.select("stock_symbol", "day", decimal_strict("stock_price_close").alias("close")).distinct()
+    daily = closes.groupBy("stock_symbol", "day").agg(F.avg("close").alias("close"))
+    for n in spans:
+        latest = Window.partitionBy("stock_symbol").orderBy("day").rowsBetween(1 - n, 0)
+        daily = daily.withColumn(f"avg_{n}", F.when(F.count("*").over(latest) == n, F.avg("close").over(latest)))
+    return daily
+
+
 # -- jobs over files ---------------------------------------------------------
 
 def run_yearly_summary(spark: SparkSession, prices_path: str, dividends_path: str,
@@ -161,6 +178,10 @@ def price_dates_checked_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return price_dates_checked(read_table(spark, tables_dir, "stock_prices"))
 
 
+def stock_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return moving_averages(read_table(spark, tables_dir, "stock_prices"))
+
+
 def stock_dividend_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dividend_yield(read_table(spark, tables_dir, "stock_prices"),
                           read_table(spark, tables_dir, "stock_dividends"))
@@ -216,6 +237,17 @@ FROM stock_prices p
 _YEAR_OF = ("strftime(CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
             "THEN try_strptime({d}, '%Y-%m-%d') END, '%Y')")
 
+STOCK_MOVING_AVERAGES_SQL = """
+WITH listed AS (
+  SELECT DISTINCT stock_symbol, try_strptime(date, '%Y-%m-%d')::DATE AS day, stock_price_close::DOUBLE AS close
+  FROM stock_prices WHERE stock_price_close <> '' AND regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')),
+daily AS (SELECT stock_symbol, day, avg(close) AS close FROM listed WHERE day IS NOT NULL GROUP BY ALL)
+SELECT stock_symbol, day, close, CASE WHEN count(*) OVER a = 50 THEN avg(close) OVER a END AS avg_50,
+       CASE WHEN count(*) OVER b = 200 THEN avg(close) OVER b END AS avg_200
+FROM daily WINDOW a AS (PARTITION BY stock_symbol ORDER BY day ROWS 49 PRECEDING),
+                  b AS (PARTITION BY stock_symbol ORDER BY day ROWS 199 PRECEDING)
+"""
+
 STOCK_DIVIDEND_YIELD_SQL = f"""
 WITH paid AS (
   SELECT stock_symbol, {_YEAR_OF.format(d='date')} AS year, sum(dividends::DOUBLE) AS dividends

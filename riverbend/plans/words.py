@@ -87,6 +87,17 @@ def english_terms(lines: DataFrame) -> DataFrame:
     return stemmed.groupBy(*keys, "term").agg(F.sum("n").alias("occurrences"))
 
 
+def file_term_weights(lines: DataFrame) -> DataFrame:
+    """Per file and English term: occurrences, the files that have the term, and
+    ``occurrences * ln(files / files_with_term)``."""
+    n_files = lines.agg(F.countDistinct("file_name")).first()[0]
+    terms = english_terms(lines).groupBy("file_name", "term").agg(F.sum("occurrences").alias("occurrences"))
+    spread = terms.groupBy("term").agg(F.count("*").alias("files_with_term"))
+    weight = F.col("occurrences") * F.log(F.lit(float(n_files)) / F.col("files_with_term"))
+    return terms.join(spread, "term").select("file_name", "term", "occurrences", "files_with_term",
+                                             weight.alias("weight"))
+
+
 # -- jobs over files ---------------------------------------------------------
 
 def write_pairs(counts: DataFrame, output_path: str, replace: bool = False) -> None:
@@ -164,6 +175,10 @@ def stemmed_word_count_headerless(spark: SparkSession, tables_dir: str) -> DataF
     return _write_terms(skip_first_lines(_lines(spark, tables_dir)))
 
 
+def file_term_weights_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_term_weights(_lines(spark, tables_dir))
+
+
 def english_terms_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return english_terms(_lines(spark, tables_dir))
 
