@@ -24,6 +24,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stock_yearly_summary": stocks.stock_yearly_summary,
     "stock_overall_summary": stocks.stock_overall_summary,
     "stock_dividend_yield": stocks.stock_dividend_yield,
+    "stock_moving_averages": stocks.stock_moving_averages,
+    "file_term_weights": words.file_term_weights_query,
+    "salary_row_history": salaries.salary_row_history,
+    "audit_commands_per_user_daily": audit.audit_commands_per_user_daily,
+    "audit_path_usage": audit.audit_path_usage,
     "price_dividend_join": stocks.price_dividend_join_query,
     "coerce_prices_to_double": stocks.coerce_prices_query,
     "price_years": stocks.price_years_query,
