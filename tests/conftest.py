@@ -19,7 +19,7 @@ from riverbend.session import build_session
 TABLES = [
     "stock_prices", "stock_dividends", "visit_lines", "audit_messages", "sentence_messages",
     "word_requests", "prose_lines", "salaries", "salary_changes", "salary_feed",
-    "student_scores", "timestamp_texts",
+    "student_scores", "timestamp_texts", "documents",
 ]
 
 
