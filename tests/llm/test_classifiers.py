@@ -81,6 +81,22 @@ def test_toxicity_of_held_out_texts(prose):
     assert (shares[20:] >= model.share).mean() < 0.05
 
 
+def test_toxicity_told_by_how_often_a_string_occurs(prose):
+    """Made-up texts: toxic ones repeat an invented word that a third of the ordinary ones hold once,
+    and words that share its parts are common in all."""
+    def text(seed, marks):
+        plain = prose(seed, 180).split()
+        return " ".join(w for k in range(6) for w in [*plain[30 * k:30 * k + 30], "drachlichen", "achlimo"[:5 + k % 3],
+                                                      *["achlich"] * (k < marks)])
+
+    toxic, ordinary = [text(i, 6) for i in range(80)], [text(500 + i, i % 3 == 0) for i in range(240)]
+    model = fit_toxicity(toxic[:60], ordinary[:180])
+    shares = gaining_shares(pa.array(toxic[60:] + ordinary[180:]), WindowGains(model.ordinary, model.toxic),
+                            (model.gain,))[:, 0]
+    assert (shares[:20] >= model.share).mean() > 0.9
+    assert (shares[20:] >= model.share).mean() < 0.05
+
+
 def test_toxicity_of_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = document_toxicity(spark, sf001).join(labels, "doc_id").collect()
