@@ -15,7 +15,10 @@ as much as it takes to tell groups of equal strings apart:
    is the one that keeps it.
 3. What remains are anchors with a common head and different surroundings, the
    ends of repeated passages.  For those alone the last digit is taken, the
-   windows themselves, and equal groups are exactly the repeated windows.
+   windows themselves, and equal groups are exactly the repeated windows.  The
+   surroundings of one anchor meet in one task for that.  Where they are too many,
+   as around a passage that much of the corpus holds, windows are hashed where
+   they stand and dealt out by their own hash instead.
 
 Copies within one task are settled before anything is shuffled, so a passage
 that most documents share reaches the shuffle a few times per task only.
@@ -49,13 +52,13 @@ class Repeats:
 
     ``passes`` splits the first digit's values into that many runs over the
     text, each with its share of the shuffled rows.  ``members`` bounds how many
-    different surroundings of one anchor a task compares at a time.
+    surroundings of one anchor meet in a task.
     """
 
     length: int = 50
     head: int = 20
     passes: int = 2
-    members: int = 200_000
+    members: int = 20_000
 
 
 def string_hashes(data: np.ndarray, n: int, length: int) -> np.ndarray:
@@ -197,7 +200,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kinds = np.add.reduceat(of_both.astype(np.int64), at)
             repeated = d != d[of_both][np.cumsum(of_both) - 1]
             gone[live] = repeated
-            members[live] = np.where(~repeated & shared[group] & (kinds[group] > 1), kinds[group], 0)
+            differing = ~repeated & shared[group] & (kinds[group] > 1)
+            members[live] = np.where(differing, np.add.reduceat(differing.astype(np.int64), at)[group], 0)
         keep = gone | (members > 0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c[keep]) for c in (doc, start, end, head, members)],
@@ -229,34 +233,98 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "spans", "asked"])
 
 
+def _windows(how: Repeats, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows within some texts: the text, the place in it and the hash."""
+    (piece,) = pieces(texts, piece_bytes=1 << 60)
+    row = np.repeat(np.arange(piece.n), np.diff(piece.bounds))
+    data = np.concatenate([piece.data, np.zeros(how.length, np.uint8)])
+    at = np.flatnonzero(piece.bounds[row + 1] - np.arange(piece.size) >= how.length)
+    row = row[at]
+    return row, at - piece.bounds[row], string_hashes(data, piece.size, how.length)[at]
+
+
+def _later_copies(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which windows a document with a smaller id has too."""
+    order = np.lexsort((doc, window))
+    first = _firsts(window[order])
+    later = np.zeros(len(window), dtype=bool)
+    later[order] = doc[order] != doc[order][first][np.cumsum(first) - 1] if len(window) else first
+    return later
+
+
+def _joined(how: Repeats, row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows at consecutive places of a text as spans: text, start and end."""
+    begins = np.append(True, (place[1:] != place[:-1] + 1) | (row[1:] != row[:-1]))[:len(row)]
+    ends = np.append(begins[1:], True)[:len(row)]
+    return row[begins], place[begins], place[ends] + how.length
+
+
 def _compare_windows(how: Repeats):
     """Step 3: of the texts around one head, the windows that a smaller id has too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete_groups(batches):
-            cell, share, shares, doc, start = (table.column(k).to_numpy() for k in range(5))
-            (piece,) = pieces(table.column(5), piece_bytes=1 << 60)
-            row = np.repeat(np.arange(piece.n), np.diff(piece.bounds))
-            data = np.concatenate([piece.data, np.zeros(how.length, np.uint8)])
-            window = string_hashes(data, piece.size, how.length)
-            at = np.flatnonzero(piece.bounds[row + 1] - np.arange(piece.size) >= how.length)
-            at = at[window[at] % shares[row[at]].astype(np.uint64) == share[row[at]].astype(np.uint64)]
-            row, window = row[at], mix(window[at] ^ cell[row[at]].view(np.uint64) * MIX_A)
-            order = np.lexsort((doc[row], window))
-            first = _firsts(window[order])
-            smallest = np.empty(len(at), dtype=np.int64)
-            smallest[order] = doc[row[order]][first][np.cumsum(first) - 1] if len(at) else 0
-            gone = smallest != doc[row]
-            at, row = at[gone], row[gone]
-            begins = np.append(True, (at[1:] != at[:-1] + 1) | (row[1:] != row[:-1]))[:len(at)]
-            ends = np.append(begins[1:], True)[:len(at)]
-            offset = start[row] - piece.bounds[row]
+            head, doc, start = (table.column(k).to_numpy() for k in range(3))
+            row, place, window = _windows(how, table.column(3))
+            gone = _later_copies(mix(window ^ head[row].view(np.uint64) * MIX_A), doc[row])
+            row, begin, end = _joined(how, row[gone], place[gone])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row[begins]]), pa.array((at + offset)[begins].astype(np.int32)),
-                 pa.array((at + offset)[ends].astype(np.int32) + np.int32(how.length))],
-                names=["id", "start", "end"])
+                [pa.array(doc[row]), pa.array((begin + start[row]).astype(np.int32)),
+                 pa.array((end + start[row]).astype(np.int32))], names=["id", "start", "end"])
     return run
 
 
+def _deal_windows(how: Repeats, at_once: int = 20_000):
+    """Step 3 for anchors with many surroundings: their windows by hash, copies
+    among ``at_once`` surroundings settled at once."""
+    def deal(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        doc, start = table.column(1).to_numpy(), table.column(2).to_numpy()
+        row, place, window = _windows(how, table.column(3))
+        gone = _later_copies(window, doc[row])
+        settled, begin, end = _joined(how, row[gone], place[gone])
+        row, place, window = row[~gone], place[~gone], window[~gone]
+        # Settled spans are spread by document.
+        for key, row, begin, end, open_ in (
+                (mix(doc[settled].astype(np.uint64) * MIX_A), settled, begin, end, False),
+                (window, row, place, place + how.length, True)):
+            for a in range(0, len(key), 100_000):
+                part = slice(a, a + 100_000)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[part].view(np.int64)), pa.array(doc[row[part]]),
+                     pa.array((begin[part] + start[row[part]]).astype(np.int32)),
+                     pa.array((end[part] + start[row[part]]).astype(np.int32)),
+                     pa.array(np.full(len(key[part]), open_))], names=["window", "id", "start", "end", "open"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in _cut_surroundings(batches):
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield from deal(held)
+                held = []
+        if sum(map(len, held)):
+            yield from deal(held)
+    return run
+
+
+def _settle_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of windows sorted by hash and id, those that a smaller id has too, and all settled spans."""
+    last, smallest = None, None
+    for batch in batches:
+        open_ = batch.column(4).to_numpy(zero_copy_only=False)
+        window, doc = (batch.column(k).to_numpy()[open_] for k in (0, 1))
+        gone = ~open_
+        if len(window):
+            first = _firsts(window)
+            least = doc[first]
+            if last == window[0]:
+                least[0] = smallest
+            gone[open_] = doc != least[np.cumsum(first) - 1]
+            last, smallest = window[-1], least[-1]
+        yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(gone)) for k in (1, 2, 3)],
+                                         names=["id", "start", "end"])
+
+
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the surroundings that are asked for, one row each."""
     for batch in batches:
@@ -264,14 +332,14 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             asked = batch.column(2).slice(piece.first, piece.n)
             values = asked.flatten()
             text = np.repeat(np.arange(piece.n), asked.value_lengths().to_numpy())
-            start, end, head, members = (values.field(k).to_numpy() for k in ("start", "end", "head", "members"))
+            start, end, head = (values.field(k).to_numpy() for k in ("start", "end", "head"))
             begin = piece.bounds[text]
             raw = piece.data.tobytes()
             cut = [raw[a:b] for a, b in zip((begin + start).tolist(), (begin + end).tolist())]
             ids = batch.column(0).to_numpy(zero_copy_only=False)[piece.first + text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(head), pa.array(members), pa.array(ids), pa.array(start), pa.array(cut, pa.binary())],
-                names=["head", "members", "id", "start", "text"])
+                [pa.array(head), pa.array(ids), pa.array(start), pa.array(cut, pa.binary())],
+                names=["head", "id", "start", "text"])
 
 
 def repeated_spans(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
@@ -289,18 +357,22 @@ def repeated_spans(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
         per_doc = stored(per_doc.mapInArrow(_gather, f"id bigint, spans {_SPAN_LIST}, asked {_ASKED}"))
         found = per_doc if found is None else found.unionByName(per_doc)
 
-    asked = found.filter(F.size("asked") > 0).select("id", "asked")
-    key = F.xxhash64("id")
-    texts = maybe_in(docs, key, key_filter(asked, key), "__in").filter("__in").select("id", "text")
-    around = texts.join(asked, "id").select("id", "text", "asked").mapInArrow(
-        _cut_surroundings, "head bigint, members bigint, id bigint, start int, text binary")
-    shares = F.ceil(F.col("members") / how.members).cast("long")
-    dealt = around.withColumn("shares", shares).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    ends = (dealt.select(F.xxhash64("head", "share").alias("cell"), F.col("share").cast("long").alias("share"),
-                         "shares", "id", "start", "text", "head")
-            .withColumn("cell", F.col("cell")).repartition("cell").sortWithinPartitions("cell")
-            .select("cell", "share", "shares", "id", "start", "text")
+    def texts_asked(which: Callable) -> DataFrame:
+        asked = found.select("id", F.filter("asked", which).alias("asked")).filter(F.size("asked") > 0)
+        key = F.xxhash64("id")
+        texts = maybe_in(docs, key, key_filter(asked, key), "__in").filter("__in").select("id", "text")
+        return texts.join(asked, "id").select("id", "text", "asked")
+
+    ends = (texts_asked(lambda a: a["members"] <= how.members)
+            .mapInArrow(_cut_surroundings, "head bigint, id bigint, start int, text binary")
+            .repartition("head").sortWithinPartitions("head")
             .mapInArrow(_compare_windows(how), "id bigint, start int, end int"))
+    if not found.filter(F.exists("asked", lambda a: a["members"] > how.members)).isEmpty():
+        ends = ends.unionByName(
+            texts_asked(lambda a: a["members"] > how.members)
+            .mapInArrow(_deal_windows(how), "window bigint, id bigint, start int, end int, open boolean")
+            .repartition("window").sortWithinPartitions("window", "id")
+            .mapInArrow(_settle_windows, "id bigint, start int, end int"))
     spans = found.select("id", F.explode("spans").alias("span")).select("id", "span.*").unionByName(ends)
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 

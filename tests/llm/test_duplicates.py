@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from riverbend.llm import repeated_text
 from riverbend.llm.exact_dedup import EXACT_COPIES_SQL, document_copies, exact_duplicates
 from riverbend.llm.near_dedup import NearDuplicates, near_duplicate_documents, near_duplicates
 from riverbend.llm.repeated_text import Repeats, remove_repeats
@@ -107,6 +108,29 @@ def test_repeated_text_matches_brute_force(spark, sf001, how):
         == _without_repeats(_texts(docs), how.length)
 
 
+def test_surroundings_that_meet_in_a_task_are_bounded(spark, prose, monkeypatch):
+    """Made-up documents that share a passage between different texts."""
+    compare = repeated_text._compare_windows
+
+    def checked(how):
+        run = compare(how)
+
+        def bounded(batches):
+            batches = list(batches)
+            heads = [head for batch in batches for head in batch.column(0).to_pylist()]
+            if any(heads.count(head) > how.members for head in set(heads)):
+                raise ValueError("too many surroundings of one anchor in a task")
+            yield from run(iter(batches))
+        return bounded
+
+    monkeypatch.setattr(repeated_text, "_compare_windows", checked)
+    texts = {i: f"{prose(i, 9)} {prose(99, 30)} {prose(50 + i, 9)}" for i in range(40)}
+    rows = remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                          how=Repeats(members=10)).collect()
+    assert {r["doc_id"]: (r["n_bytes"], [tuple(s) for s in r["removed"]], bytes(r["kept"])) for r in rows} \
+        == _without_repeats(texts, 50)
+
+
 def test_repeated_text_of_odd_rows(odd_documents, no_documents):
     rows = remove_repeats(odd_documents).collect()
     texts = {doc: text for doc, text in _texts(odd_documents).items() if doc is not None}
