@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from riverbend.llm.packed import slices
 from riverbend.session import ship_package
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)",
-                     re.DOTALL | re.IGNORECASE)
+# Of a head only the title is text, so it needn't be known where the head ends; many pages don't say.
+# Scripts, styles and comments that aren't closed run to the end of the page, other elements don't.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|"
+                     r"<(noscript|template|svg|title)\b[^>]*>.*?</\2\s*>", re.DOTALL | re.IGNORECASE)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|"
                     r"header|hr|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul)\b[^>]*>",
                     re.IGNORECASE)

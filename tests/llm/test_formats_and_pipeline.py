@@ -6,13 +6,14 @@ import re
 from collections import defaultdict
 
 import corpus_pipeline
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from riverbend.llm.chat_format import CONTROL_STRINGS, format_chats, format_conversations, read_turns, write_turns
 from riverbend.llm.decontamination import contaminated_documents, find_contamination, remove_contamination
 from riverbend.llm.mixing import mix_sources
-from riverbend.llm.warc import build_derivatives, warc_bytes
+from riverbend.llm.warc import build_derivatives, plain_text, warc_bytes
 
 pieces = st.one_of(st.text(), st.sampled_from([*CONTROL_STRINGS, "\\", "\n", "<\\s>", "[\\\\INST]"]))
 
@@ -54,6 +55,16 @@ def test_conversations_match_their_rows(spark, odd):
     assert not turns
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>one<p>two", "one\ntwo"),
+    ("<head><title>T</title><style>p {}</style><p>one</p>two", "one\ntwo"),
+    ("<head><title>T</title></head>one<template>two", "onetwo"),
+    ("<head><script>var a = '<p>one'", ""),
+])
+def test_text_of_pages_with_unclosed_elements(page, text):
+    assert plain_text(page) == text
+
+
 def test_archive_derivatives(spark):
     page = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Served-By: a\r\n\r\n"
             "<html><head><title>T &amp; x</title><script>var a='<p>'</script></head>"
