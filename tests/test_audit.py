@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck
+from duckdb_results import assert_same_rows, duck
 from riverbend.functions.logs import parse_audit
 from riverbend.plans import audit
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from duckdb_results import assert_same_rows, duck
 from riverbend.plans import audit
 from riverbend.sources.topic import TopicSource
 from riverbend.streaming import audit_stream as st

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import assert_same_rows, duck
+from duckdb_results import assert_same_rows, duck
 
 from riverbend.plans import audit, salaries, stocks, words
 

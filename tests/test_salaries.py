@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from duckdb_results import assert_same_rows, duck
 from riverbend.plans import salaries as s
 
 CASES = [

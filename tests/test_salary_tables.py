@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from duckdb_results import assert_same_rows, duck
 from riverbend.plans import salaries as s
 from riverbend.plans import salary_tables as t
 from riverbend.session import unique_name

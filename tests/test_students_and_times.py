@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck
+from duckdb_results import assert_same_rows, duck
 from riverbend.operators.kmeans import lloyd_1d
 from riverbend.plans import students, timestamps
 
