@@ -72,7 +72,7 @@ def check_whitened(result, vectors, components=4):
         wanted /= math.sqrt(values[-component])
         got = np.array([r["whitened"] for r in own])
         assert np.abs(got * np.sign(got @ wanted) - wanted).max() < 1e-9
-        assert {r["explained"] for r in own} == {pytest.approx(values[-component] / values.sum())}
+        assert all(r["explained"] == pytest.approx(values[-component] / values.sum()) for r in own)
     assert all(r["deviation"] == ((n * vectors[r["vec_id"]] - total) ** 2).sum() and r["n"] == n for r in rows)
     assert max((r["identity_error"] for r in rows), default=0) < 1e-9
     return rows
