@@ -27,6 +27,8 @@ from riverbend.session import ship_package
 
 #: Corrections double the right digits, so from single precision two or three do.
 MAX_CORRECTIONS = 20
+#: Tasks that add up the sums of all others.
+SUMMING_TASKS = 8
 LONG_MAX = 2.0 ** 63
 
 
@@ -82,20 +84,25 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _summed(vectors: DataFrame, of_batch) -> np.ndarray:
     """The sum over all rows of an array that ``of_batch`` makes of a batch.
 
-    Each task sends one array, and Spark adds them up entry by entry.  Sums of
-    whole numbers are exact up to 2 ** 53.
+    Each task sends one array, a few tasks add those up, and the driver adds up
+    what they send.  Sums of whole numbers are exact up to 2 ** 53.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in slices(batches, 4096):
-            part = of_batch(batch.column("vector"))
-            total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())],
-                                             names=["place", "value"])
-
-    sums = vectors.select("vector").mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value"))
-    return np.array([value for _, value in sorted(sums.collect())])
+    def adding(to_array):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in slices(batches, 4096):
+                part = to_array(batch.column(0))
+                total = part if total is None else total + part
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], names=["sums"])
+        return run
+
+    def rows_added(sums: pa.Array) -> np.ndarray:
+        return sums.flatten().to_numpy().reshape(len(sums), -1).sum(axis=0)
+
+    sums = vectors.select("vector").mapInArrow(adding(of_batch), "sums array<double>")
+    last = sums.repartition(SUMMING_TASKS).mapInArrow(adding(rows_added), "sums array<double>")
+    return np.sum([row["sums"] for row in last.collect()], axis=0)
 
 
 def whiten(rows: DataFrame, components: int = 4, id_col: str = "vec_id") -> DataFrame:
