@@ -94,9 +94,8 @@ class TopicSink:
         return spark.read.schema("key string, value string").parquet(self.path)
 
 
-def table_topic(spark: SparkSession, tables_dir: str, name: str,
-                max_files_per_trigger: int | None = FILES_PER_BATCH) -> TopicSource:
-    """A topic captured as the Parquet table ``{tables_dir}/{name}.parquet``.
+def _stored_table(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream the Parquet table ``{tables_dir}/{name}.parquet`` from, and the file to pick in it.
 
     The table may be a folder of part files, as Spark writes it, or one file.  A
     stream reads folders only, so a single file is picked out of its folder by name.
@@ -104,6 +103,18 @@ def table_topic(spark: SparkSession, tables_dir: str, name: str,
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
-    if status.isDirectory():
-        return TopicSource.files(path, max_files_per_trigger=max_files_per_trigger)
-    return TopicSource.files(tables_dir, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    return (path, None) if status.isDirectory() else (tables_dir, f"{name}.parquet")
+
+
+def table_topic(spark: SparkSession, tables_dir: str, name: str,
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> TopicSource:
+    """A topic captured as the Parquet table ``{tables_dir}/{name}.parquet``."""
+    folder, glob = _stored_table(spark, tables_dir, name)
+    return TopicSource.files(folder, glob=glob, max_files_per_trigger=max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """Any Parquet table as a stream of its rows."""
+    folder, glob = _stored_table(spark, tables_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).parquet(folder)
