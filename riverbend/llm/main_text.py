@@ -109,8 +109,8 @@ def text_blocks(page: str) -> list[Block]:
         top = top.parent
 
     for kind, value, given in tokens(page):
-        if kind == "text":
-            if top.prose:
+        if kind in ("text", "raw"):
+            if kind == "text" and top.prose:
                 blocks[-1].parts.append(value)
                 blocks[-1].linked += len(value) if in_link else 0
             continue

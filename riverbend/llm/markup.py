@@ -15,11 +15,11 @@ RAW_TEXT = set("script style title textarea iframe noembed noframes xmp".split()
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """The page's parts in order: ``("text", decoded text, "")``, ``("start", tag, attributes)``
-    and ``("end", tag, "")``, tags in lower case.
+    and ``("end", tag, "")``, tags in lower case, and ``("raw", source, "")`` for what ``RAW_TEXT``
+    elements hold.
 
-    Comments and declarations are left out, and so is the content of ``RAW_TEXT``
-    elements.  A comment, such an element or a tag that never ends takes the rest
-    of the page with it, as in a browser.
+    Comments and declarations are left out.  A comment, a raw element or a tag
+    that never ends takes the rest of the page with it, as in a browser.
     """
     at, end = 0, len(page)
     while at < end:
@@ -51,9 +51,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "start", name, tag.group(3)
         if name in RAW_TEXT:
             close = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(page, at)
-            if close is None:
-                return
-            at = close.start()
+            stop = close.start() if close else end
+            yield "raw", page[at:stop], ""
+            at = stop
 
 
 def attributes(text: str) -> dict[str, str]:

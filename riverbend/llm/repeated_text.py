@@ -116,12 +116,13 @@ def anchors(piece: Piece, how: Repeats) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, np.uint64) for _ in range(5))
     text_end = np.repeat(piece.bounds[1:].astype(np.int32), np.diff(piece.bounds))
     left = text_end - np.arange(n, dtype=np.int32)
-    rank = string_ranks(piece.data[:n], how.head)
-    rank[left < how.head] = np.iinfo(np.uint32).max
+    most = np.iinfo(np.uint32).max
+    rank = np.clip(string_ranks(piece.data[:n], how.head), 1, most - 1)  # 0 and the largest mark places without a string
+    rank[left < how.head] = most
     least = _reduce_ahead(rank, reach + 1, np.minimum)
     least[left < how.length] = 0
     largest = _reduce_ahead(least[::-1], reach + 1, np.maximum)[::-1]
-    at = np.flatnonzero((largest == rank) & (rank != 0))
+    at = np.flatnonzero(largest == rank)
     text = np.searchsorted(piece.bounds, at, side="right") - 1
     start = np.maximum(at - reach, piece.bounds[text])
     end = np.minimum(at + how.length, text_end[at])

@@ -14,26 +14,25 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.llm.markup import tokens
 from riverbend.llm.packed import slices
 from riverbend.session import ship_package
 
-# Of a head only the title is text, so it needn't be known where the head ends; many pages don't say.
-# Scripts, styles and comments that aren't closed run to the end of the page, other elements don't.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|"
-                     r"<(noscript|template|svg|title)\b[^>]*>.*?</\2\s*>", re.DOTALL | re.IGNORECASE)
-_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|"
-                    r"header|hr|li|main|nav|ol|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul)\b[^>]*>",
-                    re.IGNORECASE)
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
+#: Elements whose text isn't shown.  One that is never closed hides nothing.
+HIDDEN = set("noscript template svg".split())
+BREAKS = set("""address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr
+                li main nav ol p pre section table tbody td tfoot th thead title tr ul""".split())
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
 
@@ -65,6 +64,52 @@ def split_http(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def unchunk(body: bytes) -> bytes:
+    """Undo chunked transfer.  Archives often store bodies that are whole again, and those stay as they are."""
+    parts, at = [], 0
+    while at < len(body):
+        size = _CHUNK_SIZE.match(body, at)
+        if size is None:
+            return b"".join(parts) if parts else body
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts)
+
+
+def unpack_body(body: bytes, http: dict[str, str]) -> bytes:
+    """The body as the page's author sent it: not chunked and not compressed.
+
+    A compressed body that is cut off gives what can be read of it.  One that
+    isn't compressed after all stays as it is, and one packed by a method other
+    than gzip, deflate and zstd reads as empty.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = unchunk(body)
+    for method in reversed(http.get("content-encoding", "").lower().replace(" ", "").split(",")):
+        if method in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+            body = _inflate(body, 31)
+        elif method == "deflate":
+            body = _inflate(body, 15) or _inflate(body, -15) or body
+        elif method == "zstd" and body.startswith(b"\x28\xb5\x2f\xfd"):
+            body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
+        elif method == "br" and not body.lstrip().startswith(b"<"):
+            body = b""
+    return body
+
+
+def _inflate(body: bytes, window: int) -> bytes:
+    unpacker, parts = zlib.decompressobj(window), []
+    try:
+        for first in range(0, len(body), 1 << 16):
+            parts.append(unpacker.decompress(body[first:first + (1 << 16)]))
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
 def decode_body(body: bytes, content_type: str) -> str:
     """The body as text, by the charset of the header, else of the page, else UTF-8."""
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:2048].decode("latin-1"))
@@ -74,28 +119,44 @@ def decode_body(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", errors="replace")
 
 
-def plain_text(page: str) -> str:
-    """The visible text of a page, one line per block of it."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+def read_page(page: str) -> tuple[str, str]:
+    """The title of a page and its visible text, one line per block of it."""
+    parts: list[str] = []
+    hidden, title, last = "", None, ""
+    for kind, value, _ in tokens(page):
+        if kind == "text":
+            parts.append(value)
+        elif kind == "raw":
+            if last == "title" and title is None:
+                title = value
+        elif value in HIDDEN:
+            if kind == "start" and not hidden:
+                hidden, shown = value, len(parts)
+            elif kind == "end" and value == hidden:
+                parts[shown:] = [" "]
+                hidden = ""
+        elif value in BREAKS:
+            parts.append("\n")
+        last = value
+    return " ".join(html.unescape(title or "").split()), _LINES.sub("\n", _BLANKS.sub(" ", "".join(parts))).strip()
 
 
 def derivatives(headers: dict[str, str], block: bytes) -> list[tuple[str, dict[str, str], bytes]]:
     """The metadata and the conversion record of one response: type, headers, block."""
     source_id = headers.get("WARC-Record-ID", "")
     status, http, body = split_http(block)
-    content_type = http.get("content-type", "text/html")
-    page = decode_body(body, content_type) if re.match(r"text/|application/xhtml", content_type) else ""
-    title = _TITLE.search(page)
+    content_type = http.get("content-type", "text/html").lower()
+    is_text = content_type.startswith(("text/", "application/xhtml"))
+    title, text = read_page(decode_body(unpack_body(body, http), content_type)) if is_text else ("", "")
     facts = [("source-block-digest", headers.get("WARC-Block-Digest") or digest(block)),
              ("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(body)),
              ("http-status", status), *[(f"http-header-{name}", value) for name, value in http.items()],
-             ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+             ("title", title),
              ("content-length", str(len(body)))]
     about = "".join(f"{name}: {value}\r\n" for name, value in facts if value).encode()
     built = []
     for kind, kind_of_block, content in (("metadata", "application/warc-fields", about),
-                                         ("conversion", "text/plain; charset=utf-8", plain_text(page).encode())):
+                                         ("conversion", "text/plain; charset=utf-8", text.encode())):
         own = {"WARC-Type": kind, "WARC-Record-ID": derived_id(source_id, kind), "WARC-Refers-To": source_id}
         own |= {name: headers[name] for name in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID")
                 if headers.get(name)}

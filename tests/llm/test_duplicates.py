@@ -3,11 +3,14 @@
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riverbend.llm import repeated_text
 from riverbend.llm.exact_dedup import EXACT_COPIES_SQL, document_copies, exact_duplicates
 from riverbend.llm.near_dedup import NearDuplicates, near_duplicate_documents, near_duplicates
+from riverbend.llm.packed import pieces
 from riverbend.llm.repeated_text import Repeats, remove_repeats
 
 
@@ -148,3 +151,16 @@ def test_near_copies_of_the_tables_are_consistent(spark, odd):
     rows = near_duplicate_documents(spark, odd).collect()
     kept = {r["doc_id"] for r in rows if r["kept"]}
     assert {r["component_id"] for r in rows} == kept
+
+
+def test_a_string_of_rank_zero_is_an_anchor(monkeypatch):
+    """The ranks are shifted so that one string of the passage gets the least or the largest of all ranks."""
+    passage = "".join(chr(97 + i * i % 23) for i in range(50)).encode()
+    piece = next(pieces(pa.array([passage, passage])))
+    plain = repeated_text.string_ranks
+    for place in range(31):
+        for rank in (0, 2 ** 32 - 1):
+            shift = np.uint32(rank) - plain(piece.data[:piece.size], 20)[place:place + 1]
+            monkeypatch.setattr(repeated_text, "string_ranks", lambda data, length: plain(data, length) + shift)
+            text = repeated_text.anchors(piece, Repeats())[2]
+            assert set(text.tolist()) == {0, 1}

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from riverbend.llm.chat_format import CONTROL_STRINGS, format_chats, format_conversations, read_turns, write_turns
 from riverbend.llm.decontamination import contaminated_documents, find_contamination, remove_contamination
 from riverbend.llm.mixing import mix_sources
-from riverbend.llm.warc import build_derivatives, plain_text, warc_bytes
+from riverbend.llm.warc import build_derivatives, read_page, warc_bytes
 
 pieces = st.one_of(st.text(), st.sampled_from([*CONTROL_STRINGS, "\\", "\n", "<\\s>", "[\\\\INST]"]))
 
@@ -62,7 +62,7 @@ def test_conversations_match_their_rows(spark, odd):
     ("<head><script>var a = '<p>one'", ""),
 ])
 def test_text_of_pages_with_unclosed_elements(page, text):
-    assert plain_text(page) == text
+    assert read_page(page)[1] == text
 
 
 def test_archive_derivatives(spark):

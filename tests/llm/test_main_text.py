@@ -73,7 +73,7 @@ def test_time_grows_with_length_only(part):
 def test_tokens_and_attributes():
     assert list(tokens("<P Class='a b' ID=x>t&lt;</p><TITLE><b></title>")) == [
         ("start", "p", " Class='a b' ID=x"), ("text", "t<", ""), ("end", "p", ""), ("start", "title", ""),
-        ("end", "title", "")]
+        ("raw", "<b>", ""), ("end", "title", "")]
     assert attributes(" Class='a b' ID=x hidden id=y") == {"class": "a b", "id": "x", "hidden": ""}
 
 
