@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
+from riverbend.llm.labelled import stretches
 from riverbend.llm.packed import Piece, id_and, pieces, slices
 from riverbend.session import ship_package
 
@@ -41,7 +42,7 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
 
     Takes the ``texts`` documents per language with the smallest id hash and
     keeps at most ``chars`` characters of their joined text, so the sample has
-    the same bound for any input.  Rows without text or language are ignored.
+    the same bound for any input.  Long texts give stretches from all over them.  Rows without text or language are ignored.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                            F.xxhash64(F.col(id_col)).alias("pick"))
@@ -49,7 +50,7 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     order = Window.partitionBy("lang").orderBy("pick", "text")
     share = max(1, 4 * chars // texts)
-    taken = (rows.withColumn("text", F.substring("text", 1, share))
+    taken = (rows.withColumn("text", stretches("text", share))
              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= texts)
              .orderBy("lang", "rank").collect())
     joined: dict[str, str] = {}

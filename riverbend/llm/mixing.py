@@ -13,11 +13,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.llm.stored import stored
+
 SEED = 20_240
 TEMPERATURE = 0.5
 LARGEST_RATE = 32.0
 #: Enough steps for a rate of 32: more than 120 has a chance below 1e-30.
 STEPS = 120
+#: Sources whose rates, a kilobyte each, are sent to every task.
+BROADCAST_SOURCES = 50_000
 
 
 def repetition_rates(docs: DataFrame, source_col: str, weights: Mapping[str, float] | None = None,
@@ -70,8 +74,10 @@ def mix_sources(docs: DataFrame, source_col: str = "source", id_col: str = "doc_
     rates = repetition_rates(docs, source_col, weights, temperature)
     # Large rates are split into a sum of small ones, which keeps exp(-rate) away from zero.
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_RATE), F.lit(1)).cast("int")
-    steps = rates.select("__source", parts.alias("__parts"),
-                         _poisson_steps(F.col("rate") / parts).alias("__steps")).filter("rate > 0")
+    steps = stored(rates.select("__source", parts.alias("__parts"), _poisson_steps(F.col("rate") / parts).alias("__steps"))
+                   .filter("rate > 0"))
+    if steps.count() <= BROADCAST_SOURCES:  # texts then move only once, when they are shuffled
+        steps = F.broadcast(steps)
     joined = docs.join(steps, F.col(source_col).eqNullSafe(F.col("__source")))
 
     def draw(part):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riverbend.llm.labelled import labelled_sample, stretches
 from riverbend.llm.language_id import document_languages, identify_languages
 from riverbend.llm.quality import Lines, QualityModel, document_quality, fit_quality, marginals, score_quality
 from riverbend.llm.toxicity import (WindowGains, document_toxicity, drop_toxic, fit_toxicity, gaining_shares,
@@ -111,3 +112,24 @@ def test_toxicity_of_odd_texts(odd_documents, no_documents, examples):
     assert len(rows) == odd_documents.count() and not any(r["predicted"] for r in rows)
     assert drop_toxic(odd_documents, model).count() == len(rows)
     assert score_toxicity(no_documents, model).count() == 0
+
+
+def test_toxic_documents_are_found_in_every_language(spark):
+    """At this size there are enough toxic texts in each language to learn from and to look for."""
+    tables = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    rows = document_toxicity(spark, tables).filter("held_out").join(labels, "doc_id").join(docs, "doc_id").collect()
+    for lang in ("de", "en", "es", "fr"):
+        assert np.mean([r["predicted"] for r in rows if r["toxic"] == 1 and r["lang"] == lang]) > 0.8
+    assert np.mean([r["predicted"] for r in rows if r["toxic"] == 0]) < 0.03
+
+
+def test_samples_reach_the_end_of_long_texts(spark):
+    text = "a" * 5000 + "b" * 5000 + "end"
+    docs = spark.createDataFrame([(1, text), (2, "short"), (3, None), (4, "")], "doc_id long, text string")
+    got = {r[0]: r[1] for r in docs.select("doc_id", stretches("text", 800)).collect()}
+    assert got[1].startswith("a" * 100) and got[1].endswith("bend") and len(got[1]) == 807
+    assert (got[2], got[3], got[4]) == ("short", None, "")
+    labels = docs.selectExpr("doc_id", "1 as toxic")
+    assert sorted(len(t) for t in labelled_sample(docs, labels, "toxic", 10, 80)[1]) == [0, 5, 87]
