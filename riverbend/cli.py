@@ -16,9 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.plans import (audit, keyed_cells, salaries, salary_tables, stocks, students, timestamps,
-                             visits, words)
+                             visit_table, visits, words)
 from riverbend.session import build_session
-from riverbend.streaming import audit_stream, sentences
+from riverbend.streaming import audit_stream, gender_index, sentences
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stock_yearly_summary": stocks.stock_yearly_summary,
@@ -63,9 +63,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "compact_changes_minor": salaries.compact_changes_minor,
     "compact_changes_major": salaries.compact_changes_major,
     "covering_index_by_gender": salaries.covering_index_query,
+    "gender_index_upkeep": gender_index.gender_index_upkeep,
+    "visit_records_table": visit_table.visit_records_table,
+    "word_requests_answered_live": sentences.word_requests_answered_live,
+    "rolling_top_words": sentences.rolling_top_words,
     "assign_sequence_ids": salaries.assign_sequence_ids,
     "load_salary_file_to_database": salaries.load_salary_file_to_database_rows,
-    "transactional_salary_edits": salary_tables.transactional_salary_edits,
     "table_file_report": salary_tables.table_file_report,
     "import_salaries_to_orc": salary_tables.import_salaries_to_orc,
     "kmeans_1d": students.kmeans_1d,

@@ -15,6 +15,8 @@ INVALID_DATE = "Invalid Date"
 SHIFT_DEFAULT = "2014-01-01 00:00:00"
 
 _YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 _MDY_HMS = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})-([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
@@ -55,6 +57,21 @@ def parse_mdy_hms(c: Column | str) -> Column:
     return F.when(s.rlike(_MDY_HMS) & (second < 60), ts)
 
 
+def parse_mdy_hm(c: Column | str) -> Column:
+    """``M/d/yyyy H:mm`` text in UTC as a timestamp, else null."""
+    s = _col(c)
+    month, day, year, hour, minute = (_group(s, _MDY_HM, i) for i in range(1, 6))
+    ts = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
+    return F.when(s.rlike(_MDY_HM), ts)
+
+
+def parse_mdy(c: Column | str) -> Column:
+    """``M/d/yyyy`` text as a date, else null."""
+    s = _col(c)
+    month, day, year = (_group(s, _MDY, i) for i in range(1, 4))
+    return F.when(s.rlike(_MDY), F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))))
+
+
 def shift_timestamp_text(c: Column | str, hours: int = 3, default: str = SHIFT_DEFAULT) -> Column:
     """Parse ``MM-dd-yyyy-HH:mm:ss``, go back ``hours`` of elapsed time, format as
     ``yyyy-MM-dd HH:mm:ss``; null or unparsable text gives ``default``, never null."""

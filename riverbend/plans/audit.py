@@ -10,6 +10,8 @@ the traffic costs one row per task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from riverbend.sources.tables import read_table
 MESSAGE_KEY = ["partition", "offset"]
 
 
-def audit_records(messages: DataFrame) -> DataFrame:
-    """One row per distinct matching message: partition, offset, date, time, ip, command."""
+def audit_records(messages: DataFrame, columns: Sequence[str] = ("date", "time", "ip", "command")) -> DataFrame:
+    """One row per distinct matching message: partition, offset and ``columns``."""
     parsed = parse_audit(messages, keep=MESSAGE_KEY)
-    return parsed.distinct()  # copies of a message agree in every column
+    return parsed.select(*MESSAGE_KEY, *columns).distinct()  # copies of a message agree in every column
 
 
 def command_counts_hourly(records: DataFrame) -> DataFrame:
@@ -118,28 +120,28 @@ def path_usage(messages: DataFrame) -> DataFrame:
 
 # -- queries over the input tables -------------------------------------------
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_records(read_table(spark, tables_dir, "audit_messages"))
+def _records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return audit_records(read_table(spark, tables_dir, "audit_messages"), columns)
 
 
 def audit_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _records(spark, tables_dir)
+    return audit_records(read_table(spark, tables_dir, "audit_messages"))
 
 
 def audit_command_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return command_counts_hourly(_records(spark, tables_dir))
+    return command_counts_hourly(_records(spark, tables_dir, "date", "time", "command"))
 
 
 def audit_client_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return client_daily_activity(_records(spark, tables_dir))
+    return client_daily_activity(_records(spark, tables_dir, "date", "ip", "command"))
 
 
 def audit_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_clients(_records(spark, tables_dir))
+    return top_clients(_records(spark, tables_dir, "ip"))
 
 
 def audit_distinct_clients_per_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_clients_per_day(_records(spark, tables_dir))
+    return distinct_clients_per_day(_records(spark, tables_dir, "date", "ip"))
 
 
 def audit_delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def keyed_table_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_ordered_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return c.first_rows(import_salaries(_salaries(spark, tables_dir)), 5)
+    return c.first_rows(import_salaries_to_cells(spark, tables_dir), 5)
 
 
 def put_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,8 +176,11 @@ def import_database_to_orc(spark: SparkSession, url: str, source_table: str, key
 
 # -- queries over the input tables -------------------------------------------
 
-def transactional_salary_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = transactional_stage(read_table(spark, tables_dir, "salary_feed"))
+def edit_salary_files(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Declare the table ``name`` over the salary files in ``folder``, insert its rows into the
+    transactional table, edit and compact that, and print its files before and after."""
+    declare_external_table(spark, name, folder)
+    staged = transactional_stage(spark.table(name).withColumnRenamed("value", "line"))
     reports: list[DataFrame] = []
     result = transactional_edits(spark, staged, scratch_path(spark, "salaries-txn"), reports)
     for report in reports:

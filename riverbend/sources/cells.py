@@ -51,8 +51,9 @@ def scan_cells(cells: DataFrame, family: str, qualifiers: Mapping[str, str],
 
 def _typed(value: Column, spark_type: str) -> Column:
     if spark_type in ("int", "integer", "long", "bigint"):
-        # Cell text may hold a decimal; integer columns truncate toward zero.
-        return value.cast("double").cast(spark_type)
+        # Whole numbers are read as they are, as a double can't hold long ones; decimals are truncated toward zero.
+        return F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.cast(spark_type)).otherwise(
+            value.cast("double").cast(spark_type))
     return value.cast(spark_type)
 
 
@@ -69,9 +70,13 @@ def mapped_view(cells: DataFrame, key_name: str, key_type: str,
 
 
 def first_rows(cells: DataFrame, n: int) -> DataFrame:
-    """All cells of the first ``n`` row keys in string order (the limit counts rows)."""
-    keys = cells.select("row_key").distinct().orderBy("row_key").limit(n)
-    return cells.join(F.broadcast(keys), "row_key")
+    """All cells of the first ``n`` row keys in string order (the limit counts rows).
+
+    Finding the keys reads one column.  A stored table is sorted by key, so the
+    filter on those few keys then skips all files and row groups without them.
+    """
+    keys = [row["row_key"] for row in cells.select("row_key").distinct().orderBy("row_key").limit(n).collect()]
+    return cells.filter(F.col("row_key").isin(keys))
 
 
 def store_cells(cells: DataFrame, path: str, mode: str = "append") -> None:

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riverbend.operators.relational import show_all
 from riverbend.functions.logs import parse_audit
 from riverbend.sources.topic import TopicSource, table_topic
 from riverbend.session import scratch_path, unique_name
@@ -34,6 +33,8 @@ from riverbend.streaming.runner import (dedup_messages, drain, read_aggregate_st
 
 KEY = ["partition", "offset"]
 BATCH_SECONDS = 10
+#: Of each micro-batch, the latest counts are printed, so many rows at most; all are written.
+REPORT_ROWS = 50
 
 
 def batch_start(ts: str = "timestamp", seconds: int = BATCH_SECONDS):
@@ -57,15 +58,10 @@ def command_counts_per_batch(spark: SparkSession, source: TopicSource, output: s
         counts = batch.sparkSession.sql(
             f"SELECT batch_start, command, count(*) AS invocation_count FROM {view} "
             "GROUP BY batch_start, command")
-        if not show:
-            write_batch(counts, output, batch_id)
-            return
-        counts = counts.persist()
-        try:
-            show_all(counts.orderBy("batch_start", "command"))
-            write_batch(counts, output, batch_id)
-        finally:
-            counts.unpersist()
+        write_batch(counts, output, batch_id)
+        if show:
+            written = batch.sparkSession.read.parquet(f"{output}/batch_id={batch_id}")
+            written.orderBy(F.desc("batch_start"), F.desc("invocation_count"), "command").show(REPORT_ROWS, truncate=False)
 
     run_available(parsed_messages(spark, source), checkpoint, sink=per_batch)
     partial = read_batches(spark, output, "batch_start timestamp, command string, invocation_count long")

@@ -12,10 +12,11 @@ after a failure replaces its earlier output instead of duplicating it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,6 +75,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def rolling_text_sink(output: str, checkpoint: str, rotate_bytes: int,
+                      task_bytes: int = 64 << 20) -> Callable[[DataFrame, int], None]:
+    """A sink for one text column that starts a new file once ``rotate_bytes`` are written.
+
+    Each batch deals its lines over as many tasks as its size asks for.  A task
+    counts the bytes of its lines and cuts them into files where the count
+    passes a multiple of ``rotate_bytes``, so only a task's last file is
+    shorter.  A batch repeated after a failure replaces its own files, and
+    files of other runs in ``output`` stay.
+    """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        column = batch.columns[0]
+        batch = batch.persist()
+        try:
+            size = F.octet_length(column) + 1
+            total = batch.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+            dealt = batch.withColumn("task", F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+                                                    F.lit(total // task_bytes + 1)))
+            before = Window.partitionBy("task").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+            placed = dealt.withColumn("place", F.monotonically_increasing_id()).withColumn(
+                "file", F.floor(F.coalesce(F.sum(size).over(before), F.lit(0)) / rotate_bytes))
+            (placed.select(column, "task", "file").write.mode("overwrite").partitionBy("task", "file")
+             .text(f"{output}/run={run}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch outputs written by ``write_batch`` (with their ``batch_id``)."""
     return spark.read.schema(f"{schema}, batch_id long").parquet(path)

@@ -36,8 +36,11 @@ def test_load_into_table_visible_to_later_session(spark, tmp_dir):
     assert spark.newSession().table(name).count() == len(LINES)
 
 
-def test_transactional_edits_match_sql(spark, sf001):
-    assert_same_rows(t.transactional_salary_edits(spark, sf001), duck(t.TRANSACTIONAL_SALARY_EDITS_SQL, sf001))
+def test_transactional_edits_match_sql(spark, sf001, tmp_dir):
+    spark.read.parquet(f"{sf001}/salary_feed.parquet").select("line").write.text(f"{tmp_dir}/feed")
+    name = unique_name("staged")
+    assert_same_rows(t.edit_salary_files(spark, name, f"{tmp_dir}/feed"), duck(t.TRANSACTIONAL_SALARY_EDITS_SQL, sf001))
+    assert spark.table(name).count() == spark.read.parquet(f"{sf001}/salary_feed.parquet").count()
 
 
 def test_compaction_leaves_one_file_per_bucket(spark, tmp_dir):
