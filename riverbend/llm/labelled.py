@@ -32,8 +32,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     first, second = (marks.filter(F.col("label") == label).orderBy("place", "id").limit(per_class)
                      for label in (0, 1))
     picked = first.unionByName(second)
-    texts = docs.select(F.col(id_col).alias("id"), stretches(text_col, chars).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = (texts.filter(F.col("text").isNotNull()).join(F.broadcast(picked), "id")
-            .select("label", "place", "text").collect())
+            .select("label", "place", stretches("text", chars).alias("text")).collect())
     rows.sort(key=lambda row: (row["place"], row["text"]))
     return [r["text"] for r in rows if r["label"] == 0], [r["text"] for r in rows if r["label"] == 1]

@@ -50,9 +50,8 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     order = Window.partitionBy("lang").orderBy("pick", "text")
     share = max(1, 4 * chars // texts)
-    taken = (rows.withColumn("text", stretches("text", share))
-             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= texts)
-             .orderBy("lang", "rank").collect())
+    taken = (rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= texts)
+             .select("lang", "rank", stretches("text", share).alias("text")).orderBy("lang", "rank").collect())
     joined: dict[str, str] = {}
     for row in taken:
         joined[row["lang"]] = (joined.get(row["lang"], "") + " " + row["text"])[:chars]
