@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
-from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, id_and, pieces, slices, words
+from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, id_and, pieces, slices, small_batches, words
 from riverbend.session import ship_package
 
 WINDOW_WORDS = 10
@@ -158,6 +158,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     texts pass one after the other, so none outgrows a task's memory.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
                        F.array().cast(_FOUND).alias("spans"), F.array().cast("array<string>").alias("items"))
     schema = id_and(rows.schema["id"], f"text string, n_words bigint, spans {_FOUND}, items array<string>")

@@ -29,7 +29,8 @@ from pyspark.sql.types import StructField, StructType
 
 from riverbend.llm.components import connected_components
 from riverbend.llm.key_filter import key_filter, maybe_in
-from riverbend.llm.packed import MIX_A, NOT_BLANK, id_and, mix, pieces, shingle_hashes, slices, words
+from riverbend.llm.packed import (MIX_A, NOT_BLANK, id_and, mix, pieces, shingle_hashes, slices, small_batches,
+                                  words)
 from riverbend.llm.spread_join import spread_lookup
 from riverbend.llm.stored import stored
 from riverbend.session import ship_package
@@ -224,6 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = rows.filter(F.col("id").isNotNull())
     prints = stored(signatures(named, how))

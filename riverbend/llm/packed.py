@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 PIECE_BYTES = 1 << 18
@@ -37,6 +38,15 @@ NOT_BLANK = byte_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
 LETTER_OR_DIGIT = byte_class(lambda b: 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let this session hand rows to Python in batches of ``rows``.
+
+    Both sides hold a whole batch in memory, and texts of several kilobytes
+    make Spark's default of 10,000 rows a heavy one.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut batches into smaller ones, so that what is made of one stays small."""
     for batch in batches:
