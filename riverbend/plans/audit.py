@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbend.functions.logs import log_hour, log_second, parse_audit
@@ -39,6 +39,28 @@ def client_daily_activity(records: DataFrame) -> DataFrame:
         F.count("*").alias("requests"), F.countDistinct("command").alias("distinct_commands"))
 
 
+def client_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each client's requests cut into sessions where it was silent for ``gap_minutes`` or longer.
+
+    Two neighbouring requests within one slot of the clock as long as the gap are always of
+    one session.  So requests are first counted per slot, and only the slots of a
+    client are put in order: a busy client has no more of them than a quiet one.
+    """
+    gap = gap_minutes * 60
+    second = F.unix_seconds(log_second("date", "time"))
+    timed = records.select("ip", "command", second.alias("second")).filter("second is not null")
+    by_command = timed.groupBy("ip", F.floor(F.col("second") / gap).alias("slot"), "command").agg(
+        F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("requests"))
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    slots = by_command.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    silent = F.col("first") - F.lag("last").over(in_order)
+    begins = slots.withColumn("start", F.when(silent.isNull() | (silent >= gap), F.col("first")))
+    session = begins.select("ip", "slot", F.last("start", ignorenulls=True).over(in_order).alias("session"))
+    return by_command.join(session, ["ip", "slot"]).groupBy("ip", "session").agg(
+        F.timestamp_seconds(F.min("first")).alias("started"), F.timestamp_seconds(F.max("last")).alias("ended"),
+        F.sum("requests").alias("requests"), F.countDistinct("command").alias("distinct_commands")).drop("session")
+
+
 def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
     counts = records.groupBy("ip").agg(F.count("*").alias("requests"))
     return ranked_top_k(counts, [F.desc("requests"), F.asc("ip")], k)
@@ -136,6 +158,10 @@ def audit_client_daily_activity(spark: SparkSession, tables_dir: str) -> DataFra
     return client_daily_activity(_records(spark, tables_dir, "date", "ip", "command"))
 
 
+def audit_client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return client_sessions(audit_records(read_table(spark, tables_dir, "audit_messages")))
+
+
 def audit_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_clients(_records(spark, tables_dir, "ip"))
 
@@ -186,6 +212,16 @@ SELECT date, ip, count(*) AS requests, count(DISTINCT command) AS distinct_comma
 FROM ({AUDIT_RECORDS_SQL}) GROUP BY date, ip
 """
 
+AUDIT_CLIENT_SESSIONS_SQL = f"""
+WITH r AS (SELECT ip, command, try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S')::TIMESTAMP AS t
+           FROM ({AUDIT_RECORDS_SQL})),
+     g AS (SELECT *, t - lag(t) OVER (PARTITION BY ip ORDER BY t) AS silence FROM r WHERE t IS NOT NULL),
+     s AS (SELECT *, count(*) FILTER (WHERE silence >= INTERVAL 30 MINUTE)
+                     OVER (PARTITION BY ip ORDER BY t) AS session FROM g)
+SELECT ip, min(t) AS started, max(t) AS ended, count(*) AS requests, count(DISTINCT command) AS distinct_commands
+FROM s GROUP BY ip, session
+"""
+
 AUDIT_TOP_CLIENTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank, ip, requests
 FROM (SELECT ip, count(*) AS requests FROM ({AUDIT_RECORDS_SQL}) GROUP BY ip)

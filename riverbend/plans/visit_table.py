@@ -7,7 +7,7 @@ keeps its commas aside while the line is split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbend.functions.dates import parse_mdy, parse_mdy_hm
@@ -46,16 +46,41 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
         open_quote | (F.size("fields") < len(COLUMNS)), "broken").otherwise("record"))
 
 
+def visit_records(lines: DataFrame) -> DataFrame:
+    """The typed records among ``lines``."""
+    return sorted_lines(lines).filter("kind = 'record'").select(
+        *[_typed(name, F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(COLUMNS)])
+
+
 def load_visit_records(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Write the typed records among ``lines`` to ``table`` and broken lines to ``quarantine``; return the table."""
-    parsed = sorted_lines(lines)
-    records = parsed.filter("kind = 'record'").select(
-        *[_typed(name, F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(COLUMNS)])
-    records.write.parquet(table)
-    parsed.filter("kind = 'broken'").select("line").write.text(quarantine)
+    visit_records(lines).write.parquet(table)
+    sorted_lines(lines).filter("kind = 'broken'").select("line").write.text(quarantine)
     return lines.sparkSession.read.parquet(table)
 
 
 def visit_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "visit-records")
     return load_visit_records(read_table(spark, tables_dir, "visit_lines"), f"{run}/table", f"{run}/quarantine")
+
+
+def returning(records: DataFrame) -> DataFrame:
+    """Of the visitors who first came in a month, how many came again each number of months later.
+
+    A visitor is a pair of last and first name.  Its months are gathered in one
+    set, which the calendar bounds however often the visitor came.
+    """
+    month = (F.year("toa") * 12 + F.month("toa") - 1).alias("month")
+    visits = records.filter("toa is not null").select("namelast", "namefirst", month)
+    months = visits.groupBy("namelast", "namefirst").agg(F.collect_set("month").alias("months"))
+    came = months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = came.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(
+        F.count("*").alias("visitors"))
+    everyone = F.max("visitors").over(Window.partitionBy("first"))
+    return counts.select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("first_month"),
+        "months_later", "visitors", (F.col("visitors") / everyone).alias("share"))
+
+
+def returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returning(visit_records(read_table(spark, tables_dir, "visit_lines")))

@@ -6,13 +6,14 @@ from collections import defaultdict
 import pytest
 from duckdb_results import assert_same_rows, duck
 
-from riverbend.plans import audit, salaries, stocks, words
+from riverbend.plans import audit, salaries, stocks, visit_table, words
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_matches_sql(spark, request, tables):
     tables = request.getfixturevalue(tables)
     for query, sql in ((audit.audit_commands_per_user_daily, audit.AUDIT_COMMANDS_PER_USER_DAILY_SQL),
+                       (audit.audit_client_sessions, audit.AUDIT_CLIENT_SESSIONS_SQL),
                        (stocks.stock_moving_averages, stocks.STOCK_MOVING_AVERAGES_SQL),
                        (salaries.salary_row_history, salaries.SALARY_ROW_HISTORY_SQL)):
         assert_same_rows(query(spark, tables), duck(sql, tables))
@@ -47,3 +48,28 @@ def test_term_weights(spark, sf001):
         n = len(having[r["term"]])
         assert (r["occurrences"], r["files_with_term"]) == (counts[r["file_name"], r["term"]], n)
         assert r["weight"] == pytest.approx(r["occurrences"] * math.log(files / n))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_returning_visitors(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    months = defaultdict(set)
+    for row in visit_table.visit_records_table(spark, tables).select("namelast", "namefirst", "toa").collect():
+        if row["toa"] is not None:
+            months[row["namelast"], row["namefirst"]].add(row["toa"].year * 12 + row["toa"].month - 1)
+    expected = defaultdict(int)
+    for came in months.values():
+        for month in came:
+            expected[f"{min(came) // 12:04d}-{min(came) % 12 + 1:02d}", month - min(came)] += 1
+    found = visit_table.returning_visitors(spark, tables).collect()
+    assert {(r["first_month"], r["months_later"]): r["visitors"] for r in found} == expected and expected
+    assert all(r["share"] == r["visitors"] / expected[r["first_month"], 0] for r in found)
+
+
+def test_session_borders(spark):
+    """Made-up requests just below and at half an hour of silence."""
+    times = ["10:29:59", "10:59:58", "11:29:58", "11:29:58", "12:00:00"]
+    rows = [("2015-11-20", t, "10.0.0.9", "open") for t in times] + [("2015-02-30", "10:00:00", "10.0.0.9", "open")]
+    found = audit.client_sessions(spark.createDataFrame(rows, "date string, time string, ip string, command string"))
+    assert sorted((f"{r['started']:%H:%M:%S}", f"{r['ended']:%H:%M:%S}", r["requests"]) for r in found.collect()) == [
+        ("10:29:59", "10:59:58", 2), ("11:29:58", "11:29:58", 2), ("12:00:00", "12:00:00", 1)]
