@@ -115,7 +115,9 @@ def keyed_table_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_ordered_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return c.first_rows(import_salaries_to_cells(spark, tables_dir), 5)
+    path = scratch_path(spark, "cells")
+    c.store_cells(import_salaries(_salaries(spark, tables_dir)), path, mode="errorifexists")
+    return c.first_stored_rows(spark, path, f"{path}-first-keys", 5)
 
 
 def put_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ strings (``"10"`` before ``"9"``).
   a ``pivot`` over the listed qualifiers with ``max_by(value, ts)``, one
   partial aggregate, so often-changed rows cost one row per task.
 * ``mapped_view`` - a typed view over the cells from a column mapping.
-* ``first_rows`` - all cells of the first n row keys.
+* ``first_rows`` - all cells of the first n row keys; ``first_stored_rows`` opens
+  only the files that hold them, by a list of each file's first keys.
 * ``store_cells`` / ``put_cells`` - write cells; adding cells only appends files.
 """
 
@@ -17,10 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CELL_SCHEMA = "row_key string, family string, qualifier string, ts long, value string"
+FIRST_KEYS_SCHEMA = "file string, row_key string"
+#: So many of each file's smallest row keys are listed.
+KEYS_PER_FILE = 100
 
 
 def to_cells(df: DataFrame, key: str, family: str, columns: Mapping[str, str] | Sequence[str],
@@ -90,3 +94,36 @@ def store_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELL_SCHEMA).parquet(path)
+
+
+def list_first_keys(spark: SparkSession, path: str, listing: str) -> DataFrame:
+    """Add the smallest row keys of each file in ``path`` to ``listing``, reading only files not listed yet."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    if Path(listing).getFileSystem(spark._jsc.hadoopConfiguration()).exists(Path(listing)):
+        known = {row["file"] for row in spark.read.schema(FIRST_KEYS_SCHEMA).parquet(listing).select("file").distinct().collect()}
+    else:
+        known = set()
+    names = [file.rsplit("/", 1)[1] for file in read_cells(spark, path).inputFiles()]
+    new = [f"{path}/{name}" for name in names if name not in known]
+    if new or not known:
+        cells = spark.read.schema(CELL_SCHEMA).parquet(*(new or [path]))
+        keys = cells.select(F.col("_metadata.file_name").alias("file"), "row_key").distinct()
+        place = F.row_number().over(Window.partitionBy("file").orderBy("row_key"))
+        (keys.withColumn("place", place).filter(F.col("place") <= KEYS_PER_FILE).drop("place")
+         .write.mode("append").parquet(listing))
+    return spark.read.schema(FIRST_KEYS_SCHEMA).parquet(listing)
+
+
+def first_stored_rows(spark: SparkSession, path: str, listing: str, n: int) -> DataFrame:
+    """``first_rows`` of the cells stored in ``path``, reading only the files that hold them.
+
+    A key among the first ``n`` of all is among the first ``n`` of every file it is in, so
+    the listing names all its files.  For more keys than are listed a file, all files are read.
+    """
+    if n > KEYS_PER_FILE:
+        return first_rows(read_cells(spark, path), n)
+    listed = list_first_keys(spark, path, listing)
+    keys = [row["row_key"] for row in listed.select("row_key").distinct().orderBy("row_key").limit(n).collect()]
+    files = [row["file"] for row in listed.filter(F.col("row_key").isin(keys)).select("file").distinct().collect()]
+    cells = spark.read.schema(CELL_SCHEMA).parquet(*([f"{path}/{name}" for name in files] or [path]))
+    return cells.filter(F.col("row_key").isin(keys))

@@ -30,6 +30,7 @@ from riverbend.sources.topic import TopicSource, table_topic
 from riverbend.session import scratch_path, unique_name
 from riverbend.streaming.runner import (dedup_messages, drain, read_aggregate_state, read_batches, run_available,
                                         start_stream, write_batch)
+from riverbend.streaming.seen_offsets import use_once
 
 KEY = ["partition", "offset"]
 BATCH_SECONDS = 10
@@ -90,8 +91,7 @@ def command_running_totals(spark: SparkSession, source: TopicSource, output: str
 
 def copy_topic_once(spark: SparkSession, source: TopicSource, table_path: str,
                     checkpoint: str) -> DataFrame:
-    unique = dedup_messages(source.stream(spark), KEY)
-    run_available(unique, checkpoint, fmt="parquet", path=table_path)
+    run_available(use_once(source.stream(spark)), checkpoint, fmt="parquet", path=table_path)
     return spark.read.parquet(table_path).select("offset", "partition", "timestamp", "key", "value")
 
 

@@ -55,3 +55,26 @@ def test_newest_version_wins(spark):
     rows = {r.id: (r.gender, r.age) for r in c.scan_cells(cells, "cf1", {"gender": "string", "age": "int"},
                                                            "id", "long").collect()}
     assert rows == {1: (None, 20), 2: ("F", None)}
+
+
+def test_first_rows_open_only_their_files(spark, tmp_dir):
+    path, listing = f"{tmp_dir}/cells", f"{tmp_dir}/first-keys"
+
+    def add(keys, ts):
+        cells = spark.createDataFrame([(str(k), "f", "q", ts, "v") for k in keys], c.CELL_SCHEMA)
+        cells.repartitionByRange(4, "row_key").write.mode("append").parquet(path)
+
+    add(range(1000, 2000), 1)
+    first = c.first_stored_rows(spark, path, listing, 5)
+    assert sorted(r.row_key for r in first.collect()) == ["1000", "1001", "1002", "1003", "1004"]
+    assert len(first.inputFiles()) == 1 and len(c.read_cells(spark, path).inputFiles()) == 4
+    add([1001, 10, 1999], 2)  # later files are listed when they are first needed
+    again = c.first_stored_rows(spark, path, listing, 3)
+    assert sorted((r.row_key, r.ts) for r in again.collect()) == [("10", 2), ("1000", 1), ("1001", 1), ("1001", 2)]
+    many = c.KEYS_PER_FILE + 150
+    assert c.first_stored_rows(spark, path, listing, many).select("row_key").distinct().count() == many
+
+
+def test_first_rows_of_no_cells(spark, tmp_dir):
+    spark.createDataFrame([], c.CELL_SCHEMA).write.parquet(f"{tmp_dir}/cells")
+    assert c.first_stored_rows(spark, f"{tmp_dir}/cells", f"{tmp_dir}/first-keys", 5).count() == 0
