@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riverbend.llm.automaton import SuffixAutomaton
 from riverbend.llm.packed import LETTER_OR_DIGIT, Piece, Words, id_and, pieces, slices, small_batches, words
+from riverbend.llm.stored import stored
 from riverbend.session import ship_package
 
 WINDOW_WORDS = 10
@@ -154,8 +155,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     of contaminated words: ``start`` and ``end`` in UTF-8 bytes and ``words``),
     ``items`` (distinct ids of the items found, as strings) and, if
     ``keep_text``, the text.  Null texts have no words.  Items without id or
-    text are ignored.  Large benchmarks are split into several automata that
-    texts pass one after the other, so none outgrows a task's memory.
+    text are ignored.  Large benchmarks are split into several automata.  What
+    one of them finds is stored before the next is built, so a task, the driver
+    and the plan hold one at a time, however large the benchmark is.
     """
     ship_package(docs.sparkSession)
     small_batches(docs.sparkSession)
@@ -163,10 +165,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                        F.array().cast(_FOUND).alias("spans"), F.array().cast("array<string>").alias("items"))
     schema = id_and(rows.schema["id"], f"text string, n_words bigint, spans {_FOUND}, items array<string>")
     blocks = item_blocks(items, item_id_col, item_text_col)
-    for block in [next(blocks, [])]:
-        rows = rows.mapInArrow(_finder(block, window), schema)
+    rows = rows.mapInArrow(_finder(next(blocks, []), window), schema)
     for block in blocks:
-        rows = rows.mapInArrow(_finder(block, window), schema)
+        rows = stored(rows).mapInArrow(_finder(block, window), schema)
     return rows.withColumnRenamed("id", id_col).drop(*([] if keep_text else ["text"]))
 
 
