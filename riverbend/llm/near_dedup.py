@@ -11,8 +11,11 @@ their full sets.
 Documents with equal sets are one node of the graph.  Within a band's bucket
 every document is first compared with the bucket's smallest id only, which
 settles close groups of any size in one comparison per document.  Where a
-bucket still holds several components, its documents are compared with each
-other, in blocks, so that no link is lost.
+small bucket still holds several components, its documents are compared with
+each other.  The documents of large ones, such as texts made from one template,
+are grouped anew by their rarest shingles: two similar sets always share one of
+those, and unlike ones hardly ever do, so no link is lost and the work grows
+with the number of documents, not of pairs.
 """
 
 from __future__ import annotations
@@ -54,6 +57,10 @@ class NearDuplicates:
     block: int = 256
 
 
+#: Counters for how common shingles are; shingles with the same remainder share one.
+COUNTERS = 1 << 20
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -153,6 +160,50 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return maybe_in(docs, key, key_filter(ids, key), "__in").filter("__in").drop("__in")
 
 
+def open_groups(members: DataFrame) -> DataFrame:
+    """The ``members`` (``bucket``, ``id``, ``component``) of buckets that hold
+    several components, with the bucket's size ``n``.
+
+    Buckets often repeat others with the same documents; one of them is enough.
+    """
+    groups = (members.groupBy("bucket")
+              .agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("same"),
+                   (F.min("component") != F.max("component")).alias("apart"))
+              .filter("apart").groupBy("n", "same").agg(F.min("bucket").alias("bucket")))
+    return members.join(groups.select("bucket", "n"), "bucket")
+
+
+def by_rarest_shingles(sets: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Put each document (``id``, ``component``, ``shingles``) into a bucket per rare shingle.
+
+    Of two sets similar enough, each has so few shingles that the other lacks
+    that they share one of their rarest ``size - needed + 1``, in any order that
+    is the same for all.  Rarity is read off a table of counters whose size
+    doesn't depend on the data; it decides how small the buckets get, never
+    which links are found.
+    """
+    counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toArrow()
+    common = np.zeros(COUNTERS, dtype=np.int64)
+    common[counted["counter"].to_numpy()] = counted["count"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = []
+            for shingles in batch.column(2):
+                shingles = np.asarray(shingles.values)
+                often = common[shingles % COUNTERS]
+                needed = -(-how.percent * len(shingles) // 100)
+                first = np.lexsort((shingles, often))[:len(shingles) - needed + 1]
+                rarest.append(shingles[first[often[first] > 1]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rarest, pa.list_(pa.int64()))],
+                                             names=["id", "component", "rarest"])
+
+    columns = sets.select("id", "component", "shingles")
+    schema = StructType([*columns.schema.fields[:2], StructField("rarest", columns.schema["shingles"].dataType)])
+    return columns.mapInArrow(run, schema).select(F.explode("rarest").alias("bucket"), "id", "component").distinct()
+
+
 def compare_blocks(members: DataFrame, how: NearDuplicates) -> DataFrame:
     """Links between documents of different components that share a bucket.
 
@@ -248,15 +299,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     labelled = (members.filter("n > 2").join(components, F.col("id") == F.col("node"), "left")
-                .select("bucket", "n", "id", F.coalesce("component", "id").alias("component")))
-    # Bands often repeat a bucket with the same documents; one of them is enough.
-    open_buckets = (labelled.groupBy("bucket", "n")
-                    .agg(F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("same"),
-                         (F.min("component") != F.max("component")).alias("apart"))
-                    .filter("apart").groupBy("n", "same").agg(F.min("bucket").alias("bucket")))
-    left = stored(labelled.join(open_buckets.select("bucket"), "bucket"))
+                .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    left = stored(open_groups(labelled))
     if not left.isEmpty():
         sets = _shingles(_chosen(named, left.select("id")), how)
+        crowded = left.filter(F.col("n") > how.block).select("id", "component").distinct()
+        if not crowded.isEmpty():
+            sets = stored(sets)
+            regrouped = stored(by_rarest_shingles(crowded.join(sets, "id"), how))
+            left = left.filter(F.col("n") <= how.block).unionByName(open_groups(regrouped))
         more = compare_blocks(left.join(sets, "id"), how)
         components = connected_components(links.unionByName(more))
 

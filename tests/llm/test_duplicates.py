@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riverbend.llm import repeated_text
+from riverbend.llm import near_dedup, repeated_text
 from riverbend.llm.exact_dedup import EXACT_COPIES_SQL, document_copies, exact_duplicates
 from riverbend.llm.near_dedup import NearDuplicates, near_duplicate_documents, near_duplicates
 from riverbend.llm.packed import pieces
@@ -78,6 +78,23 @@ def test_near_copies_linked_only_through_others(spark):
         == dict.fromkeys(range(12), 0)
 
 
+def test_near_copies_among_texts_of_one_template(spark, prose, monkeypatch):
+    """Made-up texts that share a long template, so they fill large buckets, with a few near copies among them."""
+    template = prose(1, 150)
+    texts = {i: f"{template} {prose(100 + i, 60)}" for i in range(400)}
+    texts |= {1000 + i: f"{texts[i]} and some more" for i in range(0, 400, 40)}
+    compared = []
+    plain = near_dedup.compare_blocks
+    monkeypatch.setattr(near_dedup, "compare_blocks",
+                        lambda members, how: compared.append(members.count()) or plain(members, how))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates(docs, how=NearDuplicates(shingle_words=2, block=16)).collect()
+    expected = _components(texts, 2, 80)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    assert len({component for _, component in expected.values()}) == 400
+    assert compared and max(compared) < len(texts), "only texts that share rare shingles are compared"
+
+
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
     found = defaultdict(set)
     for r in near_duplicates(odd_documents).collect():
