@@ -161,16 +161,21 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def open_groups(members: DataFrame) -> DataFrame:
-    """The ``members`` (``bucket``, ``id``, ``component``) of buckets that hold
-    several components, with the bucket's size ``n``.
+    """The ``members`` (``bucket``, ``id``, ``component``) of buckets that hold several components.
 
-    Buckets often repeat others with the same documents; one of them is enough.
+    Adds the bucket's largest component, ``main``, its size ``n_main``, and the
+    number ``n_others`` of the other members.  Buckets often repeat others with
+    the same documents; one of them is enough.
     """
-    groups = (members.groupBy("bucket")
-              .agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("same"),
-                   (F.min("component") != F.max("component")).alias("apart"))
-              .filter("apart").groupBy("n", "same").agg(F.min("bucket").alias("bucket")))
-    return members.join(groups.select("bucket", "n"), "bucket")
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("same"))
+    groups = parts.groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("n"),
+        F.sum("same").alias("same")).filter("n > largest.size")
+    groups = groups.groupBy("n", "same").agg(F.min_by(F.struct("bucket", "largest"), "bucket").alias("one"))
+    return members.join(groups.select(
+        "one.bucket", F.col("one.largest.component").alias("main"), F.col("one.largest.size").alias("n_main"),
+        (F.col("n") - F.col("one.largest.size")).alias("n_others")), "bucket")
 
 
 def by_rarest_shingles(sets: DataFrame, how: NearDuplicates) -> DataFrame:
@@ -207,17 +212,28 @@ def by_rarest_shingles(sets: DataFrame, how: NearDuplicates) -> DataFrame:
 def compare_blocks(members: DataFrame, how: NearDuplicates) -> DataFrame:
     """Links between documents of different components that share a bucket.
 
-    ``members`` has ``bucket``, ``n`` (the bucket's size), ``id``, ``component``
-    and ``shingles``.  A bucket is dealt into blocks, and each pair of blocks is
-    one group of bounded size.  Of all links in a group only a spanning forest
-    is returned, never all pairs.
+    ``members`` are those of ``open_groups`` with their ``shingles``.  The main
+    component of a bucket and its other members are each dealt into blocks.
+    Every block of others meets every block of the main component and of the
+    others, so each group has a bounded size, and a component isn't compared
+    with itself however large it is.  Of all links in a group only a spanning
+    forest is returned, never all pairs.
     """
-    blocks = F.ceil(F.col("n") / how.block).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / how.block).cast("int")
+
+    def cells(numbers: Column, kind: str, first, second) -> Column:
+        return F.transform(numbers, lambda k: F.xxhash64("bucket", F.lit(kind), first(k), second(k)))
+
+    of_main, of_others = (F.sequence(F.lit(0), blocks(size) - 1) for size in ("n_main", "n_others"))
+    is_main = F.col("component") == F.col("main")
+    own = F.pmod(F.xxhash64("id"), F.when(is_main, blocks("n_main")).otherwise(blocks("n_others"))).cast("int")
+    with_main = cells(of_main, "main", lambda k: k, lambda k: own)
+    with_others = cells(F.filter(of_others, lambda k: k != own), "others",
+                        lambda k: F.least(k, own), lambda k: F.greatest(k, own))
+    met = F.when(is_main, cells(of_others, "main", lambda k: own, lambda k: k)).otherwise(F.concat(with_main, with_others))
+    dealt = members.select(F.explode(met).alias("cell"), "id", "component", "shingles")
     ends = StructType([StructField(name, members.schema["id"].dataType) for name in "ab"])
-    dealt = dealt.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                         "id", "component", "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -303,11 +319,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left = stored(open_groups(labelled))
     if not left.isEmpty():
         sets = _shingles(_chosen(named, left.select("id")), how)
-        crowded = left.filter(F.col("n") > how.block).select("id", "component").distinct()
+        is_large = F.col("n_main") + F.col("n_others") > how.block
+        crowded = left.filter(is_large).select("id", "component").distinct()
         if not crowded.isEmpty():
             sets = stored(sets)
             regrouped = stored(by_rarest_shingles(crowded.join(sets, "id"), how))
-            left = left.filter(F.col("n") <= how.block).unionByName(open_groups(regrouped))
+            left = left.filter(~is_large).unionByName(open_groups(regrouped))
         more = compare_blocks(left.join(sets, "id"), how)
         components = connected_components(links.unionByName(more))
 
