@@ -8,7 +8,7 @@ import os
 
 TABLES = [
     "stock_prices", "stock_dividends", "visit_lines", "audit_messages", "sentence_messages",
-    "word_requests", "prose_lines", "salaries", "salary_changes", "salary_feed",
+    "word_requests", "prose_lines", "salaries", "salary_changes", "salary_feed", "salary_export",
     "student_scores", "timestamp_texts", "documents", "embeddings",
 ]
 

@@ -10,6 +10,7 @@ CASES = [
     (s.gender_breakdown_from_table, s.GENDER_BREAKDOWN_FROM_TABLE_SQL),
     (s.gender_breakdown_from_file, s.GENDER_BREAKDOWN_FROM_FILE_SQL),
     (s.salary_external_rows, s.SALARY_EXTERNAL_TABLE_SQL),
+    (s.salary_lines_strict, s.SALARY_LINES_STRICT_SQL),
     (s.salary_lines_validated, s.SALARY_LINES_VALIDATED_SQL),
     (s.insert_select_query, s.INSERT_SELECT_SQL),
     (s.insert_values_query, s.INSERT_VALUES_SQL),
@@ -33,8 +34,12 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def test_strict_fails_on_bad_line(spark, sf001):
-    with pytest.raises(Exception):
-        s.salary_lines_strict(spark, sf001).count()
+    with pytest.raises(Exception, match="malformed salary line"):
+        s.strict_rows(s.read_table(spark, sf001, "salary_feed")).count()
+
+
+def test_strict_keeps_every_line(spark, sf001):
+    assert s.salary_lines_strict(spark, sf001).count() == s.read_table(spark, sf001, "salary_export").count()
 
 
 def _lines(spark, texts):
