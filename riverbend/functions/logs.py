@@ -36,10 +36,12 @@ def parse_audit(df: DataFrame, value: str = "value", keep: list[str] | None = No
 
     The pattern runs twice per line instead of once per field: a match test,
     then one replacement that rewrites the line to its four groups joined by
-    tabs (no group can hold white space), which a split takes apart.
+    tabs (no group can hold white space), which a split takes apart.  The groups
+    come out of an ``explode`` of one element, as a later filter on a field would
+    otherwise be moved before the parse and repeat it for every use of the field.
     """
     joined = F.split(F.regexp_replace(F.col(value), _FIELDS_JOINED, "$1\t$2\t$3\t$4"), "\t", 4)
-    matched = df.filter(matches_audit(value)).select(*(keep or []), joined.alias("__g"))
+    matched = df.filter(matches_audit(value)).select(*(keep or []), F.explode(F.array(joined)).alias("__g"))
     return matched.select(*(keep or []), *[F.get(F.col("__g"), i - 1).alias(n)
                                            for n, i in AUDIT_FIELDS.items()])
 

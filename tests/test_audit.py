@@ -64,3 +64,12 @@ def test_delivery_lateness(spark, request, which):
         below = sum(1 for x in d if x < r.median_delay_s)
         at_or_below = sum(1 for x in d if x <= r.median_delay_s)
         assert below <= len(d) / 2 <= at_or_below + 1
+
+
+def test_a_filter_on_a_parsed_field_does_not_repeat_the_parse(spark):
+    # a made-up log line
+    line = "2020-01-02 03:04:05,678 INFO audit: ip=/10.0.0.1\tcmd=open\tsrc=/a"
+    messages = spark.createDataFrame([(0, 1, line)], "partition int, offset long, value string")
+    counts = audit.command_counts_hourly(audit.audit_records(messages, ["date", "time", "command"]))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert [(row["command"], row["invocation_count"]) for row in counts.collect()] == [("open", 1)]
