@@ -8,14 +8,15 @@ calibrated on texts that neither dictionary has seen, makes the score.
 
 A few details make this work on windows as short as 24 bytes:
 
-* Both dictionaries begin with the same frequent words, so ordinary wording
-  costs the same under both and only toxic strings make a difference.
-* The toxic dictionary adds the strings that toxic texts use many times as
-  often as ordinary ones, chosen so that each toxic text is covered several times.
-* Each window starts with a marker that both dictionaries contain, so the
-  compressor always has one match and short windows aren't stored raw.
-* Only windows in which a whole toxic string starts are compressed.  Others
-  gain at most from a part of one, and ordinary words share such parts.
+* The toxic dictionary is the ordinary one with toxic strings before it, so
+  ordinary wording costs the same under both and only toxic strings make a
+  difference.
+* Toxic strings are those that toxic texts use many times as often as ordinary
+  ones, chosen so that each toxic text is covered several times.
+* The ordinary dictionary holds frequent words, and those parts of the toxic
+  strings that ordinary texts share.  A window with such a part alone gains nothing.
+* Each window starts with a marker that both dictionaries end with, so the
+  compressor always has one long match and short windows aren't stored raw.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.llm.labelled import labelled_sample
-from riverbend.llm.packed import (FOLD_ASCII, LETTER_OR_DIGIT, Piece, byte_class, eights, id_and, pieces, slices,
+from riverbend.llm.packed import (FOLD_ASCII, LETTER_OR_DIGIT, Piece, byte_class, id_and, pieces, slices,
                                   small_batches, span_hashes)
 from riverbend.session import ship_package
 
 SAMPLE_TEXTS = 1600
 SAMPLE_CHARS = 8_000
 WINDOW_BYTES = 24
-MARKER = b"\n\t\n\t\r\n\t\r"
+MARKER = b"\n\t\r\t\t\n\r\r\t\n\n\t\n\r\n\t"
 CUT = 0.7
 
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -63,10 +64,17 @@ class ToxicityModel:
 
 
 def _normalise(texts: pa.Array) -> Iterator[Piece]:
-    """Lower-case, with everything between words turned into spaces."""
+    """Lower-case, with everything between words turned into spaces, two for each byte.
+
+    So two neighbouring words have a space each, and a word matches a string whole
+    with the spaces around it, whatever stands beside it.
+    """
     for piece in pieces(pc.utf8_lower(texts.cast(pa.large_string()))):
         data = FOLD_ASCII[piece.data]
-        piece.data = np.where(LETTER_OR_DIGIT[data], data, np.uint8(32))
+        data = np.where(LETTER_OR_DIGIT[data], data, np.uint8(32))
+        twice = 1 + (data == 32)
+        piece.bounds = np.concatenate([[0], np.cumsum(twice)])[piece.bounds]
+        piece.data = np.repeat(data, twice)
         yield piece
 
 
@@ -87,6 +95,10 @@ def _strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, np.concatenate([np.zeros(0, np.uint64), *hashes])
 
 
+def _n_words(data: np.ndarray) -> int:
+    return max(1, np.count_nonzero((data[:-1] == 32) & (data[1:] != 32)))
+
+
 def _common_strings(toxic: Sequence[str], ordinary: Sequence[str], least: int, ratio: float,
                     longest: int = 12) -> dict[bytes, tuple[float, np.ndarray]]:
     """Strings ``ratio`` times as common among the words of toxic texts as among those of ordinary ones.
@@ -94,7 +106,7 @@ def _common_strings(toxic: Sequence[str], ordinary: Sequence[str], least: int, r
     For each, how many times as common it is and the toxic texts that hold it, ``least`` or more.
     """
     (data, begins), (other, _) = _letters(toxic), _letters(ordinary)
-    n_words, n_other = (np.count_nonzero((text[:-1] == 32) & (text[1:] != 32)) for text in (data, other))
+    n_words, n_other = _n_words(data), _n_words(other)
     found = {}
     for length in range(_GRAM, longest + 1):
         at, hashes = _strings(data, length)
@@ -105,7 +117,7 @@ def _common_strings(toxic: Sequence[str], ordinary: Sequence[str], least: int, r
         hashes_there = _strings(other, length)[1]
         place = np.minimum(np.searchsorted(values, hashes_there), len(values) - 1)
         there = np.bincount(place[values[place] == hashes_there], minlength=len(values))
-        times = often / (there + 0.5) * max(1, n_other) / n_words
+        times = often / (there + 0.5) * n_other / n_words
         values, times = values[times >= ratio], times[times >= ratio]
         if not len(values):
             continue
@@ -151,17 +163,43 @@ def telling_strings(toxic: Sequence[str], ordinary: Sequence[str], cover: int =
     return chosen
 
 
+def shared_parts(strings: Sequence[bytes], toxic: Sequence[str], ordinary: Sequence[str],
+                 ratio: float = 12.0) -> list[bytes]:
+    """Parts of ``strings`` that stand in ordinary texts too, less than ``ratio`` times as rarely as in toxic ones."""
+    data, other = _letters(toxic)[0], _letters(ordinary)[0]
+    times = _n_words(other) / _n_words(data)
+    shared: list[bytes] = []
+    for length in range(max(map(len, strings), default=0) - 1, _GRAM - 1, -1):
+        parts = {s[i:i + length] for s in strings if len(s) > length for i in range(len(s) - length + 1)}
+        parts = sorted(part for part in parts.difference(strings) if not any(part in longer for longer in shared))
+        if not parts:
+            continue
+        packed = np.frombuffer(b"".join(parts) + bytes(8), dtype=np.uint8)
+        hashes = span_hashes(packed, np.arange(len(parts)) * length, np.full(len(parts), length))
+        order = np.argsort(hashes)
+        often = []
+        for text in (data, other):
+            found = _strings(text, length)[1]
+            place = np.minimum(np.searchsorted(hashes[order], found), len(parts) - 1)
+            often.append(np.bincount(place[hashes[order][place] == found], minlength=len(parts)))
+        shared += [parts[k] for k, here, there in zip(order, *often) if here * times < ratio * there]
+    return shared
+
+
 def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str], common: int = 300) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary."""
     words = Counter(w for text in ordinary for w in set(_WORD.findall(text.lower().encode())))
-    base = b" ".join(w for w, _ in sorted(words.items(), key=lambda item: (item[1], item[0]))[-common:]) + MARKER
-    return base, base + b"".join(s + _BETWEEN for s in reversed(telling_strings(toxic, ordinary)))
+    strings = telling_strings(toxic, ordinary)
+    frequent = [w for w, _ in sorted(words.items(), key=lambda item: (item[1], item[0]))[-common:]
+                if not any(s in b" " + w + b" " for s in strings)]
+    base = _BETWEEN.join([*shared_parts(strings, toxic, ordinary), b" " + b" ".join(frequent) + b" "]) + MARKER
+    return base, b"".join(s + _BETWEEN for s in reversed(strings)) + base
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=12, hash_log=11, chain_log=11, search_log=4, min_match=3, target_length=16,
-        strategy=zstandard.STRATEGY_BTULTRA, write_content_size=0, write_checksum=0, write_dict_id=0,
+        window_log=14, hash_log=12, chain_log=13, search_log=5, min_match=_GRAM, target_length=16,
+        strategy=zstandard.STRATEGY_LAZY, write_content_size=0, write_checksum=0, write_dict_id=0,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
@@ -172,58 +210,30 @@ class WindowGains:
 
     def __init__(self, ordinary: bytes, toxic: bytes) -> None:
         self.compressors = _compressor(ordinary), _compressor(toxic)
-        strings = [s for s in toxic[len(ordinary):].split(_BETWEEN) if s]
-        data = np.frombuffer(b"".join(strings) + bytes(8), dtype=np.uint8)
-        lengths = np.array([len(s) for s in strings], dtype=np.int64)
-        begins = np.cumsum(lengths) - lengths
-        self.begun = np.zeros(1 << 16, dtype=bool)
-        self.begun[self._gram_hash(data, len(data) - 7)[begins]] = True
-        hashes = span_hashes(data, begins, lengths) if strings else np.zeros(0, np.uint64)
-        self.whole = {int(n): hashes[lengths == n] for n in np.unique(lengths)}
-
-    @staticmethod
-    def _gram_hash(data: np.ndarray, n: int) -> np.ndarray:
-        grams = eights(data)[:max(n, 0)] << np.uint64(8 * (8 - _GRAM))
-        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
-
-    def _found(self, piece: Piece) -> np.ndarray:
-        """For each byte of a piece, whether a whole toxic string starts there."""
-        found = np.zeros(piece.size, dtype=bool)
-        at = np.flatnonzero(self.begun[self._gram_hash(piece.data, piece.size)])
-        left = piece.bounds[np.searchsorted(piece.bounds, at, side="right")] - at
-        for length, hashes in self.whole.items():
-            fits = at[left >= length]
-            if len(fits):
-                found[fits] |= np.isin(span_hashes(piece.data, fits, np.full(len(fits), length)), hashes)
-        return found
 
     def of(self, piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows per text; the text and the gain of each window that may gain."""
+        """Windows per text; the text and the gain of each window."""
         per_text = -(-np.diff(piece.bounds) // WINDOW_BYTES)
         owner = np.repeat(np.arange(piece.n), per_text)
+        if not len(owner):
+            return per_text, owner, np.zeros(0, dtype=np.int64)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         begin = piece.bounds[owner] + nth * WINDOW_BYTES
         gaps = np.append(np.flatnonzero(piece.data[:piece.size] == 32), piece.size)
         starts = np.where(nth == 0, begin, np.minimum(gaps[np.searchsorted(gaps, begin)], piece.bounds[owner + 1]))
-        ends = np.append(starts[1:], piece.size)
-        hits = np.concatenate([[0], np.cumsum(self._found(piece))])
-        able = np.flatnonzero(hits[ends] > hits[starts])
-        owner, starts, lengths = owner[able], starts[able], (ends - starts)[able]
-        if not len(able):
-            return per_text, owner, np.zeros(0, dtype=np.int64)
-        width = len(MARKER)
-        out_starts = np.cumsum(lengths + width) - lengths - width
-        packed = np.tile(np.frombuffer(MARKER, np.uint8), int((lengths + width).sum()) // width + 1)
-        shift = np.repeat(starts - out_starts - width, lengths)
-        target = np.arange(len(shift)) + width * np.repeat(np.arange(1, len(able) + 1), lengths)
-        packed[target] = piece.data[target + shift]
-        packed[(out_starts[:, None] + np.arange(width)).ravel()] = np.tile(np.frombuffer(MARKER, np.uint8), len(able))
+        lengths = np.append(starts[1:], piece.size) - starts
+        marker = np.frombuffer(MARKER, np.uint8)
+        width = len(marker)
+        out_starts = starts + width * np.arange(len(owner))
+        packed = np.empty(piece.size + width * len(owner), dtype=np.uint8)
+        packed[(out_starts[:, None] + np.arange(width)).ravel()] = np.tile(marker, len(owner))
+        packed[np.arange(piece.size) + width * np.repeat(np.arange(1, len(owner) + 1), lengths)] = piece.data[:piece.size]
         segments = np.stack([out_starts, lengths + width], axis=1).astype(np.uint64)
         windows = zstandard.BufferWithSegments(packed.tobytes(), segments.tobytes())
         sizes = []
         for compressor in self.compressors:
             done = compressor.multi_compress_to_buffer(windows, threads=0)
-            sizes.append(np.fromiter((len(done[i]) for i in range(len(able))), np.int64, len(able)))
+            sizes.append(np.fromiter((len(done[i]) for i in range(len(owner))), np.int64, len(owner)))
         return per_text, owner, sizes[0] - sizes[1]
 
 

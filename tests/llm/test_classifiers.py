@@ -8,9 +8,10 @@ import pytest
 
 from riverbend.llm.labelled import labelled_sample, stretches
 from riverbend.llm.language_id import document_languages, identify_languages
+from riverbend.llm.packed import pieces
 from riverbend.llm.quality import Lines, QualityModel, document_quality, fit_quality, marginals, score_quality
-from riverbend.llm.toxicity import (WindowGains, document_toxicity, drop_toxic, fit_toxicity, gaining_shares,
-                                    score_toxicity)
+from riverbend.llm.toxicity import (MARKER, WINDOW_BYTES, WindowGains, document_toxicity, drop_toxic, fit_toxicity,
+                                    gaining_shares, score_toxicity, train_dictionaries)
 
 
 def data_dir(name):
@@ -98,6 +99,23 @@ def test_toxicity_told_by_how_often_a_string_occurs(prose):
     assert (shares[20:] >= model.share).mean() < 0.05
 
 
+def test_toxicity_compresses_every_window(prose):
+    """Made-up texts, each window compressed on its own; some hold a part of an invented insult only."""
+    toxic = [f"{prose(i, 30)} zorkfacer {prose(700 + i, 30)}" for i in range(40)]
+    gains = WindowGains(*train_dictionaries(toxic, [prose(100 + i, 60) for i in range(80)]))
+    texts = ["a zorkface b", "", prose(5, 200), "x" * 100, toxic[0]]
+    expected = []
+    for text in map(str.encode, texts):
+        cuts = [min(text.find(b" ", at) % (len(text) + 1), len(text)) if at else 0
+                for at in range(0, len(text), WINDOW_BYTES)] + [len(text)]
+        for first, last in zip(cuts, cuts[1:]):
+            ordinary, mean = (len(c.compress(MARKER + text[first:last])) for c in gains.compressors)
+            expected.append(ordinary - mean)
+    n_windows, owner, gain = gains.of(next(pieces(pa.array(texts))))
+    assert n_windows.sum() == len(owner) == len(gain) and gain.tolist() == expected
+    assert gain[0] > 0
+
+
 def test_toxicity_of_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = document_toxicity(spark, sf001).join(labels, "doc_id").collect()
