@@ -46,23 +46,12 @@ def parse_audit(df: DataFrame, value: str = "value", keep: list[str] | None = No
                                            for n, i in AUDIT_FIELDS.items()])
 
 
-def _clock_parts(date: Column | str, time: Column | str) -> list[Column]:
-    d, t = _col(date), _col(time)
-    parts = [F.substring(d, 1, 4), F.substring(d, 6, 2), F.substring(d, 9, 2),
-             F.substring(t, 1, 2), F.substring(t, 4, 2), F.substring(t, 7, 2)]
-    return [p.try_cast("int") for p in parts]
-
-
 def log_second(date: Column | str, time: Column | str) -> Column:
     """The logged date and time as a UTC timestamp; null when not a real clock reading."""
-    y, mo, dd, h, mi, s = _clock_parts(date, time)
-    reading = F.try_make_timestamp(y, mo, dd, h, mi, s, timezone=F.lit("UTC"))
-    return F.when(reading.isNotNull() & (s >= 0) & (s < 60), reading)
+    return F.concat(_col(date), F.lit(" "), _col(time), F.lit("Z")).try_cast("timestamp")
 
 
 def log_hour(date: Column | str, time: Column | str) -> Column:
     """The logged date and time read as UTC and truncated to the hour; null
     when it is not a real clock reading.  Independent of the session zone."""
-    y, mo, dd, h, _, _ = _clock_parts(date, time)
-    hour = F.try_make_timestamp(y, mo, dd, h, F.lit(0), F.lit(0), timezone=F.lit("UTC"))
-    return F.when(log_second(date, time).isNotNull(), hour)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(log_second(date, time)) / 3600) * 3600)

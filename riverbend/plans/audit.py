@@ -43,8 +43,9 @@ def client_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each client's requests cut into sessions where it was silent for ``gap_minutes`` or longer.
 
     Two neighbouring requests within one slot of the clock as long as the gap are always of
-    one session.  So requests are first counted per slot, and only the slots of a
-    client are put in order: a busy client has no more of them than a quiet one.
+    one session.  So requests are first counted per slot and command, and only these
+    counts of a client are put in order: a busy client has hardly more of them than a quiet
+    one.  They stay where they were ordered, and the records are read once.
     """
     gap = gap_minutes * 60
     second = F.unix_seconds(log_second("date", "time"))
@@ -52,11 +53,11 @@ def client_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     by_command = timed.groupBy("ip", F.floor(F.col("second") / gap).alias("slot"), "command").agg(
         F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("requests"))
     in_order = Window.partitionBy("ip").orderBy("slot")
-    slots = by_command.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    silent = F.col("first") - F.lag("last").over(in_order)
-    begins = slots.withColumn("start", F.when(silent.isNull() | (silent >= gap), F.col("first")))
-    session = begins.select("ip", "slot", F.last("start", ignorenulls=True).over(in_order).alias("session"))
-    return by_command.join(session, ["ip", "slot"]).groupBy("ip", "session").agg(
+    begin = F.min("first").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    silent = begin - F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    begins = by_command.withColumn("start", F.when(silent.isNull() | (silent >= gap), begin))
+    session = F.max("start").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return begins.withColumn("session", session).groupBy("ip", "session").agg(
         F.timestamp_seconds(F.min("first")).alias("started"), F.timestamp_seconds(F.max("last")).alias("ended"),
         F.sum("requests").alias("requests"), F.countDistinct("command").alias("distinct_commands")).drop("session")
 

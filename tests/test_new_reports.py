@@ -73,3 +73,15 @@ def test_session_borders(spark):
     found = audit.client_sessions(spark.createDataFrame(rows, "date string, time string, ip string, command string"))
     assert sorted((f"{r['started']:%H:%M:%S}", f"{r['ended']:%H:%M:%S}", r["requests"]) for r in found.collect()) == [
         ("10:29:59", "10:59:58", 2), ("11:29:58", "11:29:58", 2), ("12:00:00", "12:00:00", 1)]
+
+
+def test_sessions_parse_each_line_once(spark):
+    """Made-up audit log lines."""
+    line = "2015-11-20 {0},001 INFO audit: allowed=true\tip=/10.0.0.2\tcmd={1}\tsrc=/a"
+    values = [line.format("10:29:59", "open"), line.format("10:30:00", "delete"), line.format("10:30:00", "open"),
+              line.format("11:00:00", "open")]
+    messages = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value string")
+    found = audit.client_sessions(audit.audit_records(messages))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert sorted((f"{r['started']:%H:%M:%S}", r["requests"], r["distinct_commands"]) for r in found.collect()) == [
+        ("10:29:59", 3, 2), ("11:00:00", 1, 1)]
