@@ -12,7 +12,7 @@ from riverbend.plans import visit_table
 from riverbend.sources import cells
 from riverbend.sources.topic import TopicSource
 from riverbend.streaming import gender_index, sentences
-from riverbend.streaming.runner import drain
+from riverbend.streaming.runner import drain, rolling_text_sink
 
 
 def _expected_visit(line):
@@ -89,6 +89,20 @@ def test_files_roll_by_bytes(spark, tmp_dir, length):
     assert len(lines) == len(set(lines)) == n + 50
 
 
+def test_files_share_the_folders_of_even_tasks(spark, tmp_dir):
+    """Made-up lines; one is empty and one holds a byte that is deliberately no UTF-8."""
+    made_up = F.when(F.col("id") == 0, F.lit("")).when(F.col("id") == 1, F.unhex(F.lit("41FF42")).cast("string"))
+    lines = spark.range(4000).select(made_up.otherwise(F.lpad(F.col("id").cast("string"), 19, "x")).alias("value"))
+    rolling_text_sink(f"{tmp_dir}/out", "checkpoint", 1000, task_bytes=20_000)(lines, 0)
+    folders = {folder: [os.path.getsize(f"{folder}/{f}") for f in files if f.endswith(".txt")]
+               for folder, _, files in os.walk(f"{tmp_dir}/out")}
+    folders = {folder: sizes for folder, sizes in folders.items() if sizes}
+    assert len(folders) == 4 and all(len(sizes) in (20, 21) for sizes in folders.values())
+    assert all(sum(size < 1000 for size in sizes) <= 1 and max(sizes) < 1020 for sizes in folders.values())
+    stored = spark.read.text(f"{tmp_dir}/out").select(F.hex("value").alias("value"))
+    assert sorted(stored.collect()) == sorted(lines.select(F.hex("value").alias("value")).collect())
+
+
 def test_first_stored_rows_skip_the_rest(spark, tmp_dir):
     rows = spark.range(5000).select(F.col("id").cast("string").alias("row_key"), F.lit("f").alias("family"),
                                     F.explode(F.array(F.lit("a"), F.lit("b"))).alias("qualifier"), F.lit(1).cast("long").alias("ts"),
