@@ -59,14 +59,14 @@ def keep_audit_table(spark: SparkSession, source: TopicSource, table: str, quara
     record_columns = [part.split()[0] for part in RECORD.split(", ")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # What is read from the lines is stored for both outputs, and a line itself only if it goes to the quarantine.
+        read = with_fields(batch).withColumn("value", F.when(F.col("logged_at").isNull(), F.col("value"))).persist()
         try:
-            read = with_fields(batch)
             write_batch(read.filter("logged_at is null").select(*batch.columns), quarantine, batch_id)
             utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int"))
             add(read.filter("logged_at is not null").select(*record_columns, utc_day.alias("log_date")), batch_id)
         finally:
-            batch.unpersist()
+            read.unpersist()
 
     run_available(use_once(source.stream(spark)), checkpoint, sink=write)
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 from duckdb_results import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from riverbend.sources.topic import TOPIC_SCHEMA, TopicSource
 from riverbend.streaming import audit_table
@@ -50,6 +51,26 @@ def test_merges_while_growing_and_resumes(spark, odd, tmp_dir):
     assert "batches=6-6" not in os.listdir(paths[0])
 
 
+def test_each_line_is_parsed_once(spark, odd, tmp_dir, monkeypatch):
+    """The quarantine, the table and its division into files share what was read from the lines."""
+    parsed, with_fields = spark.sparkContext.accumulator(0), audit_table.with_fields
+
+    @F.udf("string")
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    monkeypatch.setattr(audit_table, "with_fields",
+                        lambda messages: with_fields(messages.withColumn("value", counted("value"))))
+    source = TopicSource.files(odd, glob="audit_messages.parquet")
+    audit_table.keep_audit_table(spark, source, *[f"{tmp_dir}/{name}" for name in ("table", "quarantine", "checkpoint")])
+    messages = source.batch(spark).dropDuplicates(["partition", "offset"])
+    assert parsed.value == messages.count()
+    aside = audit_table.read_quarantine(spark, f"{tmp_dir}/quarantine")
+    as_they_came = with_fields(messages).filter("logged_at is null").select(aside.columns)
+    assert aside.exceptAll(as_they_came).isEmpty() and aside.count() == as_they_came.count() > 0
+
+
 def test_unfinished_merge_is_not_read(spark, tmp_dir):
     for span, done in (("0-0", True), ("1-1", True), ("0-1", False), ("2-2", True)):
         os.makedirs(f"{tmp_dir}/batches={span}")
