@@ -66,15 +66,18 @@ def running_counts(occurrences: DataFrame) -> DataFrame:
     """Per stored occurrence its word's count so far, in order of timestamp, partition, offset and position.
 
     Numbers within a slice are taken as the stream wrote them.  Only words of
-    which a slice got late tokens are numbered again there.
+    which a slice got late tokens are numbered again there, and only the time
+    span with late tokens is read for it.
     """
     key = ["word", "slice"]
     totals = occurrences.groupBy(*key).agg(F.max("n").alias("total"), (~F.every("in_order")).alias("again"))
     earlier = Window.partitionBy("word").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*key, "again", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    placed = occurrences.join(before, key)
-    renumbered = placed.filter("again").withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy(*ORDER)))
-    return placed.filter("not again").unionByName(renumbered).select(
+    late = occurrences.filter("not in_order")
+    touched = F.col("slice").between(late.agg(F.min("slice")).scalar(), late.agg(F.max("slice")).scalar())
+    renumbered = occurrences.filter(touched).join(before.filter("again"), key).withColumn(
+        "n", F.row_number().over(Window.partitionBy(*key).orderBy(*ORDER)))
+    return occurrences.join(before.filter("not again"), key).unionByName(renumbered).select(
         "partition", "offset", "pos", "word", (F.col("before") + F.col("n")).cast("long").alias("count"))
 
 

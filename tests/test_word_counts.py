@@ -1,5 +1,6 @@
 """Counts as of a moment while messages and requests arrive in any order, with stops in between."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -75,3 +76,27 @@ def test_a_second_run_goes_on_from_the_counts_in_state(spark, odd, tmp_dir):
     assert_same_rows(word_counts.running_counts(both), duck(sentences.RUNNING_WHITESPACE_SQL, odd))
     shared = stored[0].select("slice", "word").intersect(stored[1].select("slice", "word"))
     assert stored[1].join(shared, ["slice", "word"]).filter("n = 1").count() == 0 < shared.count()
+
+
+@pytest.mark.parametrize("late_hour", [None, 2])
+def test_only_hours_with_late_words_are_numbered_again(spark, late_hour):
+    """Five hours of made-up occurrences; in one of them, the first word came last."""
+    hours, minutes = range(5), range(4)
+    rows = []
+    for hour in hours:
+        late = hour == late_hour
+        for minute in minutes:
+            came = (minute - 1) % len(minutes) if late else minute
+            rows.append((0, 10 * hour + minute, dt.datetime(1970, 1, 1, hour, minute), 0, "a", hour, came + 1,
+                         not (late and minute == 0)))
+    ordered = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def counted(timestamp):
+        ordered.add(1)
+        return timestamp
+
+    occurrences = spark.createDataFrame(rows, word_counts.OCCURRENCE).withColumn("timestamp", counted("timestamp"))
+    counts = {row["offset"]: row["count"] for row in word_counts.running_counts(occurrences).collect()}
+    assert [counts[10 * hour + minute] for hour in hours for minute in minutes] == list(range(1, 21))
+    assert ordered.value == (0 if late_hour is None else len(minutes))
