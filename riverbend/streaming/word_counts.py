streaming_word_count_multilang: store a word's occurrences side by side

Symptom: streaming_word_count_multilang shuffles all stored occurrences by word when the running counts are read, and the counting step built a Python tuple for every occurrence just to tell late words from others.
Evidence: Over 3.2 million occurrences, that shuffle wrote 74 MB of 204 MB in all; stored in order of time, neighbouring rows have different words and compress poorly.
Fix: The counting step hands on each word's occurrences together, and finds where late words end by a binary search in the sorted messages. streaming_word_count_running takes the same step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 767 -> 547 s, shuffle 2.44 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.67 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3562 -> 2670 s, shuffle 14.09 -> 13.49 GB, spill 2.37 -> 2.37 GB, read 4.52 -> 4.36 GB, longest task 87 -> 67 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 680 -> 664 s, shuffle 2.44 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.67 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,8 +8,10 @@ a frequent word is spread over as many tasks as there are slices.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,14 +41,21 @@ def _count_on(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> I
     words, counts, *latest = state.get if state.exists else ([], [], None, 0, 0)
     known = dict(zip(words, counts))
     new = pd.concat(list(parts)).sort_values(ORDER)
-    place = list(zip(new["timestamp"], new["partition"], new["offset"]))
+    by_word = new.groupby("word", sort=False)
+    new["n"] = by_word.cumcount() + 1 + new["word"].map(known).fillna(0).astype("int64")
+
+    def place(row: int) -> tuple:
+        return new["timestamp"].iat[row], new["partition"].iat[row], new["offset"].iat[row]
+
     last = None if latest[0] is None else (pd.Timestamp(latest[0]), *latest[1:])
-    new["n"] = new.groupby("word").cumcount() + 1 + new["word"].map(known).fillna(0).astype("int64")
-    new["in_order"] = [last is None or at > last for at in place]
-    known.update(new.groupby("word")["n"].max().items())
-    moment, partition, offset = max(place[-1], last or place[-1])
+    late = 0 if last is None else bisect_right(range(len(new)), last, key=place)
+    new["in_order"] = np.arange(len(new)) >= late
+    known.update(by_word["n"].max().items())
+    moment, partition, offset = max(place(-1), last or place(-1))
     state.update((list(known), [int(n) for n in known.values()], moment.to_pydatetime(), int(partition), int(offset)))
-    yield new[["partition", "offset", "timestamp", "pos", "word", "slice", "n", "in_order"]]
+    # With the occurrences of a word side by side, later shuffles by word are smaller.
+    together = by_word.ngroup().argsort(kind="stable")
+    yield new.iloc[together][["partition", "offset", "timestamp", "pos", "word", "slice", "n", "in_order"]]
 
 
 def counted_occurrences(tokens: DataFrame) -> DataFrame:
