@@ -71,6 +71,17 @@ def test_running_count_example(spark, tmp_dir):
     assert os.path.isdir(f"{tmp_dir}/ck")
 
 
+def test_user_split_of_odd_texts(spark):
+    """Made-up texts: null, empty, repeated, and one for which the splitter gives no words."""
+    texts = [None, "", "a  b", "none", "a  b", None]
+    messages = spark.createDataFrame([(0, i // 2, None, text) for i, text in enumerate(texts)],
+                                     "partition int, offset long, timestamp timestamp, value string").coalesce(1)
+    split = st.user_split(messages, lambda text: [] if text == "none" else text.split(" "))
+    assert [(r.offset, r.pos, r.word) for r in split.collect()] == [
+        (0, 0, ""), (1, 0, "a"), (1, 1, ""), (1, 2, "b"), (2, 0, "a"), (2, 1, ""), (2, 2, "b")]
+    assert st.user_split(messages.filter("value is null"), st.split_at_single_spaces).isEmpty()
+
+
 def _staged_topic(spark, tables, folder, parts):
     """The sentence topic written as ``parts`` files in (timestamp, partition, offset) order."""
     import os
